@@ -176,3 +176,14 @@ def latest_versions(readings: DataFrame, keys=("station_id", "reading_date")) ->
 def latest_as_of(readings: DataFrame, as_of) -> DataFrame:
     """The readings as they stood at ``as_of``: latest version received by then."""
     return latest_versions(readings.where(F.col("received_at") <= F.lit(as_of)))
+
+
+def profile_from_readings(readings: DataFrame) -> DataFrame:
+    """Mean and sample standard deviation of each city's stored AQI (NaN as missing)."""
+    rows = readings.where(F.col("city").isNotNull()).select("city", nan_to_null("aqi").alias("aqi"))
+    grouped = rows.groupBy("city").agg(
+        F.count("aqi").alias("_n"),
+        F.try_divide(F.sum(F.col("aqi").cast("decimal(18,4)")), F.count("aqi")).cast("double").alias("aqi_mean"),
+        F.stddev_samp("aqi").alias("_sd"),
+    )
+    return grouped.where(F.col("_n") > 0).select("city", "aqi_mean", F.when(F.col("_n") > 1, F.col("_sd")).alias("aqi_sd"))

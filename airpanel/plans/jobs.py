@@ -8,10 +8,17 @@ user can call either the job or the operator on their own DataFrames.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from airpanel.operators import analytics, approx, quality, rollups, timeseries
+from airpanel.operators import analytics, approx, forecast, quality, restatement, rollups, timeseries
 from airpanel.operators.enrich import daily_table as build_daily
-from airpanel.sources.tables import read_cities, read_readings
+from airpanel.plans import etl, publish, refresh
+from airpanel.session import fresh_work_path, work_path
+from airpanel.sources import feed, synthetic
+from airpanel.sources.tables import READINGS_SCHEMA, read_cities, read_city_profiles, read_feed_lines, read_readings
+from airpanel.streaming import feed as stream_feed
+from airpanel.streaming import readings as streams
+from airpanel.streaming.sinks import run_until_caught_up
 
 
 def _daily(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -246,3 +253,187 @@ def approx_distinct_stations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_daily_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx.approx_daily_table(read_readings(spark, tables_dir))
+
+
+# --- sources -------------------------------------------------------------------
+
+def csv_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed readings parsed from uploaded CSV lines."""
+    return feed.csv_extract(read_feed_lines(spark, tables_dir))
+
+
+def feed_bad_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Upload lines that cannot be parsed."""
+    return feed.feed_bad_lines(read_feed_lines(spark, tables_dir))
+
+
+def feed_file_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Validation summary per uploaded file."""
+    return feed.feed_file_report(read_feed_lines(spark, tables_dir))
+
+
+def synthetic_readings(spark: SparkSession, tables_dir: str, start: str = "2023-01-01", days: int = 365,
+                       seed: int = 42, blank_rate: float = 0.05) -> DataFrame:
+    """Seeded stand-in readings expanded from the city profiles."""
+    return synthetic.synthetic_readings(read_city_profiles(spark, tables_dir), start, days, seed, blank_rate)
+
+
+def profile_from_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Level and spread of AQI per city, in the shape of the city profiles."""
+    return quality.profile_from_readings(read_readings(spark, tables_dir))
+
+
+# --- versions and late data ----------------------------------------------------
+
+# Default moment for as-of and cutoff questions: the start of the year after
+# the readings' span, so everything received later counts as late.
+DEFAULT_CUTOFF = "2025-01-01 00:00:00"
+DEFAULT_AS_OF = "2022-07-01 00:00:00"
+
+
+def latest_as_of(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """The readings as they stood at ``as_of``."""
+    return quality.latest_as_of(read_readings(spark, tables_dir), as_of)
+
+
+def restatement_report(spark: SparkSession, tables_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
+    """Monthly figures that change when rows received at or after ``cutoff`` are added."""
+    return restatement.restatement_report(read_readings(spark, tables_dir), cutoff)
+
+
+def incremental_monthly_refresh(spark: SparkSession, tables_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
+    """Publish the monthly table as of ``cutoff``, then refresh it with later arrivals."""
+    root = work_path(spark, "incremental_monthly_refresh")
+    return refresh.publish_then_refresh(spark, read_readings(spark, tables_dir), cutoff, "refreshed_monthly", root)
+
+
+def next_month_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Forecast mean AQI of the month after each city's last month."""
+    return forecast.next_month_forecast(_monthly(spark, tables_dir))
+
+
+# --- publishing ----------------------------------------------------------------
+
+def aqi_etl_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whole batch job over readings; returns the published monthly table."""
+    monthly, _ = etl.publish_readings(spark, read_readings(spark, tables_dir), work_path(spark, "aqi_etl"))
+    return monthly
+
+
+def csv_etl_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whole batch job over uploaded CSV lines; returns the published monthly table."""
+    monthly, _ = etl.publish_feed(spark, read_feed_lines(spark, tables_dir), work_path(spark, "csv_etl"))
+    return monthly
+
+
+def run_summary(spark: SparkSession, tables_dir: str, k: int = 3, city: str = analytics.DEFAULT_CITY) -> DataFrame:
+    """Run the readings job, then report on what it published."""
+    _, report = etl.publish_readings(spark, read_readings(spark, tables_dir), work_path(spark, "aqi_etl"))
+    return etl.run_summary(spark, report, k, city)
+
+
+def annual_export_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export the annual table as CSV with a header; returns the folder read back."""
+    return publish.export_csv(_annual(spark, tables_dir), work_path(spark, "exports", "annual_csv"))
+
+
+def annual_export_json(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export the annual table as JSON records; returns the folder read back."""
+    return publish.export_json(_annual(spark, tables_dir), work_path(spark, "exports", "annual_json"))
+
+
+def annual_export_parquet(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export the annual table as Parquet; returns the folder read back."""
+    return publish.export_parquet(_annual(spark, tables_dir), work_path(spark, "exports", "annual_parquet"))
+
+
+def daily_export_partitioned(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the daily table as Parquet split by year; returns the folder read back."""
+    return publish.export_parquet(
+        _daily(spark, tables_dir), work_path(spark, "exports", "daily_by_year"), partition_by=["year"]
+    )
+
+
+def summary_document(spark: SparkSession, tables_dir: str, generated_at=None) -> DataFrame:
+    """One JSON document of all city-years, worst first; also written to the work folder.
+
+    Without ``generated_at`` the document is stamped with the latest arrival
+    time in the readings, so reruns over the same data give the same document.
+    """
+    readings = read_readings(spark, tables_dir)
+    if generated_at is None:
+        generated_at = readings.agg(F.max("received_at")).first()[0]
+    doc = publish.summary_document(rollups.annual_summary(rollups.monthly_summary(build_daily(readings))), generated_at)
+    publish.write_summary_document(doc, work_path(spark, "exports", "summary_document"))
+    return doc
+
+
+# --- streams -------------------------------------------------------------------
+
+def _run_twice(start) -> None:
+    """Run a stream to the end of its input, then restart it from its checkpoint."""
+    for _ in range(2):
+        run_until_caught_up(start)
+
+
+def stream_ingest_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land the readings as a stream into a raw table, with a restart; returns the table."""
+    base = fresh_work_path(spark, "stream_ingest_readings")
+    stream = streams.readings_stream(spark, tables_dir, "readings.parquet", 1)
+    _run_twice(lambda: streams.start_landing(stream, f"{base}/landing", f"{base}/checkpoint"))
+    return spark.read.parquet(f"{base}/landing")
+
+
+def _aggregate_stream(spark: SparkSession, tables_dir: str, name: str, build, keys) -> DataFrame:
+    base = fresh_work_path(spark, name)
+    stream = streams.readings_stream(spark, tables_dir, "readings.parquet", 1)
+    agg = build(stream)
+    logs = []
+
+    def start():
+        query, log = streams.start_aggregation(agg, keys, f"{base}/changes", f"{base}/checkpoint")
+        logs.append(log)
+        return query
+
+    _run_twice(start)
+    return logs[-1].current(spark)
+
+
+def stream_monthly_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly AQI statistics kept current as readings arrive."""
+    return _aggregate_stream(spark, tables_dir, "stream_monthly_rollup", streams.monthly_rollup_stream,
+                             streams.MONTHLY_KEYS)
+
+
+def stream_category_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running counts per city, date and AQI band."""
+    return _aggregate_stream(spark, tables_dir, "stream_category_counts", streams.category_counts_stream,
+                             streams.CATEGORY_KEYS)
+
+
+def stream_quality_by_arrival(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per arrival date: rows, missing AQI or city, late rows and cities."""
+    return _aggregate_stream(spark, tables_dir, "stream_quality_by_arrival", streams.quality_by_arrival_stream,
+                             streams.ARRIVAL_KEYS)
+
+
+def stream_late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows arriving more than a week late, per city and reading month."""
+    return _aggregate_stream(spark, tables_dir, "stream_late_arrivals", streams.late_arrivals_stream,
+                             streams.MONTHLY_KEYS)
+
+
+def stream_latest_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current table of the latest version of each station-day, maintained as readings arrive."""
+    cols = [f.name for f in READINGS_SCHEMA.fields]
+    return _aggregate_stream(spark, tables_dir, "latest_readings", streams.latest_readings_stream,
+                             streams.LATEST_KEYS).select(*cols)
+
+
+def stream_feed_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Parse uploads as a stream into a landing table and a quarantine, with a restart."""
+    base = fresh_work_path(spark, "stream_feed_ingest")
+    stream = stream_feed.feed_stream(spark, tables_dir, "feed_lines.parquet", 1)
+    _run_twice(lambda: stream_feed.start_feed_ingest(
+        stream, f"{base}/landing", f"{base}/quarantine", f"{base}/checkpoint"))
+    return stream_feed.read_landing(spark, f"{base}/landing")
