@@ -39,7 +39,8 @@ def exact_percentiles(
     """Exact percentiles with linear interpolation at position ``p * (n - 1)``.
 
     Returns ``keys``, ``values`` (n, the count of non-null values) and one
-    column per probability.  Groups whose values are all null are absent.
+    column per probability; a group without values has ``values`` 0 and
+    null percentiles.
     """
     spans = _value_spans(df, keys, value).withColumnRenamed(value, "_v")
     aggs = [F.first("_n").alias("values")]
@@ -55,8 +56,8 @@ def exact_percentiles(
             _value_at(F.col(f"_hi_{name}")).alias(f"_hi_{name}"),
             F.first(f"_fr_{name}").alias(f"_fr_{name}"),
         ]
-    grouped = spans.groupBy(*keys).agg(*aggs)
-    out = [*keys, F.col("values").cast("bigint").alias("values")]
+    grouped = df.select(*keys).distinct().join(spans.groupBy(*keys).agg(*aggs), list(keys), "left")
+    out = [*keys, F.coalesce(F.col("values"), F.lit(0)).cast("bigint").alias("values")]
     for name in probabilities:
         lo, hi, fr = F.col(f"_lo_{name}"), F.col(f"_hi_{name}"), F.col(f"_fr_{name}")
         out.append(F.when(fr == 0, lo).otherwise(lo + (hi - lo) * fr).alias(name))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from airpanel.operators import analytics, approx, forecast, quality, restatement, rollups, timeseries
 from airpanel.operators.enrich import daily_table as build_daily
+from airpanel.operators.stats import exact_percentiles
 from airpanel.plans import etl, publish, refresh
 from airpanel.session import fresh_work_path, work_path
 from airpanel.sources import feed, synthetic
@@ -437,3 +438,10 @@ def stream_feed_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     _run_twice(lambda: stream_feed.start_feed_ingest(
         stream, f"{base}/landing", f"{base}/quarantine", f"{base}/checkpoint"))
     return stream_feed.read_landing(spark, f"{base}/landing")
+
+
+def monthly_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact median and 90th percentile of filled daily AQI per city and month."""
+    daily = _daily(spark, tables_dir)
+    rows = daily.where(F.col("city").isNotNull() & F.col("year").isNotNull())
+    return exact_percentiles(rows, ["city", "year", "month"], "aqi", {"p50": 0.5, "p90": 0.9})
