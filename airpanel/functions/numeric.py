@@ -64,5 +64,5 @@ def percent_difference(value: Column | str, base: Column | str, places: int = 1)
     A zero or null base gives null instead of an error or an infinity.
     """
     base_d = as_decimal(base)
-    ratio = F.try_divide(as_decimal(value) - base_d, F.when(base_d != 0, base_d))
-    return round_away(ratio * F.lit(100), places)
+    scaled = (as_decimal(value) - base_d) * F.lit(100)
+    return round_away(F.try_divide(scaled, F.when(base_d != 0, base_d)), places)

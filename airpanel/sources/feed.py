@@ -57,17 +57,28 @@ def _strip_line_end(line: Column) -> Column:
     return F.regexp_replace(line, "\r$", "")
 
 
-def split_fields(text: Column) -> Column:
-    """Split a CSV line into cleaned field texts (quotes removed, trimmed)."""
-    raw = F.split(text, _SPLIT_OUTSIDE_QUOTES, -1)
+def raw_fields(text: Column) -> Column:
+    """Split a CSV line on commas outside double quotes, keeping fields as written.
+
+    Lines without a quote (nearly all) use a plain split; only quoted lines
+    pay for the quote-aware pattern.
+    """
+    return F.when(F.instr(text, '"') == 0, F.split(text, ",", -1)).otherwise(
+        F.split(text, _SPLIT_OUTSIDE_QUOTES, -1)
+    )
+
 
-    def clean(f: Column) -> Column:
-        t = F.trim(f)
-        quoted = t.startswith('"') & t.endswith('"') & (F.length(t) >= 2)
-        inner = F.regexp_replace(F.substring(t, 2, F.length(t) - 2), '""', '"')
-        return F.trim(F.when(quoted, inner).otherwise(t))
+def clean_field(f: Column) -> Column:
+    """Trim a field, remove enclosing quotes and turn doubled quotes into one."""
+    t = F.trim(f)
+    quoted = t.startswith('"') & t.endswith('"') & (F.length(t) >= 2)
+    inner = F.regexp_replace(F.substring(t, 2, F.length(t) - 2), '""', '"')
+    return F.trim(F.when(quoted, inner).otherwise(t))
 
-    return F.transform(raw, clean)
+
+def split_fields(text: Column) -> Column:
+    """Split a CSV line into cleaned field texts (quotes removed, trimmed)."""
+    return F.transform(raw_fields(text), clean_field)
 
 
 def _headers(lines: DataFrame) -> DataFrame:
@@ -81,9 +92,9 @@ def _headers(lines: DataFrame) -> DataFrame:
     return head.select(*cols)
 
 
-def _field(out: str) -> Column:
+def _field_text(out: str) -> Column:
     pos = F.col(f"_at_{out}")
-    value = F.when(pos > 0, F.try_element_at(F.col("_fields"), pos.cast("int")))
+    value = clean_field(F.try_element_at(F.col("_fields"), F.when(pos > 0, pos.cast("int"))))
     return F.when(~value.isin(*NULL_TOKENS), value)
 
 
@@ -91,31 +102,44 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     """Every line after the header, with its parsed fields and an ``_ok`` flag.
 
     Adds ``_text`` (the line without a final carriage return), ``_data``
-    (true for non-empty data lines) and the typed output columns.
+    (true for non-empty data lines) and the typed output columns.  The
+    verdict and typed values come out of a one-element generator, so later
+    filters on them stay above it and each line is split and checked once.
     """
     headers = _headers(lines)
     body = lines.where(F.col("line_no") > 1).withColumn("_text", _strip_line_end(F.col("line")))
-    joined = body.join(headers, "file_name", "left").withColumn("_fields", split_fields(F.col("_text")))
-    texts = {out: _field(out) for out in FEED_COLUMNS.values()}
-    date_ok = texts["reading_date"].isNull() | (
-        texts["reading_date"].rlike(_ISO_DATE) & F.try_to_date(texts["reading_date"], "yyyy-MM-dd").isNotNull()
+    joined = body.join(headers, "file_name", "left").withColumn("_fields", raw_fields(F.col("_text")))
+    outs = list(FEED_COLUMNS.values())
+    texts = joined.select(
+        "file_name",
+        "line_no",
+        "line",
+        "_text",
+        "_width",
+        F.size("_fields").alias("_count"),
+        *[_field_text(out).alias(f"_t_{out}") for out in outs],
+    )
+    t = {out: F.col(f"_t_{out}") for out in outs}
+    date_ok = t["reading_date"].isNull() | (
+        t["reading_date"].rlike(_ISO_DATE) & F.try_to_date(t["reading_date"], "yyyy-MM-dd").isNotNull()
     )
-    ok = F.col("_width").isNotNull() & (F.size("_fields") == F.col("_width")) & date_ok
+    ok = F.col("_width").isNotNull() & (F.col("_count") == F.col("_width")) & date_ok
     for m in FEED_MEASURES:
-        ok = ok & (texts[m].isNull() | texts[m].rlike(_PLAIN_DECIMAL))
-    typed = {
-        "city": texts["city"],
-        "reading_date": F.when(ok, F.try_to_date(texts["reading_date"], "yyyy-MM-dd")),
-        **{m: F.when(ok, texts[m].cast("double")) for m in FEED_MEASURES},
-    }
-    return joined.select(
+        ok = ok & (t[m].isNull() | t[m].rlike(_PLAIN_DECIMAL))
+    ok = F.coalesce(ok, F.lit(False))
+    verdict = F.struct(
+        ok.alias("_ok"),
+        t["city"].alias("city"),
+        F.when(ok, F.try_to_date(t["reading_date"], "yyyy-MM-dd")).alias("reading_date"),
+        *[F.when(ok, t[m].cast("double")).alias(m) for m in FEED_MEASURES],
+    )
+    return texts.select(
         "file_name",
         "line_no",
         "line",
         "_text",
         (F.col("_text") != "").alias("_data"),
-        F.coalesce(ok, F.lit(False)).alias("_ok"),
-        *[v.alias(k) for k, v in typed.items()],
+        F.inline(F.array(verdict)),
     )
 
 
