@@ -157,17 +157,27 @@ def _loose_name(c: F.Column) -> F.Column:
     return F.lower(F.regexp_replace(c, r"(?U)^\s+|\s+$", ""))
 
 
+def version_order(columns, keys=("station_id", "reading_date")) -> F.Column:
+    """Ordering of versions of one key: arrival time, then source file, then the remaining values.
+
+    The trailing values only separate rows that arrived at the same moment
+    in the same file, so the choice among them is the same on every run.
+    """
+    rest = [c for c in columns if c not in (*keys, "received_at", "source_file")]
+    return F.struct("received_at", "source_file", *rest)
+
+
 def latest_versions(readings: DataFrame, keys=("station_id", "reading_date")) -> DataFrame:
     """Latest version per key: largest ``received_at``, then largest ``source_file``.
 
-    One aggregation per key with ``max_by`` over the ordering pair; rows with
-    a null key are left out.
+    One aggregation per key with ``max_by`` over the ordering; rows with a
+    null key are left out.
     """
     cols = readings.columns
     present = readings
     for k in keys:
         present = present.where(F.col(k).isNotNull())
-    order = F.struct("received_at", "source_file")
+    order = version_order(cols, keys)
     row = F.struct(*[F.col(c) for c in cols])
     latest = present.groupBy(*keys).agg(F.max_by(row, order).alias("_row"))
     return latest.select(*[F.col("_row")[c].alias(c) for c in cols])

@@ -10,6 +10,7 @@ values, not the number of rows.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -38,6 +39,9 @@ def exact_percentiles(
 ) -> DataFrame:
     """Exact percentiles with linear interpolation at position ``p * (n - 1)``.
 
+    Positions and the interpolation are decimal, so the result is the
+    double nearest to the exact percentile.
+
     Returns ``keys``, ``values`` (n, the count of non-null values) and one
     column per probability; a group without values has ``values`` 0 and
     null percentiles.
@@ -45,7 +49,7 @@ def exact_percentiles(
     spans = _value_spans(df, keys, value).withColumnRenamed(value, "_v")
     aggs = [F.first("_n").alias("values")]
     for name, p in probabilities.items():
-        pos = (F.col("_n") - 1) * F.lit(p)
+        pos = (F.col("_n") - 1).cast("decimal(20,0)") * F.lit(Decimal(str(p)))
         lo_pos = F.floor(pos)
         hi_pos = F.ceil(pos)
         spans = spans.withColumn(f"_lo_{name}", lo_pos).withColumn(f"_hi_{name}", hi_pos).withColumn(
@@ -60,7 +64,8 @@ def exact_percentiles(
     out = [*keys, F.coalesce(F.col("values"), F.lit(0)).cast("bigint").alias("values")]
     for name in probabilities:
         lo, hi, fr = F.col(f"_lo_{name}"), F.col(f"_hi_{name}"), F.col(f"_fr_{name}")
-        out.append(F.when(fr == 0, lo).otherwise(lo + (hi - lo) * fr).alias(name))
+        between = (as_decimal(lo) + (as_decimal(hi) - as_decimal(lo)) * fr).cast("double")
+        out.append(F.when(fr == 0, lo).otherwise(between).alias(name))
     return grouped.select(*out)
 
 

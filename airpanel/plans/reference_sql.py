@@ -76,47 +76,60 @@ def _nan(x: str) -> str:
     return f"CASE WHEN isnan({x}) THEN NULL ELSE {x} END"
 
 
-# Readings with NaN measures as null, then filled and enriched.
-_DAILY_CTES = f"""
-clean AS (
+def daily_ctes(source: str = "readings", tag: str = "") -> str:
+    """CTEs ``clean{tag}``, ``med{tag}`` and ``daily{tag}``: readings cleaned, filled and enriched."""
+    return f"""
+clean{tag} AS (
   SELECT city, reading_date, {_nan('aqi')} AS aqi, {_nan('pm25')} AS pm25, {_nan('pm10')} AS pm10,
          {_nan('no2')} AS no2, station_id, received_at, source_file, remark
-  FROM readings
+  FROM {source}
 ),
-med AS (
+med{tag} AS (
   SELECT city, CAST(median(CAST(aqi AS DECIMAL(18,4))) AS DOUBLE) AS fill
-  FROM clean WHERE city IS NOT NULL AND aqi IS NOT NULL GROUP BY city
+  FROM clean{tag} WHERE city IS NOT NULL AND aqi IS NOT NULL GROUP BY city
 ),
-daily AS (
+daily{tag} AS (
   SELECT c.city, c.reading_date, COALESCE(c.aqi, m.fill) AS aqi, c.pm25, c.pm10, c.no2, c.station_id,
          c.received_at, c.source_file, c.remark, {_band('COALESCE(c.aqi, m.fill)')} AS aqi_category,
          CAST(month(c.reading_date) AS BIGINT) AS month, CAST(year(c.reading_date) AS BIGINT) AS year,
          {_season('month(c.reading_date)')} AS season
-  FROM clean c LEFT JOIN med m ON c.city = m.city
+  FROM clean{tag} c LEFT JOIN med{tag} m ON c.city = m.city
 )"""
 
+
 _WINDOW_3 = " OVER (PARTITION BY city ORDER BY year, month ROWS BETWEEN 2 PRECEDING AND CURRENT ROW)"
 
-_MONTHLY_CTES = f"""{_DAILY_CTES},
-month_groups AS (
+
+def monthly_ctes(source: str = "readings", tag: str = "") -> str:
+    """The daily CTEs plus ``month_groups{tag}`` and ``monthly{tag}``: the monthly rollup."""
+    return f"""{daily_ctes(source, tag)},
+month_groups{tag} AS (
   SELECT city, year, month,
          {_mean_even('aqi')} AS avg_aqi, MAX(aqi) AS max_aqi, MIN(aqi) AS min_aqi,
          CAST(COUNT(*) FILTER (WHERE aqi > 200) AS BIGINT) AS days_poor,
          {_mean_even('pm25')} AS avg_pm25
-  FROM daily WHERE city IS NOT NULL AND year IS NOT NULL GROUP BY city, year, month
+  FROM daily{tag} WHERE city IS NOT NULL AND year IS NOT NULL GROUP BY city, year, month
 ),
-monthly AS (
+monthly{tag} AS (
   SELECT city, year, month, {_season('month')} AS season, avg_aqi, max_aqi, min_aqi, days_poor, avg_pm25,
          {_mean_even('avg_aqi', over=_WINDOW_3)} AS rolling_3m
-  FROM month_groups
+  FROM month_groups{tag}
 )"""
 
-_ANNUAL_CTES = f"""{_MONTHLY_CTES},
-annual AS (
+
+def annual_ctes(source: str = "readings", tag: str = "") -> str:
+    """The monthly CTEs plus ``annual{tag}``: the annual view."""
+    return f"""{monthly_ctes(source, tag)},
+annual{tag} AS (
   SELECT city, year, {_mean_away('avg_aqi')} AS annual_avg_aqi, CAST(SUM(days_poor) AS BIGINT) AS total_poor_days
-  FROM monthly GROUP BY city, year
+  FROM monthly{tag} GROUP BY city, year
 )"""
 
+
+_DAILY_CTES = daily_ctes()
+_MONTHLY_CTES = monthly_ctes()
+_ANNUAL_CTES = annual_ctes()
+
 NULL_COUNT_SQL = "SELECT CAST(COUNT(*) FILTER (WHERE aqi IS NULL OR isnan(aqi)) AS BIGINT) AS null_aqi FROM readings"
 
 DUPLICATE_COUNT_SQL = """
@@ -447,6 +460,24 @@ SELECT station_id, year, month, avg_aqi, max_aqi, min_aqi, days_poor, avg_pm25,
 FROM g
 """
 
+def _percentile(p: str) -> str:
+    """Linear interpolation at position p * (n - 1) of the sorted decimal list ``v``."""
+    pos = f"(CAST(n - 1 AS DECIMAL(18,0)) * CAST({p} AS DECIMAL(6,4)))"
+    lo = f"v[CAST(floor({pos}) AS BIGINT) + 1]"
+    hi = f"v[CAST(ceil({pos}) AS BIGINT) + 1]"
+    return f"CASE WHEN n > 0 THEN CAST({lo} + ({hi} - {lo}) * ({pos} - floor({pos})) AS DOUBLE) END"
+
+
+MONTHLY_PERCENTILES_SQL = f"""
+WITH {_DAILY_CTES},
+sorted AS (
+  SELECT city, year, month, COUNT(aqi) AS n, list_sort(list(CAST(aqi AS DECIMAL(18,4)))) AS v
+  FROM daily WHERE city IS NOT NULL AND year IS NOT NULL GROUP BY city, year, month
+)
+SELECT city, year, month, CAST(n AS BIGINT) AS values, {_percentile('0.5')} AS p50, {_percentile('0.9')} AS p90
+FROM sorted
+"""
+
 STREAM_MONTHLY_ROLLUP_SQL = f"""
 WITH {_DAILY_CTES}
 SELECT city, CAST(year(reading_date) AS BIGINT) AS year, CAST(month(reading_date) AS BIGINT) AS month,
@@ -477,6 +508,65 @@ FROM readings WHERE CAST(received_at AS DATE) - reading_date > 7 GROUP BY 1, 2,
 
 STREAM_INGEST_READINGS_SQL = "SELECT * FROM readings"
 
+_LATEST = """
+SELECT city, reading_date, aqi, pm25, pm10, no2, station_id, received_at, source_file, remark
+FROM readings WHERE station_id IS NOT NULL {extra}
+QUALIFY ROW_NUMBER() OVER (
+  PARTITION BY station_id, reading_date
+  ORDER BY received_at DESC, source_file DESC, city DESC NULLS LAST, aqi DESC NULLS LAST, pm25 DESC NULLS LAST,
+           pm10 DESC NULLS LAST, no2 DESC NULLS LAST, remark DESC NULLS LAST) = 1
+"""
+
+LATEST_READINGS_SQL = _LATEST.format(extra="")
+
+LATEST_AS_OF_SQL = _LATEST.format(extra="AND received_at <= TIMESTAMP '2022-07-01 00:00:00'")
+
+RESTATEMENT_REPORT_SQL = f"""
+WITH early AS (SELECT * FROM readings WHERE received_at < TIMESTAMP '2025-01-01 00:00:00'),
+{monthly_ctes('early', '_b')},
+{monthly_ctes('readings', '_a')}
+SELECT COALESCE(b.city, a.city) AS city, COALESCE(b.year, a.year) AS year, COALESCE(b.month, a.month) AS month,
+       b.avg_aqi AS avg_before, a.avg_aqi AS avg_after, b.days_poor AS poor_before, a.days_poor AS poor_after
+FROM monthly_b b FULL OUTER JOIN monthly_a a ON a.city = b.city AND a.year = b.year AND a.month = b.month
+WHERE b.city IS NULL OR a.city IS NULL OR b.avg_aqi IS DISTINCT FROM a.avg_aqi OR b.days_poor IS DISTINCT FROM a.days_poor
+"""
+
+CITY_TREND_SQL = f"""
+WITH {_ANNUAL_CTES}
+SELECT city, CAST(COUNT(annual_avg_aqi) AS BIGINT) AS years,
+       CASE WHEN COUNT(annual_avg_aqi) >= 2 THEN regr_slope(annual_avg_aqi, CAST(year AS DOUBLE)) END AS slope
+FROM annual GROUP BY city
+"""
+
+PROFILE_FROM_READINGS_SQL = f"""
+WITH {_DAILY_CTES}
+SELECT city, CAST(SUM(CAST(aqi AS DECIMAL(18,4))) AS DOUBLE) / COUNT(aqi) AS aqi_mean,
+       CASE WHEN COUNT(aqi) > 1 THEN stddev_samp(aqi) END AS aqi_sd
+FROM clean WHERE city IS NOT NULL GROUP BY city HAVING COUNT(aqi) > 0
+"""
+
+SUMMARY_DOCUMENT_SQL = f"""
+WITH {_ANNUAL_CTES}
+SELECT (SELECT MAX(received_at) FROM readings) AS generated_at,
+       COALESCE(list({{'city': city, 'year': year, 'annual_avg_aqi': annual_avg_aqi, 'total_poor_days': total_poor_days}}
+                     ORDER BY annual_avg_aqi DESC NULLS LAST, city, year), []) AS cities
+FROM annual
+"""
+
+RUN_SUMMARY_SQL = f"""
+WITH {_ANNUAL_CTES}
+SELECT CAST(COUNT(*) AS BIGINT) AS rows, CAST(COUNT(DISTINCT city) AS BIGINT) AS cities,
+       MIN(reading_date) AS first_date, MAX(reading_date) AS last_date,
+       (SELECT CAST(COUNT(*) FILTER (WHERE aqi IS NULL OR isnan(aqi)) AS BIGINT) FROM readings) AS nulls_before,
+       (SELECT CAST(COALESCE(SUM(n - 1), 0) AS BIGINT) FROM (SELECT COUNT(*) AS n FROM readings GROUP BY city, reading_date))
+         AS duplicates,
+       (SELECT COALESCE(list({{'city': city, 'year': year, 'annual_avg_aqi': annual_avg_aqi, 'total_poor_days': total_poor_days}}
+                             ORDER BY annual_avg_aqi DESC NULLS LAST, city, year)[1:3], []) FROM annual) AS top,
+       (SELECT COALESCE(list({{'year': year, 'annual_avg_aqi': annual_avg_aqi, 'total_poor_days': total_poor_days}}
+                             ORDER BY year), []) FROM annual WHERE city = 'Varunagar') AS lookup
+FROM daily
+"""
+
 # Query name -> reference SQL, for the queries whose result SQL states exactly.
 REFERENCE_SQL = {
     "null_count": NULL_COUNT_SQL,
@@ -521,6 +611,7 @@ REFERENCE_SQL = {
     "station_gaps": STATION_GAPS_SQL,
     "poor_day_streaks": POOR_DAY_STREAKS_SQL,
     "station_monthly_summary": STATION_MONTHLY_SUMMARY_SQL,
+    "monthly_percentiles": MONTHLY_PERCENTILES_SQL,
     "aqi_etl_run": MONTHLY_SUMMARY_SQL,
     "annual_export_csv": ANNUAL_SUMMARY_SQL,
     "annual_export_json": ANNUAL_SUMMARY_SQL,
@@ -531,4 +622,12 @@ REFERENCE_SQL = {
     "stream_category_counts": STREAM_CATEGORY_COUNTS_SQL,
     "stream_quality_by_arrival": STREAM_QUALITY_BY_ARRIVAL_SQL,
     "stream_late_arrivals": STREAM_LATE_ARRIVALS_SQL,
+    "latest_readings": LATEST_READINGS_SQL,
+    "latest_as_of": LATEST_AS_OF_SQL,
+    "restatement_report": RESTATEMENT_REPORT_SQL,
+    "incremental_monthly_refresh": MONTHLY_SUMMARY_SQL,
+    "city_trend": CITY_TREND_SQL,
+    "profile_from_readings": PROFILE_FROM_READINGS_SQL,
+    "summary_document": SUMMARY_DOCUMENT_SQL,
+    "run_summary": RUN_SUMMARY_SQL,
 }
