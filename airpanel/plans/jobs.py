@@ -329,7 +329,8 @@ def csv_etl_run(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_summary(spark: SparkSession, tables_dir: str, k: int = 3, city: str = analytics.DEFAULT_CITY) -> DataFrame:
     """Run the readings job, then report on what it published."""
-    _, report = etl.publish_readings(spark, read_readings(spark, tables_dir), work_path(spark, "aqi_etl"))
+    names = etl.TableNames("summary_daily", "summary_monthly", "summary_annual")
+    _, report = etl.publish_readings(spark, read_readings(spark, tables_dir), work_path(spark, "run_summary"), names)
     return etl.run_summary(spark, report, k, city)
 
 
@@ -363,7 +364,8 @@ def summary_document(spark: SparkSession, tables_dir: str, generated_at=None) ->
     """
     readings = read_readings(spark, tables_dir)
     if generated_at is None:
-        generated_at = readings.agg(F.max("received_at")).first()[0]
+        latest = F.date_format(F.max("received_at"), "yyyy-MM-dd HH:mm:ss.SSSSSS")
+        generated_at = readings.agg(latest).first()[0]
     doc = publish.summary_document(rollups.annual_summary(rollups.monthly_summary(build_daily(readings))), generated_at)
     publish.write_summary_document(doc, work_path(spark, "exports", "summary_document"))
     return doc
