@@ -27,9 +27,12 @@ def city_average(monthly: DataFrame) -> DataFrame:
     )
 
 
-def annual_rank(annual: DataFrame) -> DataFrame:
-    """Rank of each city within its year; 1 is the most polluted, ties share a rank."""
-    w = Window.partitionBy("year").orderBy(F.desc_nulls_last("annual_avg_aqi"))
+def annual_rank(annual: DataFrame, within=("year",)) -> DataFrame:
+    """Rank of each city within its year; 1 is the most polluted, ties share a rank.
+
+    ``within=()`` ranks all city-years together, as a single-year report would.
+    """
+    w = Window.partitionBy(*within).orderBy(F.desc_nulls_last("annual_avg_aqi"))
     return annual.select("city", "year", "annual_avg_aqi", F.rank().over(w).cast("bigint").alias("rank"))
 
 
@@ -44,8 +47,8 @@ def worst_month(monthly: DataFrame) -> DataFrame:
     )
 
 
-def _with_previous(monthly: DataFrame) -> DataFrame:
-    w = Window.partitionBy("city").orderBy("year", "month")
+def _with_previous(monthly: DataFrame, order_by=("year", "month")) -> DataFrame:
+    w = Window.partitionBy("city").orderBy(*order_by)
     prev = F.lag("avg_aqi").over(w)
     return monthly.select(
         "city", "year", "month", "avg_aqi", prev.alias("prev"),
@@ -53,9 +56,13 @@ def _with_previous(monthly: DataFrame) -> DataFrame:
     )
 
 
-def monthly_change(monthly: DataFrame, city: str = DEFAULT_CITY) -> DataFrame:
-    """Month-over-month change for one city, in calendar order across years."""
-    return _with_previous(monthly.where(F.col("city") == F.lit(city))).orderBy("year", "month")
+def monthly_change(monthly: DataFrame, city: str = DEFAULT_CITY, order_by=("year", "month")) -> DataFrame:
+    """Month-over-month change for one city, in calendar order across years.
+
+    ``order_by=("month", "year")`` orders by month first, which only makes
+    sense for a single year of data.
+    """
+    return _with_previous(monthly.where(F.col("city") == F.lit(city)), order_by).orderBy(*order_by)
 
 
 def monthly_change_all(monthly: DataFrame) -> DataFrame:
@@ -63,10 +70,16 @@ def monthly_change_all(monthly: DataFrame) -> DataFrame:
     return _with_previous(monthly)
 
 
-def versus_national(annual: DataFrame) -> DataFrame:
-    """Label each city-year Above or Below the mean of that year's annual values."""
-    national = annual.groupBy("year").agg(round_away(exact_mean("annual_avg_aqi"), 1).alias("nat_avg"))
-    joined = annual.join(national, "year")
+def versus_national(annual: DataFrame, within=("year",)) -> DataFrame:
+    """Label each city-year Above or Below the mean of that year's annual values.
+
+    ``within=()`` compares against the mean over all years at once.
+    """
+    keys = list(within) or ["_all"]
+    scoped = annual if within else annual.withColumn("_all", F.lit(0))
+    # One row per year (or exactly one row): small by construction.
+    national = scoped.groupBy(*keys).agg(round_away(exact_mean("annual_avg_aqi"), 1).alias("nat_avg"))
+    joined = scoped.join(F.broadcast(national), keys)
     label = F.when(F.col("annual_avg_aqi") > F.col("nat_avg"), "Above").otherwise("Below")
     return joined.select("city", "year", "annual_avg_aqi", "nat_avg", label.alias("vs_nat")).orderBy(
         F.desc_nulls_last("annual_avg_aqi"), F.asc("city"), F.asc("year")
@@ -89,6 +102,18 @@ def season_pivot(monthly: DataFrame) -> DataFrame:
     )
 
 
+def pivot(df: DataFrame, index, columns: str, values: str, column_values, agg: str = "mean") -> DataFrame:
+    """General pivot: one row per ``index``, one column per listed value of ``columns``.
+
+    The column values are given, so Spark does not run a separate job to
+    discover them; ``agg`` is a Spark aggregate name (mean, sum, min, max,
+    count, median, ...).  An empty cell is null.
+    """
+    index = [index] if isinstance(index, str) else list(index)
+    func = getattr(F, "avg" if agg == "mean" else agg)
+    return df.groupBy(*index).pivot(columns, list(column_values)).agg(func(values))
+
+
 def pivot_table(monthly: DataFrame, seasons=SEASON_NAMES) -> DataFrame:
     """One column per season with the city's unrounded mean monthly AQI.
 
@@ -99,9 +124,12 @@ def pivot_table(monthly: DataFrame, seasons=SEASON_NAMES) -> DataFrame:
     return monthly.groupBy("city").agg(*cols)
 
 
-def annual_quartile(annual: DataFrame, buckets: int = 4) -> DataFrame:
-    """Equal-count groups per year by annual mean, ascending; 1 is the cleanest."""
-    w = Window.partitionBy("year").orderBy(F.asc_nulls_first("annual_avg_aqi"), F.asc("city"))
+def annual_quartile(annual: DataFrame, buckets: int = 4, within=("year",)) -> DataFrame:
+    """Equal-count groups per year by annual mean, ascending; 1 is the cleanest.
+
+    ``within=()`` splits all city-years together.
+    """
+    w = Window.partitionBy(*within).orderBy(F.asc_nulls_first("annual_avg_aqi"), F.asc("city"), F.asc("year"))
     return annual.select("city", "year", "annual_avg_aqi", F.ntile(buckets).over(w).cast("bigint").alias("quartile"))
 
 

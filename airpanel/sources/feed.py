@@ -39,8 +39,8 @@ NULL_TOKENS = ["", "NA", "NaN", "nan", "N/A", "null", "None"]
 
 # A comma outside double quotes: an even number of quotes follows it.
 _SPLIT_OUTSIDE_QUOTES = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
-_PLAIN_DECIMAL = r"^[+-]?(\d+(\.\d*)?|\.\d+)$"
-_ISO_DATE = r"^\d{4}-\d{2}-\d{2}$"
+PLAIN_DECIMAL = r"^[+-]?(\d+(\.\d*)?|\.\d+)$"
+ISO_DATE = r"^\d{4}-\d{2}-\d{2}$"
 
 PARSED_COLUMNS = ["file_name", "line_no", "city", "reading_date", "aqi", "pm25", "pm10", "no2"]
 
@@ -121,11 +121,11 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     )
     t = {out: F.col(f"_t_{out}") for out in outs}
     date_ok = t["reading_date"].isNull() | (
-        t["reading_date"].rlike(_ISO_DATE) & F.try_to_date(t["reading_date"], "yyyy-MM-dd").isNotNull()
+        t["reading_date"].rlike(ISO_DATE) & F.try_to_date(t["reading_date"], "yyyy-MM-dd").isNotNull()
     )
     ok = F.col("_width").isNotNull() & (F.col("_count") == F.col("_width")) & date_ok
     for m in FEED_MEASURES:
-        ok = ok & (t[m].isNull() | t[m].rlike(_PLAIN_DECIMAL))
+        ok = ok & (t[m].isNull() | t[m].rlike(PLAIN_DECIMAL))
     ok = F.coalesce(ok, F.lit(False))
     verdict = F.struct(
         ok.alias("_ok"),
