@@ -1,25 +1,28 @@
 """Exact arithmetic on measures.
 
-Readings carry one decimal place and monthly means two, so every mean is
-computed as a decimal sum divided by a count.  That makes results exact,
-independent of partitioning and summation order, and lets the two rounding
-rules act on the true value instead of on a binary approximation:
+Readings carry one decimal place and monthly means two.  Every measure
+entering a mean is turned into a whole number of ten-thousandths (a long),
+so sums are exact, fast and independent of partitioning and summation
+order.  The two rounding rules then act on the exact ratio ``sum / count``
+with integer arithmetic:
 
-* ``round_even``: half to even, used for monthly, daily and rolling means;
-* ``round_away``: half away from zero, used for annual and report figures.
+* half to even (``mean_even``), used for monthly, daily and rolling means;
+* half away from zero (``mean_away``), used for annual and report figures.
 
-Decimal results never carry a negative zero, so ``-0.04`` rounds to ``0.0``.
+Results are doubles nearest to the rounded decimal value and never carry a
+negative zero, so ``-0.04`` rounds to ``0.0``.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-# Digits kept after the point when a measure enters decimal arithmetic.
+# Digits kept after the point when a measure enters exact arithmetic.
 MEASURE_SCALE = 4
 MEASURE_PRECISION = 18
+_UNIT = 10**MEASURE_SCALE
 
 
 def _col(c: Column | str) -> Column:
@@ -27,35 +30,76 @@ def _col(c: Column | str) -> Column:
 
 
 def as_decimal(c: Column | str, scale: int = MEASURE_SCALE) -> Column:
-    """Cast a measure to a fixed-point decimal for exact sums and differences."""
+    """Cast a measure to a fixed-point decimal for exact per-group arithmetic."""
     return _col(c).cast(DecimalType(MEASURE_PRECISION, scale))
 
 
+def units(c: Column | str) -> Column:
+    """A measure as a whole number of ten-thousandths; null stays null."""
+    return F.round(_col(c) * F.lit(float(_UNIT))).cast("long")
+
+
 def nan_to_null(c: Column | str) -> Column:
     """Treat a floating NaN as missing: Spark orders NaN above every number."""
     c = _col(c)
     return F.when(~F.isnan(c), c)
 
 
-def exact_mean(c: Column | str, scale: int = MEASURE_SCALE) -> Column:
-    """Aggregate: mean of the non-null values as a decimal; null if there are none."""
+def _idiv(num: Column, den: Column) -> Column:
+    return F.call_function("div", num, den)
+
+
+def ratio_even(num: Column, den: Column, places: int) -> Column:
+    """``num / den`` (longs, ``den > 0``) in units of 10**-places, rounded half to even, as a double."""
+    rem = F.pmod(num, den)
+    low = _idiv(num - rem, den)
+    bump = (
+        F.when(rem * 2 > den, F.lit(1))
+        .when(rem * 2 < den, F.lit(0))
+        .otherwise(F.pmod(low, F.lit(2)))
+    )
+    return F.when(den > 0, (low + bump).cast("double") / F.lit(float(10**places)))
+
+
+def ratio_away(num: Column, den: Column, places: int) -> Column:
+    """``num / den`` (longs, ``den != 0``) in units of 10**-places, rounded half away from zero."""
+    negative = (num < 0) != (den < 0)
+    a, d = F.abs(num), F.abs(den)
+    rem = a % d
+    whole = _idiv(a, d) + F.when(rem * 2 >= d, F.lit(1)).otherwise(F.lit(0))
+    signed = F.when(negative, -whole).otherwise(whole)
+    return F.when(den != 0, signed.cast("double") / F.lit(float(10**places)))
+
+
+def _sum_count(c: Column | str, window: Window | None) -> tuple[Column, Column]:
     c = _col(c)
-    return F.try_divide(F.sum(as_decimal(c, scale)), F.count(c))
+    total, count = F.sum(units(c)), F.count(c)
+    if window is not None:
+        total, count = total.over(window), count.over(window)
+    return total, count
 
 
-def round_even(c: Column, places: int = 2) -> Column:
-    """Round a decimal half to even and return a double."""
-    return F.bround(c, places).cast("double")
+def mean_even(c: Column | str, places: int = 2, window: Window | None = None) -> Column:
+    """Aggregate (or window) mean of the non-null values, rounded half to even; null if none."""
+    total, count = _sum_count(c, window)
+    return ratio_even(total, count * F.lit(10 ** (MEASURE_SCALE - places)), places)
 
 
-def round_away(c: Column, places: int = 1) -> Column:
-    """Round a decimal half away from zero and return a double."""
-    return F.round(c, places).cast("double")
+def mean_away(c: Column | str, places: int = 1, window: Window | None = None) -> Column:
+    """Aggregate (or window) mean of the non-null values, rounded half away from zero; null if none."""
+    total, count = _sum_count(c, window)
+    return ratio_away(total, count * F.lit(10 ** (MEASURE_SCALE - places)), places)
+
+
+def exact_mean(c: Column | str, window: Window | None = None) -> Column:
+    """Aggregate mean of the non-null values, unrounded: the double nearest the exact mean."""
+    total, count = _sum_count(c, window)
+    return F.when(count > 0, total.cast("double") / (count * F.lit(_UNIT)).cast("double"))
 
 
 def rounded_difference(a: Column | str, b: Column | str, places: int = 1) -> Column:
     """``a - b`` rounded half away from zero; null when either side is null."""
-    return round_away(as_decimal(a) - as_decimal(b), places)
+    return ratio_away(units(a) - units(b), F.lit(10 ** (MEASURE_SCALE - places)), places)
 
 
 def percent_difference(value: Column | str, base: Column | str, places: int = 1) -> Column:
@@ -63,6 +107,15 @@ def percent_difference(value: Column | str, base: Column | str, places: int = 1)
 
     A zero or null base gives null instead of an error or an infinity.
     """
-    base_d = as_decimal(base)
-    scaled = (as_decimal(value) - base_d) * F.lit(100)
-    return round_away(F.try_divide(scaled, F.when(base_d != 0, base_d)), places)
+    v, b = units(value), units(base)
+    return ratio_away((v - b) * F.lit(100 * 10**places), b, places)
+
+
+def round_even(c: Column, places: int = 2) -> Column:
+    """Round a decimal half to even and return a double."""
+    return F.bround(c, places).cast("double")
+
+
+def round_away(c: Column, places: int = 1) -> Column:
+    """Round a decimal half away from zero and return a double."""
+    return F.round(c, places).cast("double")

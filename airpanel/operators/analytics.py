@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airpanel.functions.bands import SEASON_NAMES
-from airpanel.functions.numeric import exact_mean, percent_difference, round_away, rounded_difference
+from airpanel.functions.numeric import exact_mean, mean_away, percent_difference, rounded_difference
 from airpanel.operators.joins import fixed_broadcast
 
 DEFAULT_CITY = "Varunagar"
@@ -22,7 +22,7 @@ def city_average(monthly: DataFrame) -> DataFrame:
     """Each city's mean of its monthly means over all years, most polluted first."""
     return (
         monthly.groupBy("city")
-        .agg(round_away(exact_mean("avg_aqi"), 1).alias("avg_aqi"))
+        .agg(mean_away("avg_aqi").alias("avg_aqi"))
         .orderBy(F.desc_nulls_last("avg_aqi"), F.asc("city"))
     )
 
@@ -78,7 +78,7 @@ def versus_national(annual: DataFrame, within=("year",)) -> DataFrame:
     keys = list(within) or ["_all"]
     scoped = annual if within else annual.withColumn("_all", F.lit(0))
     # One row per year (or exactly one row): small by construction.
-    national = scoped.groupBy(*keys).agg(round_away(exact_mean("annual_avg_aqi"), 1).alias("nat_avg"))
+    national = scoped.groupBy(*keys).agg(mean_away("annual_avg_aqi").alias("nat_avg"))
     joined = scoped.join(F.broadcast(national), keys)
     label = F.when(F.col("annual_avg_aqi") > F.col("nat_avg"), "Above").otherwise("Below")
     return joined.select("city", "year", "annual_avg_aqi", "nat_avg", label.alias("vs_nat")).orderBy(
@@ -86,8 +86,8 @@ def versus_national(annual: DataFrame, within=("year",)) -> DataFrame:
     )
 
 
-def _season_mean(season: str) -> F.Column:
-    return exact_mean(F.when(F.col("season") == F.lit(season), F.col("avg_aqi")))
+def _in_season(season: str) -> F.Column:
+    return F.when(F.col("season") == F.lit(season), F.col("avg_aqi"))
 
 
 def season_pivot(monthly: DataFrame) -> DataFrame:
@@ -95,8 +95,8 @@ def season_pivot(monthly: DataFrame) -> DataFrame:
     return (
         monthly.groupBy("city")
         .agg(
-            round_away(_season_mean("Winter"), 1).alias("winter"),
-            round_away(_season_mean("Monsoon"), 1).alias("monsoon"),
+            mean_away(_in_season("Winter")).alias("winter"),
+            mean_away(_in_season("Monsoon")).alias("monsoon"),
         )
         .orderBy(F.desc_nulls_last("winter"), F.asc("city"))
     )
@@ -120,7 +120,7 @@ def pivot_table(monthly: DataFrame, seasons=SEASON_NAMES) -> DataFrame:
     The seasons are fixed, so this is one conditional aggregation and all
     columns exist even when a season never occurs.
     """
-    cols = [_season_mean(s).cast("double").alias(s.lower().replace("-", "_")) for s in seasons]
+    cols = [exact_mean(_in_season(s)).alias(s.lower().replace("-", "_")) for s in seasons]
     return monthly.groupBy("city").agg(*cols)
 
 
@@ -151,7 +151,7 @@ def season_summary(monthly: DataFrame) -> DataFrame:
     return (
         monthly.groupBy("season")
         .agg(
-            round_away(exact_mean("avg_aqi"), 1).alias("season_avg"),
+            mean_away("avg_aqi").alias("season_avg"),
             F.sum("days_poor").cast("bigint").alias("poor_days"),
         )
         .orderBy(F.desc_nulls_last("season_avg"), F.asc("season"))
@@ -187,7 +187,7 @@ def keyed_merge(annual: DataFrame, cities: DataFrame) -> DataFrame:
 def national_monthly_average(monthly: DataFrame) -> DataFrame:
     """Mean over cities of each calendar month's mean AQI, with the city count."""
     return monthly.groupBy("year", "month").agg(
-        round_away(exact_mean("avg_aqi"), 1).alias("nat_avg"),
+        mean_away("avg_aqi").alias("nat_avg"),
         F.count(F.lit(1)).cast("bigint").alias("cities"),
     )
 
@@ -237,7 +237,7 @@ def state_rollup(annual: DataFrame, cities: DataFrame) -> DataFrame:
     grouped = joined.groupingSets(
         [["year", "state"], ["year", "zone"], ["year"]], "year", "zone", "state"
     ).agg(
-        round_away(exact_mean("annual_avg_aqi"), 1).alias("avg_aqi"),
+        mean_away("annual_avg_aqi").alias("avg_aqi"),
         F.sum("total_poor_days").cast("bigint").alias("poor_days"),
         F.count(F.lit(1)).cast("bigint").alias("cities"),
         F.grouping("state").alias("_gs"),

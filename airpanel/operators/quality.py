@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airpanel.functions.numeric import nan_to_null
+from airpanel.functions.numeric import exact_mean, nan_to_null
 from airpanel.operators.joins import fixed_broadcast
 from airpanel.operators.stats import exact_median
 
@@ -193,7 +193,7 @@ def profile_from_readings(readings: DataFrame) -> DataFrame:
     rows = readings.where(F.col("city").isNotNull()).select("city", nan_to_null("aqi").alias("aqi"))
     grouped = rows.groupBy("city").agg(
         F.count("aqi").alias("_n"),
-        F.try_divide(F.sum(F.col("aqi").cast("decimal(18,4)")), F.count("aqi")).cast("double").alias("aqi_mean"),
+        exact_mean("aqi").alias("aqi_mean"),
         F.stddev_samp("aqi").alias("_sd"),
     )
     return grouped.where(F.col("_n") > 0).select("city", "aqi_mean", F.when(F.col("_n") > 1, F.col("_sd")).alias("aqi_sd"))

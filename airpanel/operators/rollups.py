@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airpanel.functions.bands import POOR_THRESHOLD, aqi_category, season_of_month
-from airpanel.functions.numeric import as_decimal, exact_mean, nan_to_null, round_away, round_even
+from airpanel.functions.numeric import mean_away, mean_even, nan_to_null
 
 MONTHLY_COLUMNS = [
     "city", "year", "month", "season", "avg_aqi", "max_aqi", "min_aqi", "days_poor", "avg_pm25", "rolling_3m",
@@ -29,19 +29,18 @@ def trailing_mean(
     the result is rounded half to even.
     """
     w = Window.partitionBy(*keys).orderBy(*order).rowsBetween(-(rows - 1), Window.currentRow)
-    mean = F.try_divide(F.sum(as_decimal(value)).over(w), F.count(value).over(w))
-    return round_even(mean, places)
+    return mean_even(value, places, window=w)
 
 
 def monthly_by(daily: DataFrame, key: str, rolling_rows: int = 3) -> DataFrame:
     """Monthly measures per ``key``: means, extremes, poor days and a trailing mean."""
     rows = daily.where(F.col(key).isNotNull() & F.col("year").isNotNull() & F.col("month").isNotNull())
     grouped = rows.groupBy(key, "year", "month").agg(
-        round_even(exact_mean("aqi"), 2).alias("avg_aqi"),
+        mean_even("aqi").alias("avg_aqi"),
         F.max("aqi").alias("max_aqi"),
         F.min("aqi").alias("min_aqi"),
         F.count_if(F.col("aqi") > F.lit(float(POOR_THRESHOLD))).cast("bigint").alias("days_poor"),
-        round_even(exact_mean("pm25"), 2).alias("avg_pm25"),
+        mean_even("pm25").alias("avg_pm25"),
     )
     return grouped.select(
         key,
@@ -78,7 +77,7 @@ def rolling_mean(monthly: DataFrame, n: int = 3) -> DataFrame:
 def annual_summary(monthly: DataFrame) -> DataFrame:
     """Annual figures per city: unweighted mean of monthly means and total poor days."""
     return monthly.groupBy("city", "year").agg(
-        round_away(exact_mean("avg_aqi"), 1).alias("annual_avg_aqi"),
+        mean_away("avg_aqi").alias("annual_avg_aqi"),
         F.sum("days_poor").cast("bigint").alias("total_poor_days"),
     )
 
@@ -87,7 +86,7 @@ def city_day_mean(daily: DataFrame) -> DataFrame:
     """One row per city and date: row count, exact mean and maximum of the filled AQI."""
     return daily.where(F.col("city").isNotNull()).groupBy("city", "reading_date").agg(
         F.count(F.lit(1)).cast("bigint").alias("rows"),
-        round_even(exact_mean("aqi"), 2).alias("day_aqi"),
+        mean_even("aqi").alias("day_aqi"),
         F.max("aqi").alias("max_aqi"),
     )
 
@@ -102,16 +101,16 @@ def pollutant_monthly(readings: DataFrame) -> DataFrame:
     )
     return rows.groupBy("city", "year", "month").agg(
         F.count(F.lit(1)).cast("bigint").alias("rows"),
-        round_even(exact_mean("pm25"), 2).alias("avg_pm25"),
-        round_even(exact_mean("pm10"), 2).alias("avg_pm10"),
-        round_even(exact_mean("no2"), 2).alias("avg_no2"),
+        mean_even("pm25").alias("avg_pm25"),
+        mean_even("pm10").alias("avg_pm10"),
+        mean_even("no2").alias("avg_no2"),
     )
 
 
 def season_year_summary(monthly: DataFrame) -> DataFrame:
     """Mean AQI, poor days and month count per city, year and season."""
     return monthly.groupBy("city", "year", "season").agg(
-        round_away(exact_mean("avg_aqi"), 1).alias("season_avg"),
+        mean_away("avg_aqi").alias("season_avg"),
         F.sum("days_poor").cast("bigint").alias("poor_days"),
         F.count(F.lit(1)).cast("bigint").alias("months"),
     )
