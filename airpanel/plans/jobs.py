@@ -16,7 +16,14 @@ from airpanel.operators.stats import exact_percentiles
 from airpanel.plans import etl, publish, refresh
 from airpanel.session import fresh_work_path, work_path
 from airpanel.sources import feed, synthetic
-from airpanel.sources.tables import READINGS_SCHEMA, read_cities, read_city_profiles, read_feed_lines, read_readings
+from airpanel.sources.tables import (
+    READINGS_SCHEMA,
+    read_cities,
+    read_city_profiles,
+    read_feed_lines,
+    read_readings,
+    stream_location,
+)
 from airpanel.streaming import feed as stream_feed
 from airpanel.streaming import readings as streams
 from airpanel.streaming.sinks import run_until_caught_up
@@ -382,14 +389,14 @@ def _run_twice(start) -> None:
 def stream_ingest_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Land the readings as a stream into a raw table, with a restart; returns the table."""
     base = fresh_work_path(spark, "stream_ingest_readings")
-    stream = streams.readings_stream(spark, tables_dir, "readings.parquet", 1)
+    stream = streams.readings_stream(spark, *stream_location(tables_dir, "readings"), 1)
     _run_twice(lambda: streams.start_landing(stream, f"{base}/landing", f"{base}/checkpoint"))
     return spark.read.parquet(f"{base}/landing")
 
 
 def _aggregate_stream(spark: SparkSession, tables_dir: str, name: str, build, keys) -> DataFrame:
     base = fresh_work_path(spark, name)
-    stream = streams.readings_stream(spark, tables_dir, "readings.parquet", 1)
+    stream = streams.readings_stream(spark, *stream_location(tables_dir, "readings"), 1)
     agg = build(stream)
     logs = []
 
@@ -436,7 +443,7 @@ def stream_latest_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_feed_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Parse uploads as a stream into a landing table and a quarantine, with a restart."""
     base = fresh_work_path(spark, "stream_feed_ingest")
-    stream = stream_feed.feed_stream(spark, tables_dir, "feed_lines.parquet", 1)
+    stream = stream_feed.feed_stream(spark, *stream_location(tables_dir, "feed_lines"))
     _run_twice(lambda: stream_feed.start_feed_ingest(
         stream, f"{base}/landing", f"{base}/quarantine", f"{base}/checkpoint"))
     return stream_feed.read_landing(spark, f"{base}/landing")

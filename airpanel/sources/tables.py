@@ -7,6 +7,8 @@ Reads are lazy: Catalyst prunes columns and pushes filters into the scan.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import (
     DateType,
@@ -72,3 +74,17 @@ def read_cities(spark: SparkSession, base: str) -> DataFrame:
 def read_city_profiles(spark: SparkSession, base: str) -> DataFrame:
     """Typical level and spread of daily AQI per city."""
     return read_table(spark, base, "city_profiles")
+
+
+def stream_location(base: str, name: str) -> tuple[str, str | None]:
+    """Folder and file-name filter for reading table ``name`` as a stream of arriving files.
+
+    A table stored as a folder of part files is streamed from that folder.
+    A table stored as one local file is streamed from its parent folder,
+    keeping only that file name.
+    """
+    path = table_path(base, name)
+    local = path[len("file:"):] if path.startswith("file:") else (path if "://" not in path else None)
+    if local is not None and os.path.isfile(local):
+        return base.rstrip("/"), os.path.basename(local)
+    return path, None

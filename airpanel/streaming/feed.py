@@ -1,6 +1,8 @@
 """Streaming ingestion of uploaded CSV files, whole files at a time.
 
-Each micro-batch holds whole upload files.  It is parsed with the batch
+Each arriving file must hold whole upload files (every line of an upload,
+header included, arrives in the same file), so each micro-batch holds
+whole upload files.  It is parsed with the batch
 parser; parsed rows and quarantined lines are written into the batch's own
 folders (replaced if the batch is replayed after a restart).  A file that
 already landed in an earlier batch is skipped, so each file contributes
