@@ -12,7 +12,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airpanel.functions.bands import SEASON_NAMES
-from airpanel.functions.numeric import exact_mean, mean_away, percent_difference, rounded_difference
+from airpanel.functions.numeric import (
+    exact_mean,
+    mean_away,
+    mean_even,
+    nan_to_null,
+    percent_difference,
+    rounded_difference,
+)
 from airpanel.operators.joins import fixed_broadcast
 
 DEFAULT_CITY = "Varunagar"
@@ -254,3 +261,45 @@ def city_trend(annual: DataFrame) -> DataFrame:
         F.regr_slope("annual_avg_aqi", F.col("year").cast("double")).alias("_slope"),
     )
     return grouped.select("city", "years", F.when(F.col("years") >= 2, F.col("_slope")).alias("slope"))
+
+
+def monthly_anomaly(monthly: DataFrame) -> DataFrame:
+    """Each city-month against the city's norm for that calendar month.
+
+    ``norm_aqi`` is the mean of the city's monthly means for the same
+    calendar month over all years (rounded half to even to two places),
+    ``years`` how many years it rests on, and ``anomaly`` the month's mean
+    minus the norm.  The norm is one grouped aggregation per city and
+    calendar month, joined back on those keys.
+    """
+    norms = monthly.groupBy("city", "month").agg(
+        mean_even("avg_aqi").alias("norm_aqi"), F.count("avg_aqi").cast("bigint").alias("years")
+    )
+    joined = monthly.select("city", "year", "month", "avg_aqi").join(norms, ["city", "month"])
+    return joined.select(
+        "city", "year", "month", "avg_aqi", "norm_aqi", "years",
+        rounded_difference("avg_aqi", "norm_aqi", 2).alias("anomaly"),
+    )
+
+
+def pollutant_correlation(readings: DataFrame) -> DataFrame:
+    """Pearson correlation of PM2.5, PM10 and NO2 with AQI per city, from stored values.
+
+    Each coefficient uses the rows where both values are present (NaN
+    counts as missing) and is null when either side has no spread;
+    ``rows`` is the number of rows with an AQI.
+    """
+    clean = readings.where(F.col("city").isNotNull()).select(
+        "city", *[nan_to_null(c).alias(c) for c in ("aqi", "pm25", "pm10", "no2")]
+    )
+    return clean.groupBy("city").agg(
+        F.count("aqi").cast("bigint").alias("rows"),
+        *[_pearson("aqi", c).alias(f"corr_{c}") for c in ("pm25", "pm10", "no2")],
+    )
+
+
+def _pearson(x: str, y: str) -> F.Column:
+    """Correlation over rows where both are present; null without spread (no division error)."""
+    both = F.col(x).isNotNull() & F.col(y).isNotNull()
+    spread = F.stddev_samp(F.when(both, F.col(x))) * F.stddev_samp(F.when(both, F.col(y)))
+    return F.try_divide(F.covar_samp(x, y), F.when(spread > 0, spread))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airpanel.operators import analytics, approx, forecast, quality, restatement, rollups, timeseries
+from airpanel.operators import analytics, approx, forecast, quality, restatement, rollups, stations, timeseries
 from airpanel.operators.enrich import daily_table as build_daily
 from airpanel.operators.stats import exact_percentiles
 from airpanel.plans import etl, publish, refresh
@@ -454,3 +454,20 @@ def monthly_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     daily = _daily(spark, tables_dir)
     rows = daily.where(F.col("city").isNotNull() & F.col("year").isNotNull())
     return exact_percentiles(rows, ["city", "year", "month"], "aqi", {"p50": 0.5, "p90": 0.9})
+
+
+# --- further questions -----------------------------------------------------------
+
+def station_reliability(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per station: span, coverage, revised days and median arrival delay."""
+    return stations.station_reliability(read_readings(spark, tables_dir))
+
+
+def monthly_anomaly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each city-month against the city's multi-year norm for that calendar month."""
+    return analytics.monthly_anomaly(_monthly(spark, tables_dir))
+
+
+def pollutant_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Correlation of PM2.5, PM10 and NO2 with AQI per city."""
+    return analytics.pollutant_correlation(read_readings(spark, tables_dir))

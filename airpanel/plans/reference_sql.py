@@ -567,6 +567,39 @@ SELECT CAST(COUNT(*) AS BIGINT) AS rows, CAST(COUNT(DISTINCT city) AS BIGINT) AS
 FROM daily
 """
 
+STATION_RELIABILITY_SQL = """
+WITH rows AS (SELECT * FROM readings WHERE station_id IS NOT NULL),
+versions AS (SELECT *, COUNT(*) AS copies FROM rows GROUP BY ALL),
+per_day AS (
+  SELECT station_id, reading_date, SUM(copies) AS n, COUNT(*) AS v FROM versions GROUP BY station_id, reading_date
+),
+per_station AS (
+  SELECT station_id, MIN(reading_date) AS first_date, MAX(reading_date) AS last_date,
+         CAST(COUNT(*) AS BIGINT) AS days_reported, CAST(SUM(n) AS BIGINT) AS rows,
+         CAST(COUNT(*) FILTER (WHERE v > 1) AS BIGINT) AS revised_days
+  FROM per_day GROUP BY station_id
+),
+delays AS (
+  SELECT station_id, median(CAST(CAST(received_at AS DATE) - reading_date AS DECIMAL(18,4))) AS d
+  FROM rows GROUP BY station_id
+)
+SELECT p.station_id, first_date, last_date, days_reported,
+       days_reported / (last_date - first_date + 1) AS coverage, rows, revised_days,
+       CAST(d.d AS DOUBLE) AS median_delay_days
+FROM per_station p LEFT JOIN delays d ON p.station_id = d.station_id
+"""
+
+MONTHLY_ANOMALY_SQL = f"""
+WITH {_MONTHLY_CTES},
+norms AS (
+  SELECT city, month, {_mean_even('avg_aqi')} AS norm_aqi, CAST(COUNT(avg_aqi) AS BIGINT) AS years
+  FROM monthly GROUP BY city, month
+)
+SELECT m.city, m.year, m.month, m.avg_aqi, n.norm_aqi, n.years,
+       {_away(f"({_units('m.avg_aqi')} - {_units('n.norm_aqi')})", "1", 2)} AS anomaly
+FROM monthly m JOIN norms n ON m.city = n.city AND m.month = n.month
+"""
+
 # Query name -> reference SQL, for the queries whose result SQL states exactly.
 REFERENCE_SQL = {
     "null_count": NULL_COUNT_SQL,
@@ -630,4 +663,6 @@ REFERENCE_SQL = {
     "profile_from_readings": PROFILE_FROM_READINGS_SQL,
     "summary_document": SUMMARY_DOCUMENT_SQL,
     "run_summary": RUN_SUMMARY_SQL,
+    "station_reliability": STATION_RELIABILITY_SQL,
+    "monthly_anomaly": MONTHLY_ANOMALY_SQL,
 }

@@ -137,3 +137,29 @@ def test_refresh_keeps_untouched_cities(spark, scratch):
             ("B", "2023-01-02", None, 1.0, 2, late)]
     got = refresh.publish_then_refresh(spark, readings(spark, rows), "2025-01-01 00:00:00", "inc_small", scratch)
     assert sorted((r.city, r.avg_aqi) for r in got.collect()) == [("A", 10.0), ("B", 20.0)]
+
+
+def test_pollutant_correlation_matches_numpy(spark, data_root):
+    import numpy as np
+
+    from airpanel.operators.analytics import pollutant_correlation
+
+    src = read_readings(spark, f"{data_root}/sf0.01")
+    rows = src.where(F.col("city").isNotNull()).select("city", "aqi", "pm25", "pm10", "no2").collect()
+    by_city = defaultdict(list)
+    for r in rows:
+        by_city[r.city].append(r)
+    got = {r.city: r for r in pollutant_correlation(src).collect()}
+    assert set(got) == set(by_city)
+    for city, rs in by_city.items():
+        def ok(v):
+            return v is not None and v == v
+
+        for col in ("pm25", "pm10", "no2"):
+            pairs = [(r.aqi, getattr(r, col)) for r in rs if ok(r.aqi) and ok(getattr(r, col))]
+            value = getattr(got[city], f"corr_{col}")
+            if len(pairs) < 2 or len({p[0] for p in pairs}) < 2 or len({p[1] for p in pairs}) < 2:
+                continue
+            want = np.corrcoef(np.array(pairs).T)[0, 1]
+            assert abs(value - want) < 1e-9, (city, col, value, want)
+        assert got[city].rows == sum(1 for r in rs if ok(r.aqi))
