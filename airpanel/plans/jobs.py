@@ -148,118 +148,146 @@ def band_day_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- analytical questions ------------------------------------------------------
 
 def city_average(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each city's mean of its monthly means over all years, most polluted first."""
     return analytics.city_average(_monthly(spark, tables_dir))
 
 
 def annual_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rank of each city within each year by annual mean AQI; ties share a rank."""
     return analytics.annual_rank(_annual(spark, tables_dir))
 
 
 def worst_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each city's single worst month over all years; ties go to the earliest month."""
     return analytics.worst_month(_monthly(spark, tables_dir))
 
 
 def monthly_change(spark: SparkSession, tables_dir: str, city: str = analytics.DEFAULT_CITY) -> DataFrame:
+    """Month-over-month change of one city's mean AQI, in calendar order across years."""
     return analytics.monthly_change(_monthly(spark, tables_dir), city)
 
 
 def monthly_change_all(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Month-over-month change for every city at once."""
     return analytics.monthly_change_all(_monthly(spark, tables_dir))
 
 
 def versus_national(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each city-year labelled Above or Below the mean of that year's annual values."""
     return analytics.versus_national(_annual(spark, tables_dir))
 
 
 def season_pivot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Winter and Monsoon means side by side per city, all years pooled."""
     return analytics.season_pivot(_monthly(spark, tables_dir))
 
 
 def pivot_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One column per season with each city's unrounded mean monthly AQI."""
     return analytics.pivot_table(_monthly(spark, tables_dir))
 
 
 def annual_quartile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Equal-count quarters of each year's cities by annual mean; 1 is the cleanest."""
     return analytics.annual_quartile(_annual(spark, tables_dir))
 
 
 def versus_anchor(spark: SparkSession, tables_dir: str, anchor: str = analytics.DEFAULT_CITY) -> DataFrame:
+    """Percent difference of each city-year from an anchor city's value in that year."""
     return analytics.versus_anchor(_annual(spark, tables_dir), anchor)
 
 
 def season_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean AQI and poor days per season over all cities and years, worst first."""
     return analytics.season_summary(_monthly(spark, tables_dir))
 
 
 def top_cities(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
+    """The k most polluted city-years with their poor-day totals."""
     return analytics.top_cities(_annual(spark, tables_dir), k)
 
 
 def city_lookup(spark: SparkSession, tables_dir: str, city: str = analytics.DEFAULT_CITY) -> DataFrame:
+    """One city's annual mean AQI and poor days, per year."""
     return analytics.city_lookup(_annual(spark, tables_dir), city)
 
 
 def keyed_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Annual figures joined to the city list by exact name, adding state, zone and population."""
     return analytics.keyed_merge(_annual(spark, tables_dir), read_cities(spark, tables_dir))
 
 
 def national_monthly_average(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean over cities of each calendar month's mean AQI, with the city count."""
     return analytics.national_monthly_average(_monthly(spark, tables_dir))
 
 
 def rank_movement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each city's annual rank moved since the previous calendar year."""
     return analytics.rank_movement(analytics.annual_rank(_annual(spark, tables_dir)))
 
 
 def year_over_year_change(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Change of each city's annual mean against the previous calendar year."""
     return analytics.year_over_year_change(_annual(spark, tables_dir))
 
 
 def state_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rank of each listed city within its state and year."""
     return analytics.state_rank(_annual(spark, tables_dir), read_cities(spark, tables_dir))
 
 
 def state_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Annual mean AQI and poor days by state, by zone and overall, per year."""
     return analytics.state_rollup(_annual(spark, tables_dir), read_cities(spark, tables_dir))
 
 
 def city_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Least-squares slope of each city's annual mean AQI per year."""
     return analytics.city_trend(_annual(spark, tables_dir))
 
 
 # --- calendar operators --------------------------------------------------------
 
 def station_gaps(spark: SparkSession, tables_dir: str, min_days: int = 7) -> DataFrame:
+    """Runs of at least ``min_days`` missing days inside each station's reporting period."""
     return timeseries.station_gaps(read_readings(spark, tables_dir), min_days)
 
 
 def poor_day_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each city's longest run of consecutive days with a reading above the poor threshold."""
     return timeseries.poor_day_streaks(_daily(spark, tables_dir))
 
 
 def city_rolling_7day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Seven-calendar-day trailing mean of each city's daily mean AQI."""
     return timeseries.city_rolling_7day(rollups.city_day_mean(_daily(spark, tables_dir)))
 
 
 def worst_days(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
+    """Each city's k dates with the highest daily mean AQI."""
     return timeseries.worst_days(rollups.city_day_mean(_daily(spark, tables_dir)), k)
 
 
 # --- approximate aggregates ----------------------------------------------------
 
 def approx_city_median(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median AQI per city from mergeable quantile summaries."""
     return approx.approx_city_median(read_readings(spark, tables_dir))
 
 
 def approx_monthly_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate 50th, 90th and 99th percentiles of filled AQI per city and month."""
     return approx.approx_monthly_quantiles(_daily(spark, tables_dir))
 
 
 def approx_distinct_stations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct stations and exact row count per city and year."""
     return approx.approx_distinct_stations(read_readings(spark, tables_dir))
 
 
 def approx_daily_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The daily table filled with an approximate city median instead of the exact one."""
     return approx.approx_daily_table(read_readings(spark, tables_dir))
 
 

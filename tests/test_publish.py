@@ -111,7 +111,7 @@ def test_summary_document(spark, scratch):
     files = glob.glob(f"{scratch}/doc/*.json")
     text = "".join(open(p, encoding="utf-8").read() for p in files).strip()
     parsed = json.loads(text)
-    assert parsed["generated_at"] == "2024-02-03T04:05:06"
+    assert parsed["generated_at"] == "2024-02-03T04:05:06.000000"
     assert parsed["cities"][3] == {"city": "C", "year": 2022, "annual_avg_aqi": None, "total_poor_days": 0}
     empty = publish.summary_document(annual.limit(0), "2024-02-03 04:05:06").first()
     assert empty.cities == []
