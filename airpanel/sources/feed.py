@@ -23,6 +23,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from airpanel.operators.joins import bounded_broadcast
+
 # Header names of the wanted columns and the output column each becomes.
 FEED_COLUMNS = {
     "City": "city",
@@ -106,7 +108,8 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     verdict and typed values come out of a one-element generator, so later
     filters on them stay above it and each line is split and checked once.
     """
-    headers = _headers(lines)
+    # One row per file: broadcast when the file count allows, else a shuffle join.
+    headers = bounded_broadcast(_headers(lines))
     body = lines.where(F.col("line_no") > 1).withColumn("_text", _strip_line_end(F.col("line")))
     joined = body.join(headers, "file_name", "left").withColumn("_fields", raw_fields(F.col("_text")))
     outs = list(FEED_COLUMNS.values())

@@ -6,7 +6,8 @@ whole upload files.  It is parsed with the batch
 parser; parsed rows and quarantined lines are written into the batch's own
 folders (replaced if the batch is replayed after a restart).  A file that
 already landed in an earlier batch is skipped, so each file contributes
-once even if it is delivered again.
+once even if it is delivered again; a small log of landed file names per
+batch keeps that check from re-reading the landed rows.
 """
 
 from __future__ import annotations
@@ -31,12 +32,17 @@ def feed_stream(spark: SparkSession, folder: str, file_glob: str | None = None,
     return reader.parquet(folder)
 
 
+def _files_log(landing: str) -> str:
+    return f"{landing.rstrip('/')}/_files"
+
+
 def _landed_files(spark: SparkSession, landing: str, before_batch: int) -> DataFrame | None:
+    """Names of files landed by earlier batches, from the compact per-batch file log."""
     try:
-        landed = spark.read.parquet(landing)
+        landed = spark.read.parquet(_files_log(landing))
     except Exception:
         return None
-    return landed.where(F.col(BATCH_COLUMN) < before_batch).select("file_name").distinct()
+    return landed.where(F.col(BATCH_COLUMN) < before_batch).select("file_name")
 
 
 def start_feed_ingest(
@@ -53,6 +59,7 @@ def start_feed_ingest(
             parsed = parse_feed(fresh)
             write_batch(parsed.rows, landing, batch_id)
             write_batch(parsed.bad_lines, quarantine, batch_id)
+            write_batch(fresh.select("file_name").distinct(), _files_log(landing), batch_id)
         finally:
             kept.unpersist()
 
@@ -63,7 +70,7 @@ def start_feed_ingest(
 
 def read_landing(spark: SparkSession, landing: str) -> DataFrame:
     """The landed parsed rows over all batches."""
-    return spark.read.parquet(landing).select(*PARSED_COLUMNS)
+    return spark.read.parquet(f"{landing.rstrip('/')}/{BATCH_COLUMN}=*").select(*PARSED_COLUMNS)
 
 
 def read_quarantine(spark: SparkSession, quarantine: str) -> DataFrame:
