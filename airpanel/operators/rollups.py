@@ -66,11 +66,15 @@ def station_monthly_summary(daily: DataFrame) -> DataFrame:
     return monthly_by(daily, "station_id").drop("season")
 
 
-def rolling_mean(monthly: DataFrame, n: int = 3) -> DataFrame:
-    """Trailing mean of each city's monthly mean over ``n`` monthly rows."""
+def rolling_mean(monthly: DataFrame, n: int = 3, order_by=("year", "month")) -> DataFrame:
+    """Trailing mean of each city's monthly mean over ``n`` monthly rows.
+
+    ``order_by=("month", "year")`` orders by month first, which only makes
+    sense for a single year of data.
+    """
     return monthly.select(
         "city", "year", "month", "avg_aqi",
-        trailing_mean("avg_aqi", ["city"], ["year", "month"], n).alias("rolling"),
+        trailing_mean("avg_aqi", ["city"], list(order_by), n).alias("rolling"),
     )
 
 

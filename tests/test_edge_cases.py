@@ -174,3 +174,9 @@ def test_city_names_compare_exactly(spark):
     rows = [("Pune", "2023-01-01", 10.0), ("PUNE", "2023-01-01", 90.0), (" Pune", "2023-01-02", None)]
     got = {r.city: r.median_aqi for r in quality.median_impute(readings(spark, rows)).collect()}
     assert got == {"Pune": 10.0, "PUNE": 90.0, " Pune": None}
+
+
+def test_month_first_order_reproduces_single_year_behaviour(spark):
+    monthly = monthly_rows(spark, [("A", 2022, 11, 10.0), ("A", 2022, 12, 20.0), ("A", 2023, 1, 60.0)])
+    got = {(r.year, r.month): r.rolling for r in rollups.rolling_mean(monthly, order_by=("month", "year")).collect()}
+    assert got == {(2023, 1): 60.0, (2022, 11): 35.0, (2022, 12): 30.0}
