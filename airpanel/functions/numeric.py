@@ -1,16 +1,20 @@
-"""Exact arithmetic on measures.
+"""Means and rounding of measures.
 
 Readings carry one decimal place and monthly means two.  Every measure
 entering a mean is turned into a whole number of ten-thousandths (a long),
-so sums are exact, fast and independent of partitioning and summation
-order.  The two rounding rules then act on the exact ratio ``sum / count``
-with integer arithmetic:
-
-* half to even (``mean_even``), used for monthly, daily and rolling means;
-* half away from zero (``mean_away``), used for annual and report figures.
-
-Results are doubles nearest to the rounded decimal value and never carry a
-negative zero, so ``-0.04`` rounds to ``0.0``.
+so the sum is exact, fast and independent of partitioning and summation
+order.  The mean is that exact sum as a double divided by the count, and
+the two rounding rules act on it as floating-point operations:
+
+* half to even (``mean_even``): ``rint(mean * 100) / 100``, used for
+  monthly, daily and rolling means;
+* half away from zero (``mean_away``): ``round(mean * 10) / 10``, used for
+  annual and report figures.
+
+Because the mean is a double, a mean whose decimal value is a tie may sit
+just below it (1.015 is stored as 1.01499...), and then rounds down, as
+dataframe libraries and SQL engines computing in doubles do.  Results
+never carry a negative zero, so ``-0.04`` rounds to ``0.0``.
 """
 
 from __future__ import annotations
@@ -19,10 +23,10 @@ from pyspark.sql import Column, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-# Digits kept after the point when a measure enters exact arithmetic.
+# Digits kept after the point when a measure enters an exact sum.
 MEASURE_SCALE = 4
 MEASURE_PRECISION = 18
-_UNIT = 10**MEASURE_SCALE
+_UNIT = float(10**MEASURE_SCALE)
 
 
 def _col(c: Column | str) -> Column:
@@ -30,13 +34,13 @@ def _col(c: Column | str) -> Column:
 
 
 def as_decimal(c: Column | str, scale: int = MEASURE_SCALE) -> Column:
-    """Cast a measure to a fixed-point decimal for exact per-group arithmetic."""
+    """Cast a measure to a fixed-point decimal."""
     return _col(c).cast(DecimalType(MEASURE_PRECISION, scale))
 
 
 def units(c: Column | str) -> Column:
     """A measure as a whole number of ten-thousandths; null stays null."""
-    return F.round(_col(c) * F.lit(float(_UNIT))).cast("long")
+    return F.round(_col(c) * F.lit(_UNIT)).cast("long")
 
 
 def nan_to_null(c: Column | str) -> Column:
@@ -45,70 +49,54 @@ def nan_to_null(c: Column | str) -> Column:
     return F.when(~F.isnan(c), c)
 
 
-def _idiv(num: Column, den: Column) -> Column:
-    return F.call_function("div", num, den)
+def _no_negative_zero(c: Column) -> Column:
+    return F.when(c == 0, F.lit(0.0)).otherwise(c)
 
 
-def ratio_even(num: Column, den: Column, places: int) -> Column:
-    """``num / den`` (longs, ``den > 0``) in units of 10**-places, rounded half to even, as a double."""
-    rem = F.pmod(num, den)
-    low = _idiv(num - rem, den)
-    bump = (
-        F.when(rem * 2 > den, F.lit(1))
-        .when(rem * 2 < den, F.lit(0))
-        .otherwise(F.pmod(low, F.lit(2)))
-    )
-    return F.when(den > 0, (low + bump).cast("double") / F.lit(float(10**places)))
+def rint_places(x: Column, places: int = 2) -> Column:
+    """Round a double half to even at ``places`` decimals: ``rint(x * 10**places) / 10**places``."""
+    scale = float(10**places)
+    return _no_negative_zero(F.rint(x * F.lit(scale)) / F.lit(scale))
 
 
-def ratio_away(num: Column, den: Column, places: int) -> Column:
-    """``num / den`` (longs, ``den != 0``) in units of 10**-places, rounded half away from zero."""
-    negative = (num < 0) != (den < 0)
-    a, d = F.abs(num), F.abs(den)
-    rem = a % d
-    whole = _idiv(a, d) + F.when(rem * 2 >= d, F.lit(1)).otherwise(F.lit(0))
-    signed = F.when(negative, -whole).otherwise(whole)
-    return F.when(den != 0, signed.cast("double") / F.lit(float(10**places)))
+def round_places(x: Column, places: int = 1) -> Column:
+    """Round a double half away from zero at ``places`` decimals: ``round(x * 10**places) / 10**places``."""
+    scale = float(10**places)
+    return _no_negative_zero(F.round(x * F.lit(scale), 0) / F.lit(scale))
 
 
-def _sum_count(c: Column | str, window: Window | None) -> tuple[Column, Column]:
+def exact_mean(c: Column | str, window: Window | None = None) -> Column:
+    """Aggregate (or window) mean of the non-null values: exact sum as a double over the count."""
     c = _col(c)
     total, count = F.sum(units(c)), F.count(c)
     if window is not None:
         total, count = total.over(window), count.over(window)
-    return total, count
+    return F.try_divide(total.cast("double") / F.lit(_UNIT), F.when(count > 0, count))
 
 
 def mean_even(c: Column | str, places: int = 2, window: Window | None = None) -> Column:
-    """Aggregate (or window) mean of the non-null values, rounded half to even; null if none."""
-    total, count = _sum_count(c, window)
-    return ratio_even(total, count * F.lit(10 ** (MEASURE_SCALE - places)), places)
+    """Mean of the non-null values rounded half to even; null if there are none."""
+    return rint_places(exact_mean(c, window), places)
 
 
 def mean_away(c: Column | str, places: int = 1, window: Window | None = None) -> Column:
-    """Aggregate (or window) mean of the non-null values, rounded half away from zero; null if none."""
-    total, count = _sum_count(c, window)
-    return ratio_away(total, count * F.lit(10 ** (MEASURE_SCALE - places)), places)
-
-
-def exact_mean(c: Column | str, window: Window | None = None) -> Column:
-    """Aggregate mean of the non-null values, unrounded: the double nearest the exact mean."""
-    total, count = _sum_count(c, window)
-    return F.when(count > 0, total.cast("double") / (count * F.lit(_UNIT)).cast("double"))
+    """Mean of the non-null values rounded half away from zero; null if there are none."""
+    return round_places(exact_mean(c, window), places)
 
 
 def rounded_difference(a: Column | str, b: Column | str, places: int = 1) -> Column:
     """``a - b`` rounded half away from zero; null when either side is null."""
-    return ratio_away(units(a) - units(b), F.lit(10 ** (MEASURE_SCALE - places)), places)
+    return round_places(_col(a) - _col(b), places)
 
 
 def percent_difference(value: Column | str, base: Column | str, places: int = 1) -> Column:
-    """``(value - base) / base * 100`` rounded half away from zero.
+    """``((value - base) / base) * 100`` rounded half away from zero.
 
     A zero or null base gives null instead of an error or an infinity.
     """
-    v, b = units(value), units(base)
-    return ratio_away((v - b) * F.lit(100 * 10**places), b, places)
+    value, base = _col(value), _col(base)
+    ratio = F.try_divide(value - base, F.when(base != 0, base))
+    return round_places(ratio * F.lit(100.0), places)
 
 
 def round_even(c: Column, places: int = 2) -> Column:

@@ -10,12 +10,10 @@ values, not the number of rows.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from decimal import Decimal
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from airpanel.functions.numeric import as_decimal
 
 
 def _value_spans(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
@@ -39,8 +37,8 @@ def exact_percentiles(
 ) -> DataFrame:
     """Exact percentiles with linear interpolation at position ``p * (n - 1)``.
 
-    Positions and the interpolation are decimal, so the result is the
-    double nearest to the exact percentile.
+    The position and the interpolation ``lo + (hi - lo) * fraction`` are
+    computed in doubles, as SQL engines do.
 
     Returns ``keys``, ``values`` (n, the count of non-null values) and one
     column per probability; a group without values has ``values`` 0 and
@@ -49,7 +47,7 @@ def exact_percentiles(
     spans = _value_spans(df, keys, value).withColumnRenamed(value, "_v")
     aggs = [F.first("_n").alias("values")]
     for name, p in probabilities.items():
-        pos = (F.col("_n") - 1).cast("decimal(20,0)") * F.lit(Decimal(str(p)))
+        pos = (F.col("_n") - 1).cast("double") * F.lit(float(p))
         lo_pos = F.floor(pos)
         hi_pos = F.ceil(pos)
         spans = spans.withColumn(f"_lo_{name}", lo_pos).withColumn(f"_hi_{name}", hi_pos).withColumn(
@@ -64,16 +62,15 @@ def exact_percentiles(
     out = [*keys, F.coalesce(F.col("values"), F.lit(0)).cast("bigint").alias("values")]
     for name in probabilities:
         lo, hi, fr = F.col(f"_lo_{name}"), F.col(f"_hi_{name}"), F.col(f"_fr_{name}")
-        between = (as_decimal(lo) + (as_decimal(hi) - as_decimal(lo)) * fr).cast("double")
-        out.append(F.when(fr == 0, lo).otherwise(between).alias(name))
+        out.append(F.when(fr == 0, lo).otherwise(lo + (hi - lo) * fr).alias(name))
     return grouped.select(*out)
 
 
 def exact_median(df: DataFrame, keys: Sequence[str], value: str, name: str = "median") -> DataFrame:
-    """Exact median per group: the middle value, or the mean of the middle two.
+    """Exact median per group: the middle value, or the midpoint of the middle two.
 
-    The mean of two middle values is taken in decimal, so it is the double
-    nearest to the true midpoint.  Groups without values are absent.
+    The midpoint is interpolated as ``lo + (hi - lo) * 0.5`` in doubles, as
+    SQL engines do.  Groups without values are absent.
     """
     spans = _value_spans(df, keys, value).withColumnRenamed(value, "_v")
     lower = F.floor((F.col("_n") - 1) / 2)
@@ -83,7 +80,7 @@ def exact_median(df: DataFrame, keys: Sequence[str], value: str, name: str = "me
         _value_at(lower).alias("_a"),
         _value_at(upper).alias("_b"),
     )
-    mid = ((as_decimal("_a") + as_decimal("_b")) / F.lit(2)).cast("double")
+    mid = F.col("_a") + (F.col("_b") - F.col("_a")) * F.lit(0.5)
     return grouped.select(
         *keys,
         F.when(F.col("_a") == F.col("_b"), F.col("_a")).otherwise(mid).alias(name),

@@ -2,60 +2,44 @@
 
 Each constant states in plain SQL what one query returns, over views named
 ``readings``, ``feed_lines``, ``cities`` and ``city_profiles``.  The tests
-run these against the Spark jobs.  Means and rounding are computed in
-integer arithmetic on values scaled to 1e-4, so both rounding rules (half to
-even for two places, half away from zero for one place) act on exact values,
-as the Spark code does with decimals.
+run these against the Spark jobs.  A mean is the exact decimal sum as a
+double over the count; rounding half to even is ``round_even(x * 100, 0) /
+100`` and half away from zero ``round(x * 10, 0) / 10``, with ``+ 0``
+removing negative zeros, as the Spark code computes them.
 """
 
 from __future__ import annotations
 
 
-def _units(x: str) -> str:
-    """A measure as an integer count of 1e-4."""
-    return f"CAST(CAST({x} AS DECIMAL(18,4)) * 10000 AS HUGEINT)"
+def _mean(x: str, over: str = "") -> str:
+    """Mean of the non-null values: the exact decimal sum as a double over the count."""
+    return f"(CAST(SUM(CAST({x} AS DECIMAL(18,4))){over} AS DOUBLE) / NULLIF(COUNT({x}){over}, 0))"
 
 
-def _even(num: str, n: str, places: int = 2) -> str:
-    """Round ``num`` (in 1e-4 units) divided by ``n`` half to even at ``places``."""
-    den = f"(CAST({n} AS HUGEINT) * {10 ** (4 - places)})"
-    fl = f"((({num}) - (((({num}) % {den}) + {den}) % {den})) // {den})"
-    rem = f"(({num}) - {fl} * {den})"
-    bump = f"CASE WHEN 2 * {rem} > {den} THEN 1 WHEN 2 * {rem} < {den} THEN 0 WHEN {fl} % 2 = 0 THEN 0 ELSE 1 END"
-    return f"(CASE WHEN {n} > 0 THEN CAST({fl} + {bump} AS DOUBLE) / {10 ** places} END)"
+def _even(x: str, places: int = 2) -> str:
+    """Round a double half to even at ``places`` decimals, without negative zero."""
+    return f"(round_even(({x}) * {10 ** places}, 0) / {10 ** places} + 0)"
 
 
-def _away_ratio(num: str, den: str, places: int) -> str:
-    """Round the ratio ``num / den`` (integers, scaled so the result counts 10**-places) half away from zero."""
-    a, d = f"abs({num})", f"abs({den})"
-    q = f"({a} // {d})"
-    rem = f"({a} % {d})"
-    return (
-        f"(CASE WHEN {den} <> 0 THEN CAST(sign({num}) * sign({den}) * ({q} + CASE WHEN 2 * {rem} >= {d} THEN 1 ELSE 0 END)"
-        f" AS DOUBLE) / {10 ** places} END)"
-    )
-
-
-def _away(num: str, n: str, places: int = 1) -> str:
-    """Round ``num`` (in 1e-4 units) divided by ``n`` half away from zero at ``places``."""
-    return f"(CASE WHEN {n} > 0 THEN {_away_ratio(num, f'(CAST({n} AS HUGEINT) * {10 ** (4 - places)})', places)} END)"
+def _away(x: str, places: int = 1) -> str:
+    """Round a double half away from zero at ``places`` decimals, without negative zero."""
+    return f"(round(({x}) * {10 ** places}, 0) / {10 ** places} + 0)"
 
 
 def _mean_away(x: str, places: int = 1, over: str = "") -> str:
-    return _away(f"SUM({_units(x)}){over}", f"COUNT({x}){over}", places)
+    return _away(_mean(x, over), places)
 
 
 def _mean_even(x: str, places: int = 2, over: str = "") -> str:
-    return _even(f"SUM({_units(x)}){over}", f"COUNT({x}){over}", places)
+    return _even(_mean(x, over), places)
 
 
-def _diff_away(a: str, b: str) -> str:
-    return _away(f"({_units(a)} - {_units(b)})", "1", 1)
+def _diff_away(a: str, b: str, places: int = 1) -> str:
+    return _away(f"({a} - {b})", places)
 
 
 def _pct_away(value: str, base: str) -> str:
-    num = f"(({_units(value)} - {_units(base)}) * 1000)"
-    return f"(CASE WHEN {value} IS NOT NULL THEN {_away_ratio(num, _units(base), 1)} END)"
+    return _away(f"((({value} - {base}) / NULLIF({base}, 0)) * 100)", 1)
 
 
 def _band(x: str) -> str:
@@ -85,7 +69,7 @@ clean{tag} AS (
   FROM {source}
 ),
 med{tag} AS (
-  SELECT city, CAST(median(CAST(aqi AS DECIMAL(18,4))) AS DOUBLE) AS fill
+  SELECT city, median(aqi) AS fill
   FROM clean{tag} WHERE city IS NOT NULL AND aqi IS NOT NULL GROUP BY city
 ),
 daily{tag} AS (
@@ -225,8 +209,7 @@ ORDER BY a.annual_avg_aqi DESC NULLS LAST, a.city, a.year
 
 
 def _season_mean_away(season: str) -> str:
-    x = f"CASE WHEN season = '{season}' THEN avg_aqi END"
-    return _away(f"SUM({_units(x)})", f"COUNT({x})", 1)
+    return _mean_away(f"CASE WHEN season = '{season}' THEN avg_aqi END")
 
 
 SEASON_PIVOT_SQL = f"""
@@ -278,8 +261,7 @@ FROM annual a JOIN cities c ON a.city = c.city
 
 
 def _season_mean_exact(season: str) -> str:
-    x = f"CASE WHEN season = '{season}' THEN avg_aqi END"
-    return f"CAST(SUM(CAST({x} AS DECIMAL(18,4))) AS DOUBLE) / NULLIF(COUNT({x}), 0)"
+    return _mean(f"CASE WHEN season = '{season}' THEN avg_aqi END")
 
 
 PIVOT_TABLE_SQL = f"""
@@ -460,22 +442,11 @@ SELECT station_id, year, month, avg_aqi, max_aqi, min_aqi, days_poor, avg_pm25,
 FROM g
 """
 
-def _percentile(p: str) -> str:
-    """Linear interpolation at position p * (n - 1) of the sorted decimal list ``v``."""
-    pos = f"(CAST(n - 1 AS DECIMAL(18,0)) * CAST({p} AS DECIMAL(6,4)))"
-    lo = f"v[CAST(floor({pos}) AS BIGINT) + 1]"
-    hi = f"v[CAST(ceil({pos}) AS BIGINT) + 1]"
-    return f"CASE WHEN n > 0 THEN CAST({lo} + ({hi} - {lo}) * ({pos} - floor({pos})) AS DOUBLE) END"
-
-
 MONTHLY_PERCENTILES_SQL = f"""
-WITH {_DAILY_CTES},
-sorted AS (
-  SELECT city, year, month, COUNT(aqi) AS n, list_sort(list(CAST(aqi AS DECIMAL(18,4)))) AS v
-  FROM daily WHERE city IS NOT NULL AND year IS NOT NULL GROUP BY city, year, month
-)
-SELECT city, year, month, CAST(n AS BIGINT) AS values, {_percentile('0.5')} AS p50, {_percentile('0.9')} AS p90
-FROM sorted
+WITH {_DAILY_CTES}
+SELECT city, year, month, CAST(COUNT(aqi) AS BIGINT) AS values,
+       quantile_cont(aqi, 0.5) AS p50, quantile_cont(aqi, 0.9) AS p90
+FROM daily WHERE city IS NOT NULL AND year IS NOT NULL GROUP BY city, year, month
 """
 
 STREAM_MONTHLY_ROLLUP_SQL = f"""
@@ -580,7 +551,7 @@ per_station AS (
   FROM per_day GROUP BY station_id
 ),
 delays AS (
-  SELECT station_id, median(CAST(CAST(received_at AS DATE) - reading_date AS DECIMAL(18,4))) AS d
+  SELECT station_id, median(CAST(CAST(received_at AS DATE) - reading_date AS DOUBLE)) AS d
   FROM rows GROUP BY station_id
 )
 SELECT p.station_id, first_date, last_date, days_reported,
@@ -596,7 +567,7 @@ norms AS (
   FROM monthly GROUP BY city, month
 )
 SELECT m.city, m.year, m.month, m.avg_aqi, n.norm_aqi, n.years,
-       {_away(f"({_units('m.avg_aqi')} - {_units('n.norm_aqi')})", "1", 2)} AS anomaly
+       {_diff_away('m.avg_aqi', 'n.norm_aqi', 2)} AS anomaly
 FROM monthly m JOIN norms n ON m.city = n.city AND m.month = n.month
 """
 

@@ -180,3 +180,18 @@ def test_month_first_order_reproduces_single_year_behaviour(spark):
     monthly = monthly_rows(spark, [("A", 2022, 11, 10.0), ("A", 2022, 12, 20.0), ("A", 2023, 1, 60.0)])
     got = {(r.year, r.month): r.rolling for r in rollups.rolling_mean(monthly, order_by=("month", "year")).collect()}
     assert got == {(2023, 1): 60.0, (2022, 11): 35.0, (2022, 12): 30.0}
+
+
+def test_means_round_as_doubles(spark):
+    from airpanel.functions.numeric import mean_away, mean_even
+
+    # Means of exactly 1.015 and 0.125 (half to even), and 0.25, -0.25, -0.04 (half away).
+    df = spark.createDataFrame(
+        [("a", 1.01), ("a", 1.02), ("b", 0.12), ("b", 0.13), ("c", 0.25), ("d", -0.25), ("e", -0.04)],
+        "k string, x double",
+    )
+    got = {r.k: (r.e, r.a) for r in df.groupBy("k").agg(mean_even("x").alias("e"), mean_away("x").alias("a")).collect()}
+    assert got["a"][0] == 1.01
+    assert got["b"][0] == 0.12
+    assert (got["c"][1], got["d"][1], got["e"][1]) == (0.3, -0.3, 0.0)
+    assert str(got["e"][1]) == "0.0"
