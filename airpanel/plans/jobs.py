@@ -428,8 +428,13 @@ def _aggregate_stream(spark: SparkSession, tables_dir: str, name: str, build, ke
     agg = build(stream)
     logs = []
 
+    # State partitions follow the cluster's parallelism, not the batch shuffle setting.
+    state_partitions = spark.sparkContext.defaultParallelism
+
     def start():
-        query, log = streams.start_aggregation(agg, keys, f"{base}/changes", f"{base}/checkpoint")
+        query, log = streams.start_aggregation(
+            agg, keys, f"{base}/changes", f"{base}/checkpoint", state_partitions=state_partitions
+        )
         logs.append(log)
         return query
 
