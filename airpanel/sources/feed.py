@@ -100,7 +100,7 @@ def _field_text(out: str) -> Column:
     return F.when(~value.isin(*NULL_TOKENS), value)
 
 
-def classify_lines(lines: DataFrame) -> DataFrame:
+def classify_lines(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
     """Every line after the header, with its parsed fields and an ``_ok`` flag.
 
     Adds ``_text`` (the line without a final carriage return), ``_data``
@@ -109,7 +109,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     filters on them stay above it and each line is split and checked once.
     """
     # One row per file: broadcast when the file count allows, else a shuffle join.
-    headers = bounded_broadcast(_headers(lines))
+    headers = headers if headers is not None else bounded_broadcast(_headers(lines))
     body = lines.where(F.col("line_no") > 1).withColumn("_text", _strip_line_end(F.col("line")))
     joined = body.join(headers, "file_name", "left").withColumn("_fields", raw_fields(F.col("_text")))
     outs = list(FEED_COLUMNS.values())
@@ -166,7 +166,8 @@ def feed_bad_lines(lines: DataFrame) -> DataFrame:
 
 def feed_file_report(lines: DataFrame) -> DataFrame:
     """Validation summary per uploaded file: data, parsed and bad lines, repeats, date range."""
-    classified = classify_lines(lines)
+    headers = bounded_broadcast(_headers(lines))
+    classified = classify_lines(lines, headers)
     data = F.col("_data")
     parsed = data & F.col("_ok")
     per_file = classified.groupBy("file_name").agg(
@@ -178,8 +179,8 @@ def feed_file_report(lines: DataFrame) -> DataFrame:
         F.min(F.when(parsed, F.col("reading_date"))).alias("first_date"),
         F.max(F.when(parsed, F.col("reading_date"))).alias("last_date"),
     )
-    files = lines.select("file_name").distinct()
-    report = files.join(per_file, "file_name", "left")
+    # Every file with a header or a data line; the header lookup already has one row per file.
+    report = headers.select("file_name").join(per_file, "file_name", "full_outer")
     zero = F.lit(0).cast("bigint")
     return report.select(
         "file_name",
