@@ -14,7 +14,7 @@ from airpanel.operators import analytics, approx, forecast, quality, restatement
 from airpanel.operators.enrich import daily_table as build_daily
 from airpanel.operators.stats import exact_percentiles
 from airpanel.plans import etl, publish, refresh
-from airpanel.session import fresh_work_path, work_path
+from airpanel.session import default_parallelism, fresh_work_path, work_path
 from airpanel.sources import feed, synthetic
 from airpanel.sources.tables import (
     READINGS_SCHEMA,
@@ -429,7 +429,7 @@ def _aggregate_stream(spark: SparkSession, tables_dir: str, name: str, build, ke
     logs = []
 
     # State partitions follow the cluster's parallelism, not the batch shuffle setting.
-    state_partitions = spark.sparkContext.defaultParallelism
+    state_partitions = default_parallelism(spark)
 
     def start():
         query, log = streams.start_aggregation(

@@ -38,22 +38,39 @@ def checkpoint_root(spark: SparkSession) -> str:
     missing setting is an error, because a machine-local folder would not be
     visible to other executors and would not survive their loss.
     """
+    context = _context(spark)
     root = spark.conf.get(_CHECKPOINT_KEY, None)
+    if not root and context is not None:
+        root = context.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        master = spark.sparkContext.master or ""
+        master = spark.conf.get("spark.master", "") or (context.master if context is not None else "")
         if not master.startswith("local"):
             raise RuntimeError(
                 "set spark.checkpoint.dir to a shared folder before running jobs that write or checkpoint"
             )
         root = tempfile.mkdtemp(prefix="airpanel-ckpt-")
         spark.conf.set(_CHECKPOINT_KEY, root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+    if context is not None and context.getCheckpointDir() is None:
+        context.setCheckpointDir(root)
     return root.rstrip("/")
 
 
+def _context(spark: SparkSession):
+    """The SparkContext of a classic session, or None for a remote (Connect) session."""
+    try:
+        return spark.sparkContext
+    except Exception:
+        return None
+
+
+def default_parallelism(spark: SparkSession) -> int:
+    """Cores available to jobs: the context's default parallelism, else the shuffle partition count."""
+    context = _context(spark)
+    if context is not None:
+        return int(context.defaultParallelism)
+    return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+
+
 def work_path(spark: SparkSession, *parts: str) -> str:
     """A path under the shared work folder, for outputs a job publishes."""
     root = checkpoint_root(spark)
