@@ -7,6 +7,8 @@ user can call either the job or the operator on their own DataFrames.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,6 +31,16 @@ from airpanel.streaming import readings as streams
 from airpanel.streaming.sinks import run_until_caught_up
 
 
+def _export_path(spark: SparkSession, tables_dir: str, name: str) -> str:
+    """Export folder for ``name`` from the tables in ``tables_dir``.
+
+    Reruns over the same tables replace the folder; exports of different
+    tables never share one.
+    """
+    tag = hashlib.sha1(tables_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
+    return work_path(spark, "exports", tag, name)
+
+
 def _daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     return build_daily(read_readings(spark, tables_dir))
 
@@ -371,23 +383,23 @@ def run_summary(spark: SparkSession, tables_dir: str, k: int = 3, city: str = an
 
 def annual_export_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Export the annual table as CSV with a header; returns the folder read back."""
-    return publish.export_csv(_annual(spark, tables_dir), work_path(spark, "exports", "annual_csv"))
+    return publish.export_csv(_annual(spark, tables_dir), _export_path(spark, tables_dir, "annual_csv"))
 
 
 def annual_export_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Export the annual table as JSON records; returns the folder read back."""
-    return publish.export_json(_annual(spark, tables_dir), work_path(spark, "exports", "annual_json"))
+    return publish.export_json(_annual(spark, tables_dir), _export_path(spark, tables_dir, "annual_json"))
 
 
 def annual_export_parquet(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Export the annual table as Parquet; returns the folder read back."""
-    return publish.export_parquet(_annual(spark, tables_dir), work_path(spark, "exports", "annual_parquet"))
+    return publish.export_parquet(_annual(spark, tables_dir), _export_path(spark, tables_dir, "annual_parquet"))
 
 
 def daily_export_partitioned(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the daily table as Parquet split by year; returns the folder read back."""
     return publish.export_parquet(
-        _daily(spark, tables_dir), work_path(spark, "exports", "daily_by_year"), partition_by=["year"]
+        _daily(spark, tables_dir), _export_path(spark, tables_dir, "daily_by_year"), partition_by=["year"]
     )
 
 
@@ -402,7 +414,7 @@ def summary_document(spark: SparkSession, tables_dir: str, generated_at=None) ->
         latest = F.date_format(F.max("received_at"), "yyyy-MM-dd HH:mm:ss.SSSSSS")
         generated_at = readings.agg(latest).first()[0]
     doc = publish.summary_document(rollups.annual_summary(rollups.monthly_summary(build_daily(readings))), generated_at)
-    publish.write_summary_document(doc, work_path(spark, "exports", "summary_document"))
+    publish.write_summary_document(doc, _export_path(spark, tables_dir, "summary_document"))
     return doc
 
 
