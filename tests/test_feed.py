@@ -135,3 +135,25 @@ def test_every_data_line_lands_once(spark, data_root):
     assert report["sum(parsed)"] + report["sum(bad)"] == report["sum(data_lines)"]
     assert parsed.rows.count() == report["sum(parsed)"]
     assert parsed.bad_lines.count() == report["sum(bad)"]
+
+
+@pytest.mark.parametrize("sample", ["sf0.001", "odd"])
+def test_file_report_matches_brute_force(spark, data_root, sample):
+    table = pq.read_table(f"{data_root}/{sample}/feed_lines.parquet").to_pylist()
+    lines = [(r["file_name"], r["line_no"], r["line"]) for r in table]
+    parsed, bad = brute_force(lines)
+    want = {}
+    by_file = defaultdict(list)
+    for f, n, line in lines:
+        by_file[f].append((n, line))
+    for f, items in by_file.items():
+        texts = [line.removesuffix("\r") for n, line in sorted(items) if n > 1]
+        data = [t for t in texts if t != ""]
+        rows = [r for r in parsed if r[0] == f]
+        dates = [r[3] for r in rows if r[3] is not None]
+        want[f] = (
+            len(data), len(rows), sum(1 for b in bad if b[0] == f), sum(1 for r in rows if r[4] is None),
+            len(data) - len(set(data)), min(dates) if dates else None, max(dates) if dates else None,
+        )
+    got = {r.file_name: tuple(r)[1:] for r in feed.feed_file_report(read_feed_lines(spark, f"{data_root}/{sample}")).collect()}
+    assert got == want
