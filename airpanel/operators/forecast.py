@@ -9,7 +9,8 @@ their seasonal levels, damped by ``damping``.  Without a seasonal level for
 the target month the forecast falls back to the mean of the recent months.
 
 All steps are grouped aggregations and windows over monthly rows, which
-hold at most one row per city and month.
+hold at most one row per city and month; means use exact sums, so the
+forecast does not depend on partitioning.
 """
 
 from __future__ import annotations
@@ -17,26 +18,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from airpanel.functions.numeric import round_even
+from airpanel.functions.numeric import exact_mean, rint_places
 
 
 def next_month_forecast(monthly: DataFrame, recent: int = 3, damping: float = 0.5) -> DataFrame:
     """City, target year and month, forecast mean AQI, history length and method used."""
     hist = monthly.where(F.col("avg_aqi").isNotNull()).select("city", "year", "month", "avg_aqi")
-    seasonal = hist.groupBy("city", "month").agg(F.avg("avg_aqi").alias("_seasonal"))
+    seasonal = hist.groupBy("city", "month").agg(exact_mean("avg_aqi").alias("_seasonal"))
     with_season = hist.join(seasonal, ["city", "month"])
     w = Window.partitionBy("city").orderBy(F.desc("year"), F.desc("month"))
     latest = with_season.withColumn("_rn", F.row_number().over(w))
     summary = latest.groupBy("city").agg(
         F.count(F.lit(1)).cast("bigint").alias("history_months"),
         F.max_by(F.struct("year", "month"), F.struct("year", "month")).alias("_last"),
-        F.avg(F.when(F.col("_rn") <= recent, F.col("avg_aqi") - F.col("_seasonal"))).alias("_anomaly"),
-        F.avg(F.when(F.col("_rn") <= recent, F.col("avg_aqi"))).alias("_recent"),
+        exact_mean(F.when(F.col("_rn") <= recent, F.col("_seasonal"))).alias("_recent_norm"),
+        exact_mean(F.when(F.col("_rn") <= recent, F.col("avg_aqi"))).alias("_recent"),
     )
     target = summary.select(
         "city",
         "history_months",
-        "_anomaly",
+        (F.col("_recent") - F.col("_recent_norm")).alias("_anomaly"),
         "_recent",
         F.when(F.col("_last.month") == 12, F.col("_last.year") + 1).otherwise(F.col("_last.year")).alias("year"),
         (F.col("_last.month") % 12 + 1).alias("month"),
@@ -50,7 +51,7 @@ def next_month_forecast(monthly: DataFrame, recent: int = 3, damping: float = 0.
         "city",
         F.col("year").cast("bigint").alias("year"),
         F.col("month").cast("bigint").alias("month"),
-        round_even(value.cast("decimal(20,6)"), 2).alias("forecast_aqi"),
+        rint_places(value, 2).alias("forecast_aqi"),
         "history_months",
         method.alias("method"),
     )
