@@ -11,15 +11,16 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_ROWS = 200_000
 
 
-def bounded_broadcast(small: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def bounded_broadcast(small: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, persist: bool = True) -> DataFrame:
     """Materialize a lookup that should be small and broadcast it if it is.
 
     The lookup is kept (memory, spilling to disk) and counted once; beyond
     ``max_rows`` it is returned unhinted, so the join falls back to a
     shuffle join instead of overloading executors.  A lost cached block is
-    recomputed from lineage.
+    recomputed from lineage.  With ``persist=False`` it is only counted,
+    for inputs that are already cached (such as a streaming micro-batch).
     """
-    kept = small.persist(StorageLevel.MEMORY_AND_DISK)
+    kept = small.persist(StorageLevel.MEMORY_AND_DISK) if persist else small
     rows = kept.count()
     return F.broadcast(kept) if rows <= max_rows else kept
 

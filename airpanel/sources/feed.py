@@ -146,9 +146,14 @@ def classify_lines(lines: DataFrame, headers: DataFrame | None = None) -> DataFr
     )
 
 
-def parse_feed(lines: DataFrame) -> ParsedFeed:
-    """Split uploaded lines into typed readings and quarantined bad lines."""
-    classified = classify_lines(lines).where(F.col("_data"))
+def parse_feed(lines: DataFrame, keep_lookup: bool = True) -> ParsedFeed:
+    """Split uploaded lines into typed readings and quarantined bad lines.
+
+    ``keep_lookup=False`` recomputes the per-file header lookup instead of
+    caching it, for input that is already cached.
+    """
+    headers = bounded_broadcast(_headers(lines), persist=keep_lookup)
+    classified = classify_lines(lines, headers).where(F.col("_data"))
     rows = classified.where(F.col("_ok")).select(*PARSED_COLUMNS)
     bad = classified.where(~F.col("_ok")).select("file_name", "line_no", "line")
     return ParsedFeed(rows, bad)

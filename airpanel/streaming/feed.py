@@ -56,7 +56,7 @@ def start_feed_ingest(
         try:
             landed = _landed_files(spark, landing, batch_id)
             fresh = kept if landed is None else kept.join(landed, "file_name", "left_anti")
-            parsed = parse_feed(fresh)
+            parsed = parse_feed(fresh, keep_lookup=False)
             write_batch(parsed.rows, landing, batch_id)
             write_batch(parsed.bad_lines, quarantine, batch_id)
             write_batch(fresh.select("file_name").distinct(), _files_log(landing), batch_id)
