@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -80,12 +79,3 @@ def work_path(spark: SparkSession, *parts: str) -> str:
 def fresh_work_path(spark: SparkSession, *parts: str) -> str:
     """Like :func:`work_path`, with a new unique leaf for each call."""
     return work_path(spark, *parts, uuid.uuid4().hex)
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so a local path can be handed to Python I/O."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.abspath(path)
