@@ -115,3 +115,14 @@ def test_summary_document(spark, scratch):
     assert parsed["cities"][3] == {"city": "C", "year": 2022, "annual_avg_aqi": None, "total_poor_days": 0}
     empty = publish.summary_document(annual.limit(0), "2024-02-03 04:05:06").first()
     assert empty.cities == []
+
+
+def test_command_line_show_and_publish(spark, data_root, scratch, capsys):
+    from airpanel.__main__ import main
+
+    main(["show", "top_cities", "--tables", f"{data_root}/sf0.001", "--rows", "3"])
+    shown = capsys.readouterr().out
+    assert "annual_avg_aqi" in shown and shown.count("\n") >= 5
+    main(["publish", "--tables", f"{data_root}/sf0.001", "--out", f"{scratch}/pub"])
+    assert "RunReport" in capsys.readouterr().out
+    assert spark.table("aqi_annual").count() > 0
