@@ -2,13 +2,30 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airpanel.llm import copies, sharding, simhash
+from airpanel.llm import copies, lines, packing, sharding, simhash
 from airpanel.llm.tables import read_table
 
 
+def _tokenizer(name: str) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def without_boilerplate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents without the lines that stand on ten or more sources."""
+    found = lines.drop_boilerplate(read_table(spark, tables_dir, "documents"), min_sites=10)
+    return found.select("doc_id", "text", "n_lines", "n_removed")
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents as pieces in training sequences of 2048 tokens."""
+    return packing.pack(read_table(spark, tables_dir, "documents"), _tokenizer("byte_bpe_50k.tiktoken"), 2048)
+
+
 def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which document stays of each group of equal texts."""
     return copies.exact_copies(read_table(spark, tables_dir, "documents"))
