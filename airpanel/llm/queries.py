@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airpanel.llm import copies, lines, packing, sharding, simhash
+from airpanel.llm import copies, lines, packing, quality, sharding, simhash, toxicity, vectors
+from airpanel.llm.labelled import in_fold
 from airpanel.llm.tables import read_table
 
 
@@ -15,6 +16,29 @@ def _tokenizer(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def _judged(scores: DataFrame, held_out: Column, cut: float) -> DataFrame:
+    return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= cut).cast("int").alias("predicted"))
+
+
+def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's toxicity, learned from two thirds of the labelled ids."""
+    documents, labels = read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels")
+    held_out = in_fold(1, 3)
+    return _judged(toxicity.toxicity_scores(documents, labels, ~held_out), held_out, toxicity.CUT)
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's quality, learned from four fifths of the labelled ids."""
+    documents, labels = read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels")
+    held_out = in_fold(0, 5)
+    return _judged(quality.quality_scores(documents, labels, ~held_out), held_out, 0.3)
+
+
+def near_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of embeddings that chain at a cosine of 0.95 or more."""
+    return vectors.near_duplicates(read_table(spark, tables_dir, "embeddings"), 0.95)
+
+
 def without_boilerplate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents without the lines that stand on ten or more sources."""
     found = lines.drop_boilerplate(read_table(spark, tables_dir, "documents"), min_sites=10)

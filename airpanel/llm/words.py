@@ -14,6 +14,8 @@ _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BYTE_CODES = np.random.default_rng(7).integers(1, 1 << 63, 256).astype(np.uint64)
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
+_IS_MARK = np.zeros(256, bool)
+_IS_MARK[list(b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~")] = True
 
 
 class Words:
@@ -28,12 +30,18 @@ class Words:
         text_ends = np.cumsum(np.fromiter(map(len, texts), np.int64, len(texts)) + 1)
         self.row = np.searchsorted(text_ends, self.starts, "right")
 
-    def hashes(self, lower: bool = True) -> np.ndarray:
-        """A 64-bit hash of each word, by default after lower-casing A to Z."""
-        data = _LOWER[self.data] if lower else self.data
+    def hashes(self, trimmed: bool = False) -> np.ndarray:
+        """A 64-bit hash of each word with A to Z lower-cased, if ``trimmed`` without the punctuation marks in it."""
+        data = _LOWER[self.data]
         up, down = _powers(len(data))
-        sums = np.concatenate([[np.uint64(0)], np.cumsum(_BYTE_CODES[data] * up)])
-        return mixed((sums[self.ends] - sums[self.starts]) * down[self.starts] + (self.ends - self.starts).astype(np.uint64))
+        if trimmed:
+            letters = ~_IS_MARK[data]
+            place = np.cumsum(letters) - letters
+            codes = np.where(letters, _BYTE_CODES[data] * up[place], np.uint64(0))
+        else:
+            place, codes = np.arange(len(data)), _BYTE_CODES[data] * up
+        sums = np.concatenate([[np.uint64(0)], np.cumsum(codes)])
+        return mixed((sums[self.ends] - sums[self.starts]) * down[place[self.starts]])
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
