@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airpanel.llm import copies, lines, packing, quality, sharding, simhash, toxicity, vectors
+from airpanel.llm import copies, lines, packing, quality, repeats, sharding, simhash, subwords, toxicity, vectors
 from airpanel.llm.labelled import in_fold
 from airpanel.llm.tables import read_table
 
@@ -50,6 +50,18 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     return packing.pack(read_table(spark, tables_dir, "documents"), _tokenizer("byte_bpe_50k.tiktoken"), 2048)
 
 
+def without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document once passages of 13 words that an earlier one has are gone."""
+    left = repeats.remove_repeats(read_table(spark, tables_dir, "documents").select("doc_id", "text"), 13)
+    words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", " "))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
+
+
+def subword_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's subword ids, with a checksum of the text that they decode to."""
+    return subwords.encode(read_table(spark, tables_dir, "documents"), _tokenizer("piece_bpe_32k.model"))
+
+
 def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which document stays of each group of equal texts."""
     return copies.exact_copies(read_table(spark, tables_dir, "documents"))
