@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from airpanel.llm.tables import utf8
+
 
 def in_fold(fold: int, folds: int) -> Column:
     """Whether a row's ``doc_id`` falls in this fold, by the CRC-32 of its digits; false without an id."""
@@ -23,8 +24,7 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, usable:
     rows = rows.where("usable and label in (0, 1)").orderBy(F.xxhash64("id"), "id").limit(at_most)
     table = documents.select("doc_id", "text").join(F.broadcast(rows), F.col("doc_id") == F.col("id")).select("id", "text", "label").toArrow()
     table = table.sort_by("id")
-    texts = [t or b"" for t in table["text"].cast(pa.binary()).to_pylist()]
-    return texts, table["label"].to_numpy().astype(np.float64)
+    return utf8(table["text"].combine_chunks()), table["label"].to_numpy().astype(np.float64)
 
 
 def sigmoid(x: np.ndarray) -> np.ndarray:

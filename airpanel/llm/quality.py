@@ -7,15 +7,15 @@ run of junk can decide about a document whose other passages are clean.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from airpanel.llm.labelled import Adam, labelled_sample, sigmoid
-from airpanel.llm.tables import text_blocks
+from airpanel.llm.tables import blocks, text_function
 from airpanel.llm.words import Words
 
 #: Byte classes that passages are described by: capitals, small letters, digits, sentence marks, other marks, bytes beyond ASCII.
@@ -33,8 +33,14 @@ class Passages(NamedTuple):
     first: np.ndarray
 
 
-def passages(texts: list[bytes], length: int = 64) -> Passages:
+def passages(texts: list[bytes], length: int = 64, most_bytes: int = 1 << 20) -> Passages:
     """Cut each text into runs of ``length`` words and describe each; a text without words is one empty passage."""
+    parts = [_passages(texts[part], length) for part in blocks(texts, most_bytes)]
+    counts = np.concatenate([np.diff(p.first, append=len(p.features)) for p in parts])
+    return Passages(np.concatenate([p.features for p in parts]), np.cumsum(counts) - counts)
+
+
+def _passages(texts: list[bytes], length: int) -> Passages:
     words = Words(texts)
     n_words = np.bincount(words.row, minlength=len(texts))
     counts = np.maximum(1, -(-n_words // length))
@@ -105,20 +111,21 @@ class AttentionModel:
         return self._forward(passages(texts))[-1] if texts else np.zeros(0)
 
 
-def quality_scores(documents: DataFrame, labels: DataFrame, usable: Column, label: str = "quality", at_most: int = 6000) -> DataFrame:
-    """``doc_id`` and ``score``, the likelihood from 0 to 1 that ``labels`` would mark the text 1.
+def quality_column(documents: DataFrame, labels: DataFrame, usable: Column | None = None, label: str = "quality", at_most: int = 6000) -> Callable[[Column], Column]:
+    """A function of a text column: the likelihood from 0 to 1 that ``labels`` would mark the text 1.
 
-    The model is fitted on at most ``at_most`` labelled rows for which ``usable`` (over ``doc_id``) holds, and
-    reads nothing but whole texts.  Null, empty and blank texts are one passage without words and share one
-    score.  Without labelled rows of both kinds every text scores the share of ones (a half without any).
+    The model is fitted on at most ``at_most`` labelled rows for which ``usable`` (over ``doc_id``, default all)
+    holds, and reads nothing but whole texts.  Null, empty and blank texts are one passage without words and
+    share one score.  Without labelled rows of both kinds every text scores the share of ones (a half without any).
     """
-    texts, truth = labelled_sample(documents, labels, label, usable, at_most)
-    model = AttentionModel(passages(texts), truth) if 0 < truth.sum() < len(truth) else None
+    texts, truth = labelled_sample(documents, labels, label, F.lit(True) if usable is None else usable, at_most)
+    if 0 < truth.sum() < len(truth):
+        return text_function(AttentionModel(passages(texts), truth).scores)
     constant = float(truth.mean()) if len(truth) else 0.5
+    return text_function(lambda texts: np.full(len(texts), constant))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, block in text_blocks(batches, 2 << 20):
-            scores = model.scores(block) if model else np.full(len(block), constant)
-            yield pa.RecordBatch.from_arrays([rows.column("doc_id"), pa.array(scores)], ["doc_id", "score"])
 
-    return documents.selectExpr("cast(doc_id as long) doc_id", "text").mapInArrow(run, "doc_id long, score double")
+def quality_scores(documents: DataFrame, labels: DataFrame, usable: Column | None = None, **options) -> DataFrame:
+    """``doc_id`` and ``score`` of every document, see :func:`quality_column`."""
+    score = quality_column(documents, labels, usable, **options)
+    return documents.select(F.col("doc_id").cast("long"), score(F.col("text")).alias("score"))

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from airpanel.session import fresh_work_path
 
@@ -30,20 +31,37 @@ def store(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def text_blocks(batches: Iterator[pa.RecordBatch], most_bytes: int = 4 << 20) -> Iterator[tuple[np.ndarray, list[bytes]]]:
-    """Row positions within their batch and UTF-8 texts (null: empty), at most ``most_bytes`` together.
+def blocks(texts: list[bytes], most_bytes: int) -> Iterator[slice]:
+    """Consecutive texts of at most ``most_bytes`` together; a single longer text is a block of its own."""
+    first, size = 0, 0
+    for i, text in enumerate(texts):
+        if i > first and size + len(text) > most_bytes:
+            yield slice(first, i)
+            first, size = i, 0
+        size += len(text)
+    if first < len(texts):
+        yield slice(first, len(texts))
 
-    A single longer text makes a block of its own.  Batches hold the text in their column ``text``;
-    each block comes with its slice of the batch, for the other columns.
-    """
+
+def utf8(column: pa.Array) -> list[bytes]:
+    """Texts as bytes; a null is an empty text."""
+    return [t or b"" for t in column.cast(pa.binary()).to_pylist()]
+
+
+def text_blocks(batches: Iterator[pa.RecordBatch], most_bytes: int = 4 << 20) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
+    """Rows with the texts of their column ``text``, in blocks that bound what a task holds at once."""
     for batch in batches:
-        texts = [t or b"" for t in batch.column("text").cast(pa.binary()).to_pylist()]
-        sizes = np.fromiter(map(len, texts), np.int64, len(texts))
-        first, size = 0, 0
-        for i, n in enumerate(sizes):
-            if i > first and size + n > most_bytes:
-                yield batch.slice(first, i - first), texts[first:i]
-                first, size = i, 0
-            size += n
-        if first < len(texts):
-            yield batch.slice(first), texts[first:]
+        texts = utf8(batch.column("text"))
+        for part in blocks(texts, most_bytes):
+            yield batch.slice(part.start, part.stop - part.start), texts[part]
+
+
+def text_function(values: Callable[[list[bytes]], np.ndarray], most_bytes: int = 1 << 20) -> Callable[[Column], Column]:
+    """A column function from ``values``, which gives a double for each of a list of texts."""
+
+    @F.arrow_udf("double")
+    def run(texts: pa.Array) -> pa.Array:
+        texts = utf8(texts)
+        return pa.array(np.concatenate([np.zeros(0), *(values(texts[part]) for part in blocks(texts, most_bytes))]))
+
+    return run

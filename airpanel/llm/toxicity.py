@@ -6,14 +6,14 @@ insult in a very long text counts as much as in a short one.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from airpanel.llm.labelled import Adam, labelled_sample, sigmoid
-from airpanel.llm.tables import text_blocks
+from airpanel.llm.tables import blocks, text_function
 from airpanel.llm.words import Words
 
 #: Frequent function words by which a text's language is told, for the thresholds.
@@ -37,21 +37,20 @@ class TextNetwork:
         self.language = np.zeros(1 << bits, np.uint8)
         for n, known in enumerate(LANGUAGES.values()):
             self.language[self._buckets(Words([known.encode()]))[0]] = n + 1
-        words = Words(texts)
-        buckets = self._buckets(words)
+        buckets, row = self._read(texts)
         self.embedding = rng.normal(0, 0.01, (2, 1 << bits, size // 2)).astype(np.float32)
         for half, own in zip(self.embedding, buckets):
-            half[:, 0] = self._contrast(own, words.row, labels)
+            half[:, 0] = self._contrast(own, row, labels)
         self.kernel = rng.normal(0, 0.3, (size, filters * widths * (widths + 1) // 2)).astype(np.float32)
         self.kernel[:: size // 2] = np.abs(self.kernel[:: size // 2]) + 0.5
         self.shift = np.full(filters * widths, -1, np.float32)  # one half alone is mostly a chance collision
         self.out = np.full(filters * widths, 0.3, np.float32)
         self.bias = np.full(1, -1, np.float32)
         fit = np.arange(len(texts)) % 5 > 0  # the rest sets the thresholds
-        self._fit(buckets, words.row, labels, np.flatnonzero(fit), epochs, batch, rng)
+        self._fit(buckets, row, labels, np.flatnonzero(fit), epochs, batch, rng)
         self.thresholds = np.zeros(len(LANGUAGES) + 1)
         held = np.flatnonzero(~fit)
-        logits, spoken = self._raw([texts[i] for i in held])
+        logits, spoken = map(np.concatenate, zip(*(self._raw([texts[i] for i in some]) for some in np.array_split(held, 1 + len(held) // 100))))
         overall = best_threshold(logits, labels[held])
         for n in range(len(self.thresholds)):
             own = spoken == n
@@ -61,14 +60,22 @@ class TextNetwork:
     def _buckets(self, words: Words) -> np.ndarray:
         """Two buckets for each word; its embedding is half from either, so that few words share both."""
         hashes = words.hashes(trimmed=True)
-        return np.stack([hashes >> np.uint64(64 - self.bits), hashes & np.uint64((1 << self.bits) - 1)]).astype(np.int64)
+        return np.stack([hashes >> np.uint64(64 - self.bits), hashes & np.uint64((1 << self.bits) - 1)]).astype(np.int32)
+
+    def _read(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The buckets of all words, and the text that each is in."""
+        found = []
+        for part in blocks(texts, 1 << 20):
+            words = Words(texts[part])
+            found.append((self._buckets(words), (words.row + part.start).astype(np.int32)))
+        return np.concatenate([b for b, _ in found], axis=1), np.concatenate([row for _, row in found])
 
     def _embedded(self, buckets: np.ndarray) -> np.ndarray:
         return np.concatenate([half[own] for half, own in zip(self.embedding, buckets)], axis=1)
 
     def _contrast(self, buckets: np.ndarray, row: np.ndarray, labels: np.ndarray) -> np.ndarray:
         """How much more often than by chance texts with a word are toxic: where the embeddings start from."""
-        pairs = np.unique(row * (1 << self.bits) + buckets)
+        pairs = np.unique(row.astype(np.int64) << self.bits | buckets)
         word, text = pairs % (1 << self.bits), pairs >> self.bits
         n, toxic, share = np.bincount(word, minlength=1 << self.bits), np.bincount(word, labels[text], minlength=1 << self.bits), labels.mean()
         return np.clip((toxic - n * share) / np.sqrt(n * share * (1 - share) + 4) / 6, -0.5, 1.5)
@@ -156,20 +163,20 @@ def best_threshold(logits: np.ndarray, labels: np.ndarray) -> float:
     return float((edges[k] + edges[k + 1]) / 2)
 
 
-def toxicity_scores(documents: DataFrame, labels: DataFrame, usable: Column, label: str = "toxic", at_most: int = 6000) -> DataFrame:
-    """``doc_id`` and ``score``, from 0 to 1; 0.7 and more is toxic by the threshold of the text's language.
+def toxicity_column(documents: DataFrame, labels: DataFrame, usable: Column | None = None, label: str = "toxic", at_most: int = 6000) -> Callable[[Column], Column]:
+    """A function of a text column, from 0 to 1; 0.7 and more is toxic by the threshold of the text's language.
 
-    The network is fitted on at most ``at_most`` labelled rows for which ``usable`` (over ``doc_id``) holds; its
-    only input is the whole text, from which the language is told too.  Null and empty texts score like a
-    text without any response.  Without labelled rows of both kinds every text scores 0.
+    The network is fitted on at most ``at_most`` labelled rows for which ``usable`` (over ``doc_id``, default all)
+    holds; its only input is the whole text, from which the language is told too.  Null and empty texts score
+    like a text without any response.  Without labelled rows of both kinds every text scores 0.
     """
-    texts, truth = labelled_sample(documents, labels, label, usable, at_most)
-    model = TextNetwork(texts, truth) if 0 < truth.sum() < len(truth) else None
-    shared = documents.sparkSession.sparkContext.broadcast(model)  # of fixed size, about 8 MB
+    texts, truth = labelled_sample(documents, labels, label, F.lit(True) if usable is None else usable, at_most)
+    if 0 < truth.sum() < len(truth):
+        return text_function(TextNetwork(texts, truth).scores)
+    return text_function(lambda texts: np.zeros(len(texts)))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, block in text_blocks(batches, 2 << 20):
-            scores = shared.value.scores(block) if shared.value else np.zeros(len(block))
-            yield pa.RecordBatch.from_arrays([rows.column("doc_id"), pa.array(scores)], ["doc_id", "score"])
 
-    return documents.selectExpr("cast(doc_id as long) doc_id", "text").mapInArrow(run, "doc_id long, score double")
+def toxicity_scores(documents: DataFrame, labels: DataFrame, usable: Column | None = None, **options) -> DataFrame:
+    """``doc_id`` and ``score`` of every document, see :func:`toxicity_column`."""
+    score = toxicity_column(documents, labels, usable, **options)
+    return documents.select(F.col("doc_id").cast("long"), score(F.col("text")).alias("score"))
