@@ -20,14 +20,7 @@ from airpanel.sources.tables import read_feed_lines, read_readings
 
 
 def _session() -> SparkSession:
-    builder = SparkSession.builder.appName("airpanel")
-    active = SparkSession.getActiveSession()
-    if active is not None:
-        return active
-    try:
-        return builder.getOrCreate()
-    except Exception:
-        return builder.master("local[*]").config("spark.ui.enabled", "false").getOrCreate()
+    return SparkSession.getActiveSession() or SparkSession.builder.appName("airpanel").getOrCreate()
 
 
 def main(argv: list[str] | None = None) -> None:

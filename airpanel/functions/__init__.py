@@ -2,28 +2,22 @@
 
 from airpanel.functions.bands import aqi_category, season_of_month
 from airpanel.functions.numeric import (
-    as_decimal,
     exact_mean,
     mean_away,
     mean_even,
     nan_to_null,
     percent_difference,
-    round_away,
-    round_even,
     rounded_difference,
     units,
 )
 
 __all__ = [
     "aqi_category",
-    "as_decimal",
     "exact_mean",
     "mean_away",
     "mean_even",
     "nan_to_null",
     "percent_difference",
-    "round_away",
-    "round_even",
     "rounded_difference",
     "season_of_month",
     "units",

@@ -21,11 +21,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
 
 # Digits kept after the point when a measure enters an exact sum.
 MEASURE_SCALE = 4
-MEASURE_PRECISION = 18
 _UNIT = float(10**MEASURE_SCALE)
 
 
@@ -33,16 +31,16 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def as_decimal(c: Column | str, scale: int = MEASURE_SCALE) -> Column:
-    """Cast a measure to a fixed-point decimal."""
-    return _col(c).cast(DecimalType(MEASURE_PRECISION, scale))
-
-
 def units(c: Column | str) -> Column:
     """A measure as a whole number of ten-thousandths; null stays null."""
     return F.round(_col(c) * F.lit(_UNIT)).cast("long")
 
 
+def moment(value) -> Column:
+    """A point in time without a zone, from a ``datetime`` or its ISO text, whatever zone the session is in."""
+    return F.lit(value.isoformat(" ") if hasattr(value, "isoformat") else value).cast("timestamp_ntz")
+
+
 def nan_to_null(c: Column | str) -> Column:
     """Treat a floating NaN as missing: Spark orders NaN above every number."""
     c = _col(c)
@@ -71,6 +69,11 @@ def exact_mean(c: Column | str, window: Window | None = None) -> Column:
     total, count = F.sum(units(c)), F.count(c)
     if window is not None:
         total, count = total.over(window), count.over(window)
+    return mean_of_units(total, count)
+
+
+def mean_of_units(total: Column, count: Column) -> Column:
+    """The mean behind a sum of :func:`units` and the number of values in it; null without values."""
     return F.try_divide(total.cast("double") / F.lit(_UNIT), F.when(count > 0, count))
 
 
@@ -97,13 +100,3 @@ def percent_difference(value: Column | str, base: Column | str, places: int = 1)
     value, base = _col(value), _col(base)
     ratio = F.try_divide(value - base, F.when(base != 0, base))
     return round_places(ratio * F.lit(100.0), places)
-
-
-def round_even(c: Column, places: int = 2) -> Column:
-    """Round a decimal half to even and return a double."""
-    return F.bround(c, places).cast("double")
-
-
-def round_away(c: Column, places: int = 1) -> Column:
-    """Round a decimal half away from zero and return a double."""
-    return F.round(c, places).cast("double")

@@ -20,7 +20,6 @@ from airpanel.functions.numeric import (
     percent_difference,
     rounded_difference,
 )
-from airpanel.operators.joins import fixed_broadcast
 
 DEFAULT_CITY = "Varunagar"
 
@@ -82,13 +81,10 @@ def versus_national(annual: DataFrame, within=("year",)) -> DataFrame:
 
     ``within=()`` compares against the mean over all years at once.
     """
-    keys = list(within) or ["_all"]
-    scoped = annual if within else annual.withColumn("_all", F.lit(0))
-    # One row per year (or exactly one row): small by construction.
-    national = scoped.groupBy(*keys).agg(mean_away("annual_avg_aqi").alias("nat_avg"))
-    joined = scoped.join(F.broadcast(national), keys)
+    # A window over annual rows, of which a year has one per city.
+    with_mean = annual.withColumn("nat_avg", mean_away("annual_avg_aqi", window=Window.partitionBy(*within)))
     label = F.when(F.col("annual_avg_aqi") > F.col("nat_avg"), "Above").otherwise("Below")
-    return joined.select("city", "year", "annual_avg_aqi", "nat_avg", label.alias("vs_nat")).orderBy(
+    return with_mean.select("city", "year", "annual_avg_aqi", "nat_avg", label.alias("vs_nat")).orderBy(
         F.desc_nulls_last("annual_avg_aqi"), F.asc("city"), F.asc("year")
     )
 
@@ -142,12 +138,13 @@ def annual_quartile(annual: DataFrame, buckets: int = 4, within=("year",)) -> Da
 
 def versus_anchor(annual: DataFrame, anchor: str = DEFAULT_CITY) -> DataFrame:
     """Percent difference of each city-year from the anchor city's value in that year."""
-    anchor_rows = annual.where(F.col("city") == F.lit(anchor)).select(
-        "year", F.col("annual_avg_aqi").alias("_anchor")
-    )
-    others = annual.where(F.col("city") != F.lit(anchor))
-    joined = others.join(anchor_rows, "year")
-    return joined.select(
+    year, is_anchor = Window.partitionBy("year"), F.col("city") == F.lit(anchor)
+    compared = annual.select(
+        "city", "year", "annual_avg_aqi",
+        F.max(F.when(is_anchor, F.col("annual_avg_aqi"))).over(year).alias("_anchor"),
+        F.count_if(is_anchor).over(year).alias("_anchors"),
+    ).where(~is_anchor & (F.col("_anchors") > 0))
+    return compared.select(
         "city", "year", "annual_avg_aqi",
         percent_difference("annual_avg_aqi", "_anchor").alias("pct_vs_anchor"),
     ).orderBy(F.asc_nulls_first("pct_vs_anchor"), F.asc("city"), F.asc("year"))
@@ -185,7 +182,7 @@ def city_lookup(annual: DataFrame, city: str = DEFAULT_CITY) -> DataFrame:
 
 def keyed_merge(annual: DataFrame, cities: DataFrame) -> DataFrame:
     """Annual figures joined to the city list by exact name (one row per matching city id)."""
-    listed = fixed_broadcast(cities.select("city", "city_id", "state", "zone", "population"))
+    listed = cities.select("city", "city_id", "state", "zone", "population")
     return annual.join(listed, "city").select(
         "city", "year", "annual_avg_aqi", "total_poor_days", "city_id", "state", "zone", "population"
     )
@@ -226,7 +223,7 @@ def year_over_year_change(annual: DataFrame) -> DataFrame:
 
 def state_rank(annual: DataFrame, cities: DataFrame) -> DataFrame:
     """Rank of each listed city within its state and year."""
-    joined = annual.join(fixed_broadcast(cities.select("city", "city_id", "state")), "city")
+    joined = annual.join(cities.select("city", "city_id", "state"), "city")
     w = Window.partitionBy("state", "year").orderBy(F.desc_nulls_last("annual_avg_aqi"))
     return joined.select(
         "state", "city_id", "city", "year", "annual_avg_aqi", F.rank().over(w).cast("bigint").alias("state_rank")
@@ -240,7 +237,7 @@ def state_rollup(annual: DataFrame, cities: DataFrame) -> DataFrame:
     state may span zones; a zone row leaves state null; the overall row
     leaves both null.
     """
-    joined = annual.join(fixed_broadcast(cities.select("city", "city_id", "state", "zone")), "city")
+    joined = annual.join(cities.select("city", "city_id", "state", "zone"), "city")
     grouped = joined.groupingSets(
         [["year", "state"], ["year", "zone"], ["year"]], "year", "zone", "state"
     ).agg(
@@ -269,14 +266,15 @@ def monthly_anomaly(monthly: DataFrame) -> DataFrame:
     ``norm_aqi`` is the mean of the city's monthly means for the same
     calendar month over all years (rounded half to even to two places),
     ``years`` how many years it rests on, and ``anomaly`` the month's mean
-    minus the norm.  The norm is one grouped aggregation per city and
-    calendar month, joined back on those keys.
+    minus the norm.
     """
-    norms = monthly.groupBy("city", "month").agg(
-        mean_even("avg_aqi").alias("norm_aqi"), F.count("avg_aqi").cast("bigint").alias("years")
+    same_month = Window.partitionBy("city", "month")
+    with_norm = monthly.select(
+        "city", "year", "month", "avg_aqi",
+        mean_even("avg_aqi", window=same_month).alias("norm_aqi"),
+        F.count("avg_aqi").over(same_month).cast("bigint").alias("years"),
     )
-    joined = monthly.select("city", "year", "month", "avg_aqi").join(norms, ["city", "month"])
-    return joined.select(
+    return with_norm.select(
         "city", "year", "month", "avg_aqi", "norm_aqi", "years",
         rounded_difference("avg_aqi", "norm_aqi", 2).alias("anomaly"),
     )

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from airpanel.functions.numeric import nan_to_null
 from airpanel.operators.enrich import add_calendar, clean_measures, fill_from_lookup
-from airpanel.operators.joins import BROADCAST_MAX_ROWS
 
 QUANTILE_ACCURACY = 10_000
 DISTINCT_RSD = 0.01
@@ -57,10 +56,8 @@ def approx_distinct_stations(readings: DataFrame, rsd: float = DISTINCT_RSD) ->
     )
 
 
-def approx_daily_table(
-    readings: DataFrame, accuracy: int = QUANTILE_ACCURACY, max_broadcast_rows: int = BROADCAST_MAX_ROWS
-) -> DataFrame:
+def approx_daily_table(readings: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
     """The daily table with an approximate city median as the fill value."""
     clean = clean_measures(readings)
     medians = approx_city_median(clean, accuracy).select("city", F.col("median_aqi").alias("_fill"))
-    return add_calendar(fill_from_lookup(clean, medians, "city", "aqi", max_broadcast_rows))
+    return add_calendar(fill_from_lookup(clean, medians, "city", "aqi"))

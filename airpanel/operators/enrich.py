@@ -2,9 +2,8 @@
 band, calendar columns and season.
 
 The fill value is an exact median over all of a city's dates.  Medians form
-a lookup of one row per city, joined back to the readings; it is broadcast
-only after its row count has been checked, so the large side is never
-shuffled for the join.
+a lookup of one row per city, written once and joined back to the readings;
+Spark broadcasts it as long as it is small.
 """
 
 from __future__ import annotations
@@ -14,7 +13,7 @@ from pyspark.sql import functions as F
 
 from airpanel.functions.bands import aqi_category, season_of_month
 from airpanel.functions.numeric import nan_to_null
-from airpanel.operators.joins import BROADCAST_MAX_ROWS, bounded_broadcast
+from airpanel.operators.joins import stored_lookup
 from airpanel.operators.stats import exact_median
 from airpanel.sources.tables import MEASURES
 
@@ -34,19 +33,12 @@ def city_medians(readings: DataFrame, key: str = "city", value: str = "aqi") ->
     return exact_median(clean, [key], value, name="_fill").drop("values")
 
 
-def fill_from_lookup(
-    readings: DataFrame,
-    lookup: DataFrame,
-    key: str = "city",
-    value: str = "aqi",
-    max_broadcast_rows: int = BROADCAST_MAX_ROWS,
-) -> DataFrame:
+def fill_from_lookup(readings: DataFrame, lookup: DataFrame, key: str = "city", value: str = "aqi") -> DataFrame:
     """Fill missing ``value`` from a ``(key, _fill)`` lookup with an exact key match.
 
     A null key matches nothing, so its rows keep their missing value.
     """
-    lookup = bounded_broadcast(lookup, max_broadcast_rows)
-    joined = readings.join(lookup, on=key, how="left")
+    joined = readings.join(stored_lookup(lookup), on=key, how="left")
     cols = [F.coalesce(F.col(value), F.col("_fill")).alias(value) if c == value else F.col(c) for c in readings.columns]
     return joined.select(*cols)
 
@@ -64,11 +56,7 @@ def add_calendar(df: DataFrame, date_col: str = "reading_date", value: str = "aq
     )
 
 
-def daily_table(
-    readings: DataFrame,
-    key: str = "city",
-    max_broadcast_rows: int = BROADCAST_MAX_ROWS,
-) -> DataFrame:
+def daily_table(readings: DataFrame, key: str = "city") -> DataFrame:
     """Enriched daily rows, one per input row, repeats kept.
 
     Every input column is kept; NaN measures become null, a missing AQI is
@@ -76,5 +64,5 @@ def daily_table(
     ``aqi_category``, ``month``, ``year`` and ``season`` are appended.
     """
     clean = clean_measures(readings)
-    filled = fill_from_lookup(clean, city_medians(clean, key), key, "aqi", max_broadcast_rows)
+    filled = fill_from_lookup(clean, city_medians(clean, key), key, "aqi")
     return add_calendar(filled)

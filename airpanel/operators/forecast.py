@@ -24,8 +24,7 @@ from airpanel.functions.numeric import exact_mean, rint_places
 def next_month_forecast(monthly: DataFrame, recent: int = 3, damping: float = 0.5) -> DataFrame:
     """City, target year and month, forecast mean AQI, history length and method used."""
     hist = monthly.where(F.col("avg_aqi").isNotNull()).select("city", "year", "month", "avg_aqi")
-    seasonal = hist.groupBy("city", "month").agg(exact_mean("avg_aqi").alias("_seasonal"))
-    with_season = hist.join(seasonal, ["city", "month"])
+    with_season = hist.withColumn("_seasonal", exact_mean("avg_aqi", Window.partitionBy("city", "month")))
     w = Window.partitionBy("city").orderBy(F.desc("year"), F.desc("month"))
     latest = with_season.withColumn("_rn", F.row_number().over(w))
     summary = latest.groupBy("city").agg(
@@ -33,6 +32,8 @@ def next_month_forecast(monthly: DataFrame, recent: int = 3, damping: float = 0.
         F.max_by(F.struct("year", "month"), F.struct("year", "month")).alias("_last"),
         exact_mean(F.when(F.col("_rn") <= recent, F.col("_seasonal"))).alias("_recent_norm"),
         exact_mean(F.when(F.col("_rn") <= recent, F.col("avg_aqi"))).alias("_recent"),
+        # Twelve entries at most.
+        F.map_from_entries(F.collect_set(F.struct("month", "_seasonal"))).alias("_by_month"),
     )
     target = summary.select(
         "city",
@@ -41,13 +42,13 @@ def next_month_forecast(monthly: DataFrame, recent: int = 3, damping: float = 0.
         "_recent",
         F.when(F.col("_last.month") == 12, F.col("_last.year") + 1).otherwise(F.col("_last.year")).alias("year"),
         (F.col("_last.month") % 12 + 1).alias("month"),
+        F.try_element_at("_by_month", F.col("_last.month") % 12 + 1).alias("_seasonal"),
     )
-    joined = target.join(seasonal, ["city", "month"], "left")
     value = F.when(
         F.col("_seasonal").isNotNull(), F.col("_seasonal") + F.lit(damping) * F.col("_anomaly")
     ).otherwise(F.col("_recent"))
     method = F.when(F.col("_seasonal").isNotNull(), "seasonal").otherwise("recent")
-    return joined.select(
+    return target.select(
         "city",
         F.col("year").cast("bigint").alias("year"),
         F.col("month").cast("bigint").alias("month"),

@@ -1,33 +1,23 @@
-"""Join helpers that broadcast a side only behind a checked size."""
+"""Join helpers: lookups that Spark sizes itself, and a keyed merge."""
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest number of rows a per-key lookup may have to be broadcast.  A
-# lookup of a name and a few numbers stays far below the broadcast limit.
-BROADCAST_MAX_ROWS = 200_000
+from airpanel.session import fresh_work_path
 
 
-def bounded_broadcast(small: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, persist: bool = True) -> DataFrame:
-    """Materialize a lookup that should be small and broadcast it if it is.
+def stored_lookup(lookup: DataFrame) -> DataFrame:
+    """Write a per-key lookup once to a fresh shared folder and read it back.
 
-    The lookup is kept (memory, spilling to disk) and counted once; beyond
-    ``max_rows`` it is returned unhinted, so the join falls back to a
-    shuffle join instead of overloading executors.  A lost cached block is
-    recomputed from lineage.  With ``persist=False`` it is only counted,
-    for inputs that are already cached (such as a streaming micro-batch).
+    Joins then know its true size: Spark broadcasts it below its own broadcast
+    threshold and shuffles beyond it.  Every call computes the lookup anew, so
+    rows that arrived since the last call always count, and nothing stays cached.
     """
-    kept = small.persist(StorageLevel.MEMORY_AND_DISK) if persist else small
-    rows = kept.count()
-    return F.broadcast(kept) if rows <= max_rows else kept
-
-
-def fixed_broadcast(small: DataFrame) -> DataFrame:
-    """Broadcast a reference list whose size does not grow with the data."""
-    return F.broadcast(small)
+    path = fresh_work_path(lookup.sparkSession, "lookups")
+    lookup.write.parquet(path)
+    return lookup.sparkSession.read.schema(lookup.schema).parquet(path)
 
 
 def merge(left: DataFrame, right: DataFrame, on, how: str = "inner", null_safe: bool = False) -> DataFrame:

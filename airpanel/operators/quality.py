@@ -9,8 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airpanel.functions.numeric import exact_mean, nan_to_null
-from airpanel.operators.joins import fixed_broadcast
+from airpanel.functions.numeric import exact_mean, moment, nan_to_null
 from airpanel.operators.stats import exact_median
 
 
@@ -140,19 +139,19 @@ def unknown_cities(readings: DataFrame, cities: DataFrame) -> DataFrame:
     names; the smallest listed name wins when several match.
     """
     names = readings.where(F.col("city").isNotNull()).groupBy("city").agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
-    listed = fixed_broadcast(cities.select(F.col("city").alias("_listed")).distinct())
+    listed = cities.select(F.col("city").alias("_listed")).distinct()
     unknown = names.join(listed, names["city"] == listed["_listed"], "left_anti")
-    suggestions = fixed_broadcast(
-        cities.select(_loose_name(F.col("city")).alias("_key"), F.col("city").alias("_match"))
+    suggestions = (
+        cities.select(loose_name(F.col("city")).alias("_key"), F.col("city").alias("_match"))
         .groupBy("_key")
         .agg(F.min("_match").alias("close_match"))
     )
-    return unknown.join(suggestions, _loose_name(unknown["city"]) == suggestions["_key"], "left").select(
+    return unknown.join(suggestions, loose_name(unknown["city"]) == suggestions["_key"], "left").select(
         "city", "rows", "close_match"
     )
 
 
-def _loose_name(c: F.Column) -> F.Column:
+def loose_name(c: F.Column) -> F.Column:
     """A name without surrounding white space (Unicode), lower-cased."""
     return F.lower(F.regexp_replace(c, r"(?U)^\s+|\s+$", ""))
 
@@ -185,7 +184,7 @@ def latest_versions(readings: DataFrame, keys=("station_id", "reading_date")) ->
 
 def latest_as_of(readings: DataFrame, as_of) -> DataFrame:
     """The readings as they stood at ``as_of``: latest version received by then."""
-    return latest_versions(readings.where(F.col("received_at") <= F.lit(as_of)))
+    return latest_versions(readings.where(F.col("received_at") <= moment(as_of)))
 
 
 def profile_from_readings(readings: DataFrame) -> DataFrame:

@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airpanel.operators.enrich import daily_table
-from airpanel.operators.rollups import monthly_summary
-
-KEYS = ["city", "year", "month"]
+from airpanel.functions.numeric import moment
+from airpanel.operators.joins import stored_lookup
+from airpanel.operators.month_values import KEYS, month_values, monthly_from_values
 
 
 def restatement_report(readings: DataFrame, cutoff) -> DataFrame:
@@ -16,20 +15,14 @@ def restatement_report(readings: DataFrame, cutoff) -> DataFrame:
 
     ``before`` is the monthly rollup of rows received before the cutoff and
     ``after`` that of all rows; a row present on one side only is listed
-    with nulls for the other.
+    with nulls for the other.  The readings are read once and reduced to
+    counted values, from which both rollups follow.
     """
-    early = readings.where(F.col("received_at") < F.lit(cutoff).cast("timestamp_ntz"))
-    before = monthly_summary(daily_table(early)).select(
-        *KEYS, F.col("avg_aqi").alias("avg_before"), F.col("days_poor").alias("poor_before"), F.lit(True).alias("_b")
-    )
-    after = monthly_summary(daily_table(readings)).select(
-        *KEYS, F.col("avg_aqi").alias("avg_after"), F.col("days_poor").alias("poor_after"), F.lit(True).alias("_a")
-    )
-    both = before.join(after, KEYS, "full_outer")
-    changed = (
-        F.col("_b").isNull()
-        | F.col("_a").isNull()
-        | ~F.col("avg_before").eqNullSafe(F.col("avg_after"))
-        | ~F.col("poor_before").eqNullSafe(F.col("poor_after"))
+    values = stored_lookup(month_values(readings.withColumn("_early", F.col("received_at") < moment(cutoff)), "_early"))
+    before, after = (
+        monthly_from_values(part).select(*KEYS, F.col("avg_aqi").alias(f"avg_{name}"), F.col("days_poor").alias(f"poor_{name}"))
+        for name, part in (("before", values.where("_early")), ("after", values))
     )
-    return both.where(changed).select(*KEYS, "avg_before", "avg_after", "poor_before", "poor_after")
+    # A month that is there always has a number of poor days, so a null tells that it is absent.
+    changed = ~F.col("avg_before").eqNullSafe(F.col("avg_after")) | ~F.col("poor_before").eqNullSafe(F.col("poor_after"))
+    return before.join(after, KEYS, "full_outer").where(changed).select(*KEYS, "avg_before", "avg_after", "poor_before", "poor_after")

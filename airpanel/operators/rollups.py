@@ -42,7 +42,12 @@ def monthly_by(daily: DataFrame, key: str, rolling_rows: int = 3) -> DataFrame:
         F.count_if(F.col("aqi") > F.lit(float(POOR_THRESHOLD))).cast("bigint").alias("days_poor"),
         mean_even("pm25").alias("avg_pm25"),
     )
-    return grouped.select(
+    return with_trailing_mean(grouped, key, rolling_rows)
+
+
+def with_trailing_mean(months: DataFrame, key: str, rolling_rows: int = 3) -> DataFrame:
+    """Monthly measures in their published order, with the season and the trailing mean."""
+    return months.select(
         key,
         "year",
         "month",
@@ -95,6 +100,14 @@ def city_day_mean(daily: DataFrame) -> DataFrame:
     )
 
 
+def city_exceedance_days(city_days: DataFrame, threshold: float = float(POOR_THRESHOLD)) -> DataFrame:
+    """Per city and year: days with a mean AQI, and those whose mean lies above ``threshold``."""
+    return city_days.groupBy("city", F.year("reading_date").cast("bigint").alias("year")).agg(
+        F.count("day_aqi").cast("bigint").alias("days"),
+        F.count_if(F.col("day_aqi") > threshold).cast("bigint").alias("exceedance_days"),
+    )
+
+
 def pollutant_monthly(readings: DataFrame) -> DataFrame:
     """Monthly means of PM2.5, PM10 and NO2 per city, values as stored (NaN as missing)."""
     rows = readings.where(F.col("city").isNotNull()).select(

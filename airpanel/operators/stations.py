@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from airpanel.functions.numeric import nan_to_null
+from airpanel.operators.quality import loose_name
 from airpanel.operators.stats import exact_median
 
 
@@ -43,3 +45,34 @@ def station_reliability(readings: DataFrame) -> DataFrame:
         "revised_days",
         "median_delay_days",
     )
+
+
+def silent_stations(stations: DataFrame, readings: DataFrame, as_of=None, min_days: int = 7) -> DataFrame:
+    """Listed stations in service on ``as_of`` whose last ``min_days`` or more days have no reading.
+
+    ``as_of`` defaults to the latest reading's date.  A new station counts from the day it was commissioned.
+    """
+    as_of = F.lit(readings.agg(F.max("reading_date")).first()[0] if as_of is None else as_of).cast("date")
+    last = readings.where(F.col("reading_date") <= as_of).groupBy("station_id").agg(F.max("reading_date").alias("last_date"))
+    retired = F.coalesce(F.col("decommissioned") <= as_of, F.lit(False))
+    in_service = stations.where((F.col("commissioned") <= as_of) & ~retired)
+    silent = F.datediff(as_of, F.greatest("last_date", F.date_sub("commissioned", 1)))
+    found = in_service.join(last, "station_id", "left").select("station_id", "city", "commissioned", "last_date", silent.cast("bigint").alias("silent_days"))
+    return found.where(F.col("silent_days") >= min_days)
+
+
+def station_bias(readings: DataFrame) -> DataFrame:
+    """Per station, city and year: its mean AQI against that of the city's other stations on the same days.
+
+    City names are compared without case and surrounding white space.  A ratio that drifts from one
+    year to the next points to an analyser that needs calibration.
+    """
+    rows = readings.select("station_id", loose_name(F.col("city")).alias("city"), "reading_date", nan_to_null("aqi").alias("aqi"))
+    rows = rows.where("station_id is not null and city is not null and aqi is not null")
+    days = rows.groupBy("station_id", "city", "reading_date").agg(F.avg("aqi").alias("own"))
+    same_day = Window.partitionBy("city", "reading_date")
+    peers = (F.sum("own").over(same_day) - F.col("own")) / F.nullif(F.count("*").over(same_day) - 1, F.lit(0))
+    compared = days.withColumn("peer", peers).where("peer is not null")
+    yearly = compared.groupBy("station_id", "city", F.year("reading_date").cast("bigint").alias("year")).agg(
+        F.count("*").cast("bigint").alias("days"), F.avg("own").alias("own_mean"), F.avg("peer").alias("peer_mean"))
+    return yearly.withColumn("ratio", F.try_divide("own_mean", F.nullif("peer_mean", F.lit(0.0))))

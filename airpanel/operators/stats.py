@@ -15,10 +15,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def _value_spans(df: DataFrame, keys: Sequence[str], value: str, copies: str | None = None) -> DataFrame:
+    """(keys, value, first position, end position, n) per distinct value; a null value takes up no position.
 
-def _value_spans(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """(keys, value, first position, end position, n) per distinct non-null value."""
-    counted = df.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c"))
+    ``copies`` names a column that says how many values a row stands for.
+    """
+    each = F.when(F.col(value).isNotNull(), F.col(copies) if copies else F.lit(1)).otherwise(0)
+    counted = df.groupBy(*keys, value).agg(F.sum(each).alias("_c"))
     ordered = Window.partitionBy(*keys).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = Window.partitionBy(*keys)
     return (
@@ -33,7 +36,7 @@ def _value_at(position) -> F.Column:
 
 
 def exact_percentiles(
-    df: DataFrame, keys: Sequence[str], value: str, probabilities: dict[str, float]
+    df: DataFrame, keys: Sequence[str], value: str, probabilities: dict[str, float], copies: str | None = None
 ) -> DataFrame:
     """Exact percentiles with linear interpolation at position ``p * (n - 1)``.
 
@@ -44,7 +47,7 @@ def exact_percentiles(
     column per probability; a group without values has ``values`` 0 and
     null percentiles.
     """
-    spans = _value_spans(df, keys, value).withColumnRenamed(value, "_v")
+    spans = _value_spans(df, keys, value, copies).withColumnRenamed(value, "_v")
     aggs = [F.first("_n").alias("values")]
     for name, p in probabilities.items():
         pos = (F.col("_n") - 1).cast("double") * F.lit(float(p))
@@ -58,21 +61,21 @@ def exact_percentiles(
             _value_at(F.col(f"_hi_{name}")).alias(f"_hi_{name}"),
             F.first(f"_fr_{name}").alias(f"_fr_{name}"),
         ]
-    grouped = df.select(*keys).distinct().join(spans.groupBy(*keys).agg(*aggs), list(keys), "left")
-    out = [*keys, F.coalesce(F.col("values"), F.lit(0)).cast("bigint").alias("values")]
+    grouped = spans.groupBy(*keys).agg(*aggs)
+    out = [*keys, F.col("values").cast("bigint").alias("values")]
     for name in probabilities:
         lo, hi, fr = F.col(f"_lo_{name}"), F.col(f"_hi_{name}"), F.col(f"_fr_{name}")
         out.append(F.when(fr == 0, lo).otherwise(lo + (hi - lo) * fr).alias(name))
     return grouped.select(*out)
 
 
-def exact_median(df: DataFrame, keys: Sequence[str], value: str, name: str = "median") -> DataFrame:
+def exact_median(df: DataFrame, keys: Sequence[str], value: str, name: str = "median", copies: str | None = None) -> DataFrame:
     """Exact median per group: the middle value, or the midpoint of the middle two.
 
     The midpoint is interpolated as ``lo + (hi - lo) * 0.5`` in doubles, as
     SQL engines do.  Groups without values are absent.
     """
-    spans = _value_spans(df, keys, value).withColumnRenamed(value, "_v")
+    spans = _value_spans(df, keys, value, copies).withColumnRenamed(value, "_v").where("_n > 0")
     lower = F.floor((F.col("_n") - 1) / 2)
     upper = F.floor(F.col("_n") / 2)
     grouped = spans.groupBy(*keys).agg(

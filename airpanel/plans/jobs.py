@@ -12,7 +12,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airpanel.operators import analytics, approx, forecast, quality, restatement, rollups, stations, timeseries
+from airpanel.operators import analytics, approx, forecast, model_fill, month_values, quality, reconciliation, restatement, rollups, stations, timeseries
 from airpanel.operators.enrich import daily_table as build_daily
 from airpanel.operators.stats import exact_percentiles
 from airpanel.plans import etl, publish, refresh
@@ -24,6 +24,7 @@ from airpanel.sources.tables import (
     read_city_profiles,
     read_feed_lines,
     read_readings,
+    read_table,
     stream_location,
 )
 from airpanel.streaming import feed as stream_feed
@@ -368,6 +369,11 @@ def aqi_etl_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     return monthly
 
 
+def clean_etl_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whole batch job on settled readings, one value per city and day; returns the published monthly table."""
+    return etl.publish_clean_readings(spark, read_readings(spark, tables_dir), read_cities(spark, tables_dir), work_path(spark, "clean_etl"))
+
+
 def csv_etl_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whole batch job over uploaded CSV lines; returns the published monthly table."""
     monthly, _ = etl.publish_feed(spark, read_feed_lines(spark, tables_dir), work_path(spark, "csv_etl"))
@@ -414,8 +420,7 @@ def summary_document(spark: SparkSession, tables_dir: str, generated_at=None) ->
         latest = F.date_format(F.max("received_at"), "yyyy-MM-dd HH:mm:ss.SSSSSS")
         generated_at = readings.agg(latest).first()[0]
     doc = publish.summary_document(rollups.annual_summary(rollups.monthly_summary(build_daily(readings))), generated_at)
-    publish.write_summary_document(doc, _export_path(spark, tables_dir, "summary_document"))
-    return doc
+    return publish.write_summary_document(doc, _export_path(spark, tables_dir, "summary_document"))
 
 
 # --- streams -------------------------------------------------------------------
@@ -429,14 +434,14 @@ def _run_twice(start) -> None:
 def stream_ingest_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Land the readings as a stream into a raw table, with a restart; returns the table."""
     base = fresh_work_path(spark, "stream_ingest_readings")
-    stream = streams.readings_stream(spark, *stream_location(tables_dir, "readings"), 1)
+    stream = streams.readings_stream(spark, *stream_location(tables_dir, "readings"))
     _run_twice(lambda: streams.start_landing(stream, f"{base}/landing", f"{base}/checkpoint"))
     return spark.read.parquet(f"{base}/landing")
 
 
-def _aggregate_stream(spark: SparkSession, tables_dir: str, name: str, build, keys) -> DataFrame:
+def _aggregate_stream(spark: SparkSession, tables_dir: str, name: str, build, keys, state_on_disk: bool = False) -> DataFrame:
     base = fresh_work_path(spark, name)
-    stream = streams.readings_stream(spark, *stream_location(tables_dir, "readings"), 1)
+    stream = streams.readings_stream(spark, *stream_location(tables_dir, "readings"))
     agg = build(stream)
     logs = []
 
@@ -445,7 +450,7 @@ def _aggregate_stream(spark: SparkSession, tables_dir: str, name: str, build, ke
 
     def start():
         query, log = streams.start_aggregation(
-            agg, keys, f"{base}/changes", f"{base}/checkpoint", state_partitions=state_partitions
+            agg, keys, f"{base}/changes", f"{base}/checkpoint", state_partitions=state_partitions, state_on_disk=state_on_disk
         )
         logs.append(log)
         return query
@@ -482,7 +487,12 @@ def stream_latest_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current table of the latest version of each station-day, maintained as readings arrive."""
     cols = [f.name for f in READINGS_SCHEMA.fields]
     return _aggregate_stream(spark, tables_dir, "latest_readings", streams.latest_readings_stream,
-                             streams.LATEST_KEYS).select(*cols)
+                             streams.LATEST_KEYS, state_on_disk=True).select(*cols)
+
+
+def stream_poor_air_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One alert per city and day as soon as a fresh reading shows poor air."""
+    return _aggregate_stream(spark, tables_dir, "stream_poor_air_alerts", streams.poor_air_alerts_stream, streams.ALERT_KEYS)
 
 
 def stream_feed_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -496,13 +506,46 @@ def stream_feed_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def monthly_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact median and 90th percentile of filled daily AQI per city and month."""
-    daily = _daily(spark, tables_dir)
-    rows = daily.where(F.col("city").isNotNull() & F.col("year").isNotNull())
-    return exact_percentiles(rows, ["city", "year", "month"], "aqi", {"p50": 0.5, "p90": 0.9})
+    values = month_values.filled(month_values.month_values(read_readings(spark, tables_dir)))
+    return exact_percentiles(values, ["city", "year", "month"], "aqi", {"p50": 0.5, "p90": 0.9}, copies="n")
 
 
 # --- further questions -----------------------------------------------------------
 
+def city_exceedance_days(spark: SparkSession, tables_dir: str, threshold: float = 200.0) -> DataFrame:
+    """Days per city and year whose mean AQI lies above ``threshold``."""
+    return rollups.city_exceedance_days(rollups.city_day_mean(_daily(spark, tables_dir)), threshold)
+
+
+def silent_stations(spark: SparkSession, tables_dir: str, as_of=None, min_days: int = 7) -> DataFrame:
+    """Stations in service that stopped sending."""
+    return stations.silent_stations(read_table(spark, tables_dir, "stations"), read_readings(spark, tables_dir), as_of, min_days)
+
+
+def station_bias(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each station's AQI against its city's other stations on the same days, per year."""
+    return stations.station_bias(read_readings(spark, tables_dir))
+
+
+def upload_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Uploaded city-days against station readings, per city and month."""
+    return reconciliation.upload_reconciliation(feed.csv_extract(read_feed_lines(spark, tables_dir)), read_readings(spark, tables_dir))
+
+
+def aqi_model_fill(spark: SparkSession, tables_dir: str, split: str = "2024-01-01") -> DataFrame:
+    """Model estimates of AQI where it is missing or dated on or after ``split``.
+
+    The model learns from earlier readings; all readings are also written, missing AQI filled by the estimate.
+    """
+    readings = read_readings(spark, tables_dir)
+    later = F.col("reading_date") >= F.lit(split).cast("date")
+    path = fresh_work_path(spark, "aqi_model_fill")
+    estimated = model_fill.estimated_aqi(readings, ~later)
+    estimated.withColumns({"stored_aqi": F.col("aqi"), "aqi": F.coalesce("aqi", "estimate")}).write.parquet(path)
+    written = spark.read.parquet(path).where(later | F.col("stored_aqi").isNull())
+    return written.select("city", "reading_date", "station_id", F.col("stored_aqi").alias("aqi"), "estimate")
+
+
 def station_reliability(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per station: span, coverage, revised days and median arrival delay."""
     return stations.station_reliability(read_readings(spark, tables_dir))

@@ -1,10 +1,8 @@
 """Incremental refresh of a published monthly table.
 
-A city's fill value is the median over all of its dates, so a new reading
-can change every month of its city (filled values and trailing means).
-The refresh therefore rebuilds exactly the cities that received new rows,
-from all of their readings, and keeps every other city's published rows as
-they are.  The refreshed table is written as a new version and swapped in.
+Beside the monthly table stands a small table of counted values per city and month.  New readings add to
+it, and the monthly table follows from it alone, moved medians and trailing means included; readings that
+were counted before are not read again.
 """
 
 from __future__ import annotations
@@ -12,43 +10,39 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airpanel.operators.enrich import daily_table
-from airpanel.operators.joins import bounded_broadcast
-from airpanel.operators.rollups import MONTHLY_COLUMNS, monthly_summary
+from airpanel.functions.numeric import moment
+from airpanel.operators.joins import stored_lookup
+from airpanel.operators.month_values import added, month_values, monthly_from_values
 from airpanel.plans.publish import new_run_id, publish_table
 
 
-def touched_cities(new_readings: DataFrame) -> DataFrame:
-    """Distinct non-null cities that received new rows."""
-    return new_readings.where(F.col("city").isNotNull()).select("city").distinct()
+def values_table(table: str) -> str:
+    """Name of the counted values behind the monthly ``table``."""
+    return f"{table}_values"
 
 
-def refresh_monthly(
-    spark: SparkSession,
-    table: str,
-    all_readings: DataFrame,
-    new_readings: DataFrame,
-    root: str,
-    run_id: str | None = None,
-) -> DataFrame:
-    """Bring the published monthly ``table`` up to date with ``new_readings``.
+def _publish(values: DataFrame, table: str, root: str, run_id: str | None) -> DataFrame:
+    """Publish the monthly table, then the values behind it.
 
-    ``all_readings`` holds every reading including the new ones.  Only the
-    touched cities are recomputed; the result equals a full rebuild.
+    In this order a run that stops in between can simply be repeated: it starts from the old values again.
     """
-    touched = bounded_broadcast(touched_cities(new_readings))
-    current = spark.table(table)
-    kept = current.join(touched, "city", "left_anti")
-    rebuilt = monthly_summary(daily_table(all_readings.join(touched, "city", "left_semi")))
-    refreshed = kept.select(*MONTHLY_COLUMNS).unionByName(rebuilt.select(*MONTHLY_COLUMNS))
-    return publish_table(refreshed, table, root, run_id or new_run_id())
+    run_id, values = run_id or new_run_id(), stored_lookup(values)
+    monthly = publish_table(monthly_from_values(values), table, root, run_id)
+    publish_table(values, values_table(table), root, run_id)
+    return monthly
 
 
-def publish_then_refresh(
-    spark: SparkSession, readings: DataFrame, cutoff, table: str, root: str
-) -> DataFrame:
+def publish_monthly(readings: DataFrame, table: str, root: str, run_id: str | None = None) -> DataFrame:
+    """Publish the monthly table over ``readings`` so that it can be refreshed later."""
+    return _publish(month_values(readings), table, root, run_id)
+
+
+def refresh_monthly(spark: SparkSession, table: str, new_readings: DataFrame, root: str, run_id: str | None = None) -> DataFrame:
+    """Bring the published monthly ``table`` up to date with ``new_readings``; equals a full rebuild."""
+    return _publish(added(spark.table(values_table(table)), month_values(new_readings)), table, root, run_id)
+
+
+def publish_then_refresh(spark: SparkSession, readings: DataFrame, cutoff, table: str, root: str) -> DataFrame:
     """Publish the monthly table over rows received before ``cutoff``, then refresh it with the rest."""
-    cut = F.lit(cutoff).cast("timestamp_ntz")
-    publish_table(monthly_summary(daily_table(readings.where(F.col("received_at") < cut))), table, root)
-    new_rows = readings.where(F.col("received_at") >= cut)
-    return refresh_monthly(spark, table, readings, new_rows, root)
+    publish_monthly(readings.where(F.col("received_at") < moment(cutoff)), table, root)
+    return refresh_monthly(spark, table, readings.where(F.col("received_at") >= moment(cutoff)), root)

@@ -79,6 +79,12 @@ def read_city_day_csv(spark: SparkSession, path: str) -> ParsedFeed:
     return ParsedFeed(rows, bad)
 
 
+def upload_files(spark: SparkSession, path: str) -> DataFrame:
+    """One row per file under ``path``, subfolders included: its path and whole text."""
+    files = spark.read.option("recursiveFileLookup", True).text(path, wholetext=True)
+    return files.select(F.col("_metadata.file_path").alias("file_name"), "value")
+
+
 def read_upload_files(spark: SparkSession, path: str) -> ParsedFeed:
     """Read many small CSV upload files, each parsed by its own header.
 
@@ -87,10 +93,7 @@ def read_upload_files(spark: SparkSession, path: str) -> ParsedFeed:
     Suited to files of one city and month; large files belong to
     :func:`read_city_day_csv`.
     """
-    files = spark.read.text(path, wholetext=True).select(
-        F.col("_metadata.file_path").alias("file_name"), F.col("value")
-    )
-    lines = files.select(
+    lines = upload_files(spark, path).select(
         "file_name", F.posexplode(F.split(F.col("value"), "\n", -1)).alias("_pos", "line")
     ).select("file_name", (F.col("_pos") + 1).cast("bigint").alias("line_no"), "line")
     # A final newline leaves one empty trailing line, which parsing skips.

@@ -23,7 +23,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airpanel.operators.joins import bounded_broadcast
+from airpanel.operators.joins import stored_lookup
 
 # Header names of the wanted columns and the output column each becomes.
 FEED_COLUMNS = {
@@ -39,8 +39,8 @@ FEED_MEASURES = ["aqi", "pm25", "pm10", "no2"]
 # Field texts (after trimming) that stand for a missing value.
 NULL_TOKENS = ["", "NA", "NaN", "nan", "N/A", "null", "None"]
 
-# A comma outside double quotes: an even number of quotes follows it.
-_SPLIT_OUTSIDE_QUOTES = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# A field and the comma after it, read from left to right; commas inside double quotes belong to the field.
+_FIELD = '((?:[^",]++|"[^"]*+")*+),'
 PLAIN_DECIMAL = r"^[+-]?(\d+(\.\d*)?|\.\d+)$"
 ISO_DATE = r"^\d{4}-\d{2}-\d{2}$"
 
@@ -63,11 +63,11 @@ def raw_fields(text: Column) -> Column:
     """Split a CSV line on commas outside double quotes, keeping fields as written.
 
     Lines without a quote (nearly all) use a plain split; only quoted lines
-    pay for the quote-aware pattern.
+    pay for the quote-aware pattern.  A line that leaves a quote open has no fields.
     """
-    return F.when(F.instr(text, '"') == 0, F.split(text, ",", -1)).otherwise(
-        F.split(text, _SPLIT_OUTSIDE_QUOTES, -1)
-    )
+    quotes = F.length(text) - F.length(F.replace(text, F.lit('"'), F.lit("")))
+    fields = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(_FIELD), F.lit(1))
+    return F.when(F.instr(text, '"') == 0, F.split(text, ",", -1)).when(quotes % 2 == 0, fields)
 
 
 def clean_field(f: Column) -> Column:
@@ -83,7 +83,7 @@ def split_fields(text: Column) -> Column:
     return F.transform(raw_fields(text), clean_field)
 
 
-def _headers(lines: DataFrame) -> DataFrame:
+def file_headers(lines: DataFrame) -> DataFrame:
     """One row per file: field count of its header and the position of each wanted column."""
     head = lines.where(F.col("line_no") == 1).select(
         "file_name",
@@ -100,17 +100,15 @@ def _field_text(out: str) -> Column:
     return F.when(~value.isin(*NULL_TOKENS), value)
 
 
-def classify_lines(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
-    """Every line after the header, with its parsed fields and an ``_ok`` flag.
+def classify_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
+    """Every line with its parsed fields and an ``_ok`` flag, headers included.
 
     Adds ``_text`` (the line without a final carriage return), ``_data``
     (true for non-empty data lines) and the typed output columns.  The
     verdict and typed values come out of a one-element generator, so later
     filters on them stay above it and each line is split and checked once.
     """
-    # One row per file: broadcast when the file count allows, else a shuffle join.
-    headers = headers if headers is not None else bounded_broadcast(_headers(lines))
-    body = lines.where(F.col("line_no") > 1).withColumn("_text", _strip_line_end(F.col("line")))
+    body = lines.withColumn("_text", _strip_line_end(F.col("line")))
     joined = body.join(headers, "file_name", "left").withColumn("_fields", raw_fields(F.col("_text")))
     outs = list(FEED_COLUMNS.values())
     texts = joined.select(
@@ -141,19 +139,19 @@ def classify_lines(lines: DataFrame, headers: DataFrame | None = None) -> DataFr
         "line_no",
         "line",
         "_text",
-        (F.col("_text") != "").alias("_data"),
+        ((F.col("line_no") > 1) & (F.col("_text") != "")).alias("_data"),
         F.inline(F.array(verdict)),
     )
 
 
-def parse_feed(lines: DataFrame, keep_lookup: bool = True) -> ParsedFeed:
-    """Split uploaded lines into typed readings and quarantined bad lines.
+def parse_feed(lines: DataFrame) -> ParsedFeed:
+    """Split uploaded lines into typed readings and quarantined bad lines."""
+    return parse_lines(lines, stored_lookup(file_headers(lines)))
 
-    ``keep_lookup=False`` recomputes the per-file header lookup instead of
-    caching it, for input that is already cached.
-    """
-    headers = bounded_broadcast(_headers(lines), persist=keep_lookup)
-    classified = classify_lines(lines, headers).where(F.col("_data"))
+
+def parse_lines(lines: DataFrame, headers: DataFrame) -> ParsedFeed:
+    """Like :func:`parse_feed`, with the files' :func:`file_headers` given."""
+    classified = classify_lines(lines.where(F.col("line_no") > 1), headers).where(F.col("_data"))
     rows = classified.where(F.col("_ok")).select(*PARSED_COLUMNS)
     bad = classified.where(~F.col("_ok")).select("file_name", "line_no", "line")
     return ParsedFeed(rows, bad)
@@ -171,8 +169,7 @@ def feed_bad_lines(lines: DataFrame) -> DataFrame:
 
 def feed_file_report(lines: DataFrame) -> DataFrame:
     """Validation summary per uploaded file: data, parsed and bad lines, repeats, date range."""
-    headers = bounded_broadcast(_headers(lines))
-    classified = classify_lines(lines, headers)
+    classified = classify_lines(lines, stored_lookup(file_headers(lines)))
     data = F.col("_data")
     parsed = data & F.col("_ok")
     per_file = classified.groupBy("file_name").agg(
@@ -184,16 +181,9 @@ def feed_file_report(lines: DataFrame) -> DataFrame:
         F.min(F.when(parsed, F.col("reading_date"))).alias("first_date"),
         F.max(F.when(parsed, F.col("reading_date"))).alias("last_date"),
     )
-    # Every file with a header or a data line; the header lookup already has one row per file.
-    report = headers.select("file_name").join(per_file, "file_name", "full_outer")
-    zero = F.lit(0).cast("bigint")
-    return report.select(
-        "file_name",
-        F.coalesce("data_lines", zero).alias("data_lines"),
-        F.coalesce("parsed", zero).alias("parsed"),
-        F.coalesce("bad", zero).alias("bad"),
-        F.coalesce("null_aqi", zero).alias("null_aqi"),
-        (F.coalesce("data_lines", zero) - F.coalesce("_distinct", zero)).cast("bigint").alias("repeated_lines"),
+    return per_file.select(
+        "file_name", "data_lines", "parsed", "bad", "null_aqi",
+        (F.col("data_lines") - F.col("_distinct")).cast("bigint").alias("repeated_lines"),
         "first_date",
         "last_date",
     )

@@ -4,7 +4,8 @@ Every random draw is a pure function of (seed, city, day, draw name): a
 64-bit hash mapped to a uniform in (0, 1), and two uniforms turned into a
 normal by the Box-Muller transform.  The rows are therefore identical for
 the same parameters whatever the partitioning, and generation runs in
-parallel with no shuffle: each profile row expands into its run of days.
+parallel: cities are split into runs of days, which are dealt to tasks
+before they expand.
 """
 
 from __future__ import annotations
@@ -15,6 +16,8 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from airpanel.session import default_parallelism
+
 _TWO_53 = float(2**53)
 
 
@@ -42,6 +45,7 @@ def synthetic_readings(
     seed: int = 42,
     blank_rate: float = 0.05,
     aqi_floor: float = 10.0,
+    days_per_run: int = 366,
 ) -> DataFrame:
     """One row per profile city and day from ``start`` for ``days`` days.
 
@@ -51,10 +55,14 @@ def synthetic_readings(
     ``blank_rate`` (the PM values keep the pre-blanking AQI).
     """
     start_col = F.to_date(F.lit(str(start)))
-    cities = profiles.select("city", "aqi_mean", "aqi_sd").repartition("city")
-    expanded = cities.select(
+    runs = profiles.select(
+        "city", "aqi_mean", "aqi_sd", F.explode(F.sequence(F.lit(0), F.lit(days - 1), F.lit(days_per_run))).alias("_from")
+    )
+    tasks = default_parallelism(profiles.sparkSession) * 2
+    last = F.least(F.col("_from") + days_per_run, F.lit(days)) - 1
+    expanded = runs.repartition(tasks, "city", "_from").select(
         "city", "aqi_mean", "aqi_sd",
-        F.explode(F.sequence(start_col, F.date_add(start_col, days - 1))).alias("reading_date"),
+        F.explode(F.sequence(F.date_add(start_col, F.col("_from")), F.date_add(start_col, last))).alias("reading_date"),
     )
     aqi = F.greatest(F.lit(aqi_floor), _round1(_normal(seed, "aqi", F.col("aqi_mean"), F.col("aqi_sd"))))
     staged = expanded.withColumn("_aqi", aqi)

@@ -1,13 +1,11 @@
-"""Streaming ingestion of uploaded CSV files, whole files at a time.
-
-Each arriving file must hold whole upload files (every line of an upload,
-header included, arrives in the same file), so each micro-batch holds
-whole upload files.  It is parsed with the batch
-parser; parsed rows and quarantined lines are written into the batch's own
-folders (replaced if the batch is replayed after a restart).  A file that
-already landed in an earlier batch is skipped, so each file contributes
-once even if it is delivered again; a small log of landed file names per
-batch keeps that check from re-reading the landed rows.
+"""Streaming ingestion of uploaded CSV files.
+
+Arriving lines are parsed with the batch parser; parsed rows and quarantined
+lines are written into the batch's own folders (replaced if the batch is
+replayed after a restart).  A log of landed line numbers keeps every line from
+landing twice, however often its upload is sent.  An upload may arrive in parts:
+the log keeps headers for later parts, and lines that came before their header
+wait in it.
 """
 
 from __future__ import annotations
@@ -17,9 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from airpanel.sources.feed import PARSED_COLUMNS, parse_feed
+from airpanel.sources.feed import PARSED_COLUMNS, file_headers, parse_lines
 from airpanel.sources.tables import FEED_LINES_SCHEMA
-from airpanel.streaming.sinks import BATCH_COLUMN, batch_folder, write_batch
+from airpanel.streaming.sinks import BATCH_COLUMN, batch_folder, read_batches, write_batch
 
 
 def feed_stream(spark: SparkSession, folder: str, file_glob: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -32,17 +30,8 @@ def feed_stream(spark: SparkSession, folder: str, file_glob: str | None = None,
     return reader.parquet(folder)
 
 
-def _files_log(landing: str) -> str:
-    return f"{landing.rstrip('/')}/_files"
-
-
-def _landed_files(spark: SparkSession, landing: str, before_batch: int) -> DataFrame | None:
-    """Names of files landed by earlier batches, from the compact per-batch file log."""
-    try:
-        landed = spark.read.parquet(_files_log(landing))
-    except Exception:
-        return None
-    return landed.where(F.col(BATCH_COLUMN) < before_batch).select("file_name")
+def _lines_log(landing: str) -> str:
+    return f"{landing.rstrip('/')}/_lines"
 
 
 def start_feed_ingest(
@@ -51,17 +40,24 @@ def start_feed_ingest(
     """Parse arriving upload files into ``landing`` and quarantine bad lines."""
 
     def _ingest(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        kept = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        log = read_batches(batch.sparkSession, _lines_log(landing), FEED_LINES_SCHEMA).where(F.col(BATCH_COLUMN) < batch_id)
+        fresh = batch.dropDuplicates(["file_name", "line_no"]).join(log, ["file_name", "line_no"], "left_anti")
+        fresh = fresh.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            landed = _landed_files(spark, landing, batch_id)
-            fresh = kept if landed is None else kept.join(landed, "file_name", "left_anti")
-            parsed = parse_feed(fresh, keep_lookup=False)
+            is_header = F.col("line_no") == 1
+            headers = file_headers(log.where(is_header).select(*fresh.columns).unionByName(fresh.where(is_header)))
+            # Only waiting lines have their text in the log; they land with their header.
+            waiting = log.where(~is_header & F.col("line").isNotNull()).select(*fresh.columns)
+            ready = waiting.join(fresh.where(is_header), "file_name", "left_semi").unionByName(fresh.join(headers, "file_name", "left_semi"))
+            parsed = parse_lines(ready, headers)
             write_batch(parsed.rows, landing, batch_id)
             write_batch(parsed.bad_lines, quarantine, batch_id)
-            write_batch(fresh.select("file_name").distinct(), _files_log(landing), batch_id)
+            with_header = headers.select("file_name", F.lit(True).alias("_known"))
+            seen = fresh.join(with_header, "file_name", "left")
+            keep = F.when(is_header | F.col("_known").isNull(), F.col("line"))
+            write_batch(seen.select("file_name", "line_no", keep.alias("line")), _lines_log(landing), batch_id)
         finally:
-            kept.unpersist()
+            fresh.unpersist()
 
     writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(_ingest)
     writer = writer.trigger(availableNow=True) if available_now else writer

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from airpanel.functions.numeric import round_away, round_even
 from airpanel.operators import analytics, quality, rollups
 from airpanel.operators.enrich import daily_table
 from tests.builders import annual_rows, monthly_rows, readings
@@ -94,15 +93,6 @@ def test_annual_is_mean_of_monthly_means(spark):
     assert rollups.annual_summary(monthly).first().annual_avg_aqi == 150.0
 
 
-def test_rounding_rules(spark):
-    df = spark.createDataFrame([("0.125",), ("1.015",), ("0.25",), ("-0.25",), ("-0.04",)], "x string")
-    dec = F.col("x").cast("decimal(18,4)")
-    got = df.select(round_even(dec, 2).alias("e"), round_away(dec, 1).alias("a")).collect()
-    assert [r.e for r in got] == [0.12, 1.02, 0.25, -0.25, -0.04]
-    assert [r.a for r in got] == [0.1, 1.0, 0.3, -0.3, 0.0]
-    assert str(got[4].a) == "0.0"
-
-
 def test_rank_ties_share_a_rank_and_leave_a_gap(spark):
     annual = annual_rows(spark, [("A", 2023, 100.0), ("B", 2023, 100.0), ("C", 2023, 50.0), ("D", 2023, None)])
     got = {r.city: r.rank for r in analytics.annual_rank(annual).collect()}

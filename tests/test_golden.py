@@ -8,12 +8,8 @@ from airpanel.operators import analytics, rollups
 from airpanel.operators.enrich import daily_table
 from airpanel.sources.synthetic import synthetic_readings
 
-# Made-up level and spread profiles for ten cities, for the test.
-PROFILES = [
-    ("Delhi", 180.0, 60.0), ("Mumbai", 95.0, 30.0), ("Bengaluru", 75.0, 25.0), ("Chennai", 90.0, 28.0),
-    ("Hyderabad", 85.0, 27.0), ("Kolkata", 140.0, 45.0), ("Pune", 80.0, 24.0), ("Ahmedabad", 120.0, 40.0),
-    ("Jaipur", 110.0, 35.0), ("Lucknow", 155.0, 50.0),
-]
+# Level and spread of ten invented cities.
+PROFILES = [(f"City {i}", 60.0 + 13 * i, 20.0 + 4 * i) for i in range(10)]
 
 # An annual table for one year (city, annual mean, poor days), with the rank,
 # national label, quarter and percent difference from Delhi each must get.
@@ -42,14 +38,14 @@ def test_ten_cities_one_year_give_the_expected_row_counts(spark):
         analytics.city_average(monthly).count(),
         analytics.annual_rank(annual).count(),
         analytics.worst_month(monthly).count(),
-        analytics.monthly_change(monthly, "Delhi").count(),
+        analytics.monthly_change(monthly, "City 3").count(),
         analytics.versus_national(annual).count(),
         analytics.season_pivot(monthly).count(),
         analytics.annual_quartile(annual).count(),
-        analytics.versus_anchor(annual, "Delhi").count(),
+        analytics.versus_anchor(annual, "City 3").count(),
         analytics.season_summary(monthly).count(),
         analytics.top_cities(annual, 3).count(),
-        analytics.city_lookup(annual, "Bengaluru").count(),
+        analytics.city_lookup(annual, "City 5").count(),
     ]
     assert counts == [3650, 120, 10, 10, 10, 10, 12, 10, 10, 10, 9, 4, 3, 1]
     assert daily.where(F.col("aqi").isNull()).count() == 0
