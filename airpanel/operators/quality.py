@@ -6,7 +6,10 @@ never lands whole on one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airpanel.functions.numeric import exact_mean, moment, nan_to_null
@@ -119,17 +122,18 @@ def exact_dedup(readings: DataFrame) -> DataFrame:
 def duplicate_key_report(readings: DataFrame, keys=("station_id", "reading_date")) -> DataFrame:
     """Keys reported more than once: rows, distinct versions and arrival span.
 
-    Versions are counted by first collapsing identical rows, so no distinct
-    count over whole rows is needed.
+    Keys are counted first; only rows of the few that repeat are compared in full.
     """
-    versions = readings.groupBy(*readings.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    repeated = readings.groupBy(*keys).agg(F.count("*").alias("_n")).where("_n > 1").select(*(F.col(k).alias(f"_{k}") for k in keys))
+    same_key = reduce(and_, (F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys))
+    versions = readings.join(repeated, same_key, "left_semi").groupBy(*readings.columns).agg(F.count("*").alias("_copies"))
     per_key = versions.groupBy(*keys).agg(
         F.sum("_copies").cast("bigint").alias("rows"),
         F.count(F.lit(1)).cast("bigint").alias("versions"),
         F.min("received_at").alias("first_received"),
         F.max("received_at").alias("last_received"),
     )
-    return per_key.where(F.col("rows") > 1)
+    return per_key
 
 
 def unknown_cities(readings: DataFrame, cities: DataFrame) -> DataFrame:
@@ -169,17 +173,15 @@ def version_order(columns, keys=("station_id", "reading_date")) -> F.Column:
 def latest_versions(readings: DataFrame, keys=("station_id", "reading_date")) -> DataFrame:
     """Latest version per key: largest ``received_at``, then largest ``source_file``.
 
-    One aggregation per key with ``max_by`` over the ordering; rows with a
-    null key are left out.
+    Rows with a null key are left out.  Each task keeps only its own first row
+    of a key before the shuffle, so a key sent many times stays small.
     """
     cols = readings.columns
     present = readings
     for k in keys:
         present = present.where(F.col(k).isNotNull())
-    order = version_order(cols, keys)
-    row = F.struct(*[F.col(c) for c in cols])
-    latest = present.groupBy(*keys).agg(F.max_by(row, order).alias("_row"))
-    return latest.select(*[F.col("_row")[c].alias(c) for c in cols])
+    newest_first = Window.partitionBy(*keys).orderBy(version_order(cols, keys).desc())
+    return present.withColumn("_place", F.row_number().over(newest_first)).where("_place = 1").select(*cols)
 
 
 def latest_as_of(readings: DataFrame, as_of) -> DataFrame:
