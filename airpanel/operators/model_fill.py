@@ -31,11 +31,14 @@ def estimated_aqi(readings: DataFrame, learn_from: Column) -> DataFrame:
     def prepared(df: DataFrame) -> DataFrame:
         df = df.join(levels, "city", "left").withColumn("_level", F.coalesce("_level", mean["aqi"]))
         usual = {c: F.col("_level") * F.coalesce(F.try_divide(mean[c], mean["aqi"]), F.lit(0.0)) for c in POLLUTANTS}
-        return df.withColumns({f"_{c}": F.coalesce(c, usual[c]) for c in POLLUTANTS} | {f"_no_{c}": F.when(F.col(c).isNull(), F.col("_level")).otherwise(0.0) for c in POLLUTANTS})
+        present = {f"_{c}": F.coalesce(c, usual[c]) for c in POLLUTANTS}
+        absent = {f"_no_{c}": F.when(F.col(c).isNull(), F.col("_level")).otherwise(0.0) for c in POLLUTANTS}
+        return df.withColumns(present | absent)
 
     inputs = ["_level", *(f"_{c}" for c in POLLUTANTS), *(f"_no_{c}" for c in POLLUTANTS)]
     out = [*readings.columns, "estimate"]
     if known.isEmpty():
         return rows.withColumn("estimate", F.lit(0.0)).select(*out)
-    model = Pipeline(stages=[VectorAssembler(inputCols=inputs, outputCol="_inputs"), LinearRegression(featuresCol="_inputs", labelCol="aqi", predictionCol="_raw", solver="normal", regParam=1e-6)])
-    return model.fit(prepared(known)).transform(prepared(rows)).withColumn("estimate", F.greatest("_raw", F.lit(0.0))).select(*out)
+    regression = LinearRegression(featuresCol="_inputs", labelCol="aqi", predictionCol="_raw", solver="normal", regParam=1e-6)
+    model = Pipeline(stages=[VectorAssembler(inputCols=inputs, outputCol="_inputs"), regression]).fit(prepared(known))
+    return model.transform(prepared(rows)).withColumn("estimate", F.greatest("_raw", F.lit(0.0))).select(*out)
