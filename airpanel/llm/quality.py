@@ -35,7 +35,7 @@ class Passages(NamedTuple):
 
 def passages(texts: list[bytes], length: int = 64, most_bytes: int = 1 << 20) -> Passages:
     """Cut each text into runs of ``length`` words and describe each; a text without words is one empty passage."""
-    parts = [_passages(texts[part], length) for part in blocks(texts, most_bytes)]
+    parts = [_passages(texts[part], length) for part in blocks(map(len, texts), most_bytes)]
     counts = np.concatenate([np.diff(p.first, append=len(p.features)) for p in parts])
     return Passages(np.concatenate([p.features for p in parts]), np.cumsum(counts) - counts)
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from airpanel.llm import copies, lines, packing, quality, repeats, sharding, simhash, subwords, toxicity, vectors
 from airpanel.llm.labelled import in_fold
-from airpanel.llm.tables import read_table
+from airpanel.sources.tables import read_table
 
 
 def _tokenizer(name: str) -> str:

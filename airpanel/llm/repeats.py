@@ -22,6 +22,8 @@ from airpanel.llm.words import Words, mixed
 
 #: Words in the run that stands for a window, and bits of the hash by which the shortest prefixes are weighed.
 RUN, CELL_BITS = 6, 12
+#: Pairs of a document's key and a value, many to a row.
+PAIRS = "task long, settled boolean, keys binary, values binary"
 _FACTORS = np.random.default_rng(17).integers(1, 1 << 63, 64).astype(np.uint64) | np.uint64(1)
 
 
@@ -108,6 +110,20 @@ def _joined(column: pa.ChunkedArray, kind: type) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), kind)
 
 
+def _one_row_per_key(found: DataFrame) -> DataFrame:
+    """``key`` and ``found``, all its values, from packed pairs dealt to tasks by key."""
+    gather = lambda table: _by_key(_joined(table["keys"], np.int64), _joined(table["values"], np.int64))
+    return found.groupBy("task").applyInArrow(gather, "key long, found binary")
+
+
+def _packed(data: bytes) -> bytes:
+    return len(data).to_bytes(8, "little") + pa.compress(data, "zstd", asbytes=True)
+
+
+def _unpacked(column: pa.ChunkedArray) -> pa.ChunkedArray:
+    return pa.chunked_array([[pa.decompress(x[8:], int.from_bytes(x[:8], "little"), "zstd", asbytes=True) for x in column.to_pylist()]], pa.binary())
+
+
 def possible_repeats(documents: DataFrame, length: int, tasks: int) -> DataFrame:
     """``key`` and ``found``: what stands for those of a document's windows that may occur in another document."""
 
@@ -144,10 +160,13 @@ def possible_repeats(documents: DataFrame, length: int, tasks: int) -> DataFrame
             first = np.flatnonzero(np.concatenate([[True], v[1:] != v[:-1]]))
             several = np.minimum.reduceat(k, first) < np.maximum.reduceat(k, first)
             shared = np.repeat(several, np.diff(np.append(first, len(v))))
-        return _by_key(k[shared | known], v[shared | known])
+        return _dealt_by_key(k[shared | known], v[shared | known], tasks)
+
+    return _one_row_per_key(documents.mapInArrow(ask, PAIRS).groupBy("task").applyInArrow(answer, PAIRS))
 
-    asked = documents.select("key", "text").mapInArrow(ask, "task long, settled boolean, keys binary, values binary")
-    return asked.groupBy("task").applyInArrow(answer, "key long, found binary")
+
+def _dealt_by_key(keys: np.ndarray, values: np.ndarray, tasks: int) -> pa.Table:
+    return pa.Table.from_batches([_dealt((keys.view(np.uint64) % np.uint64(tasks)).astype(np.int64), True, keys, values)])
 
 
 def _dealt(task: np.ndarray, settled: bool, keys: np.ndarray, values: np.ndarray) -> pa.RecordBatch:
@@ -164,16 +183,16 @@ def _dealt(task: np.ndarray, settled: bool, keys: np.ndarray, values: np.ndarray
 def repeated_windows(candidates: DataFrame, length: int, groups: Groups) -> DataFrame:
     """``key`` and ``found``: the starts of windows that also start in a document with a smaller id.
 
-    ``candidates`` has ``key``, ``doc_id``, ``text`` and ``found``, a list of what :func:`possible_repeats` found.
+    ``candidates`` has ``key``, ``doc_id``, ``text`` and ``found``, which comes from :func:`possible_repeats`.
     """
     schema = "task long, settled boolean, keys binary, ids binary, starts binary, suffixes binary"
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, texts in text_blocks(batches, 2 << 20):
+        for rows, texts in text_blocks(batches):
             words = Words([b" ".join(t.split()) for t in texts])
             at, value, hashes = windows(words, length)
             row = words.row[at]
-            found = [np.frombuffer(b"".join(x), np.uint64) for x in rows.column("found").to_pylist()]
+            found = [np.frombuffer(x, np.uint64) for x in rows.column("found").to_pylist()]
             where = np.repeat(np.arange(len(found)), [len(x) for x in found]).astype(np.uint64)
             may = np.isin(mixed(value + row.astype(np.uint64) * _FACTORS[0]), mixed(np.concatenate(found) + where * _FACTORS[0]))
             at, row = at[may], row[may]
@@ -194,18 +213,18 @@ def repeated_windows(candidates: DataFrame, length: int, groups: Groups) -> Data
             first = np.flatnonzero(np.concatenate([[True], (task[1:] != task[:-1]) | (later[1:] != later[:-1])]))
             out = []
             for a, b in zip(first.tolist(), np.append(first[1:], len(task)).tolist()):
-                packed = b"" if later[a] else pa.compress(b"\n".join(suffixes[a:b]), "zstd", asbytes=True)
-                size = 0 if later[a] else sum(map(len, suffixes[a:b])) + b - a - 1
-                out.append((int(task[a]), bool(later[a]), keys[a:b].tobytes(), ids[a:b].tobytes(), starts[a:b].tobytes(), size.to_bytes(8, "little") + packed))
+                text = b"" if later[a] else b"\n".join(suffixes[a:b])
+                out.append((int(task[a]), bool(later[a]), *map(_packed, (keys[a:b].tobytes(), ids[a:b].tobytes(), starts[a:b].tobytes(), text))))
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), (pa.int64(), pa.bool_(), *[pa.binary()] * 4))],
                                              ["task", "settled", "keys", "ids", "starts", "suffixes"])
 
     def subtree(table: pa.Table) -> pa.Table:
         settled = table["settled"].to_numpy()
+        table = pa.table({c: _unpacked(table[c]) for c in ("keys", "ids", "starts", "suffixes")})
         done, open_ = table.filter(pa.array(settled)), table.filter(pa.array(~settled))
         leaves = []
-        for blob in open_["suffixes"].to_pylist():
-            leaves += pa.decompress(blob[8:], int.from_bytes(blob[:8], "little"), "zstd", asbytes=True).split(b"\n")
+        for suffixes in open_["suffixes"].to_pylist():
+            leaves += suffixes.split(b"\n")
         keys, ids, starts = (_joined(open_[c], np.int64) for c in ("keys", "ids", "starts"))
         later = np.zeros(len(leaves), bool)
         if leaves:
@@ -215,9 +234,10 @@ def repeated_windows(candidates: DataFrame, length: int, groups: Groups) -> Data
             deep = np.concatenate([[0], np.cumsum(pa.compute.not_equal(leaves[1:], leaves[:-1]).to_numpy(zero_copy_only=False))])
             least = np.minimum.reduceat(ids[order], np.flatnonzero(np.diff(deep, prepend=-1)))
             later[order] = ids[order] > least[deep]
-        return _by_key(np.concatenate([keys[later], _joined(done["keys"], np.int64)]), np.concatenate([starts[later], _joined(done["starts"], np.int64)]))
+        keys, starts = (np.concatenate([own[later], _joined(done[c], np.int64)]) for own, c in ((keys, "keys"), (starts, "starts")))
+        return _dealt_by_key(keys, starts, groups.total)
 
-    return candidates.mapInArrow(cut, schema).groupBy("task").applyInArrow(subtree, "key long, found binary")
+    return _one_row_per_key(candidates.mapInArrow(cut, schema).groupBy("task").applyInArrow(subtree, PAIRS))
 
 
 def without(text: bytes, starts: np.ndarray, length: int) -> tuple[bytes, int, int]:
@@ -234,7 +254,7 @@ def without(text: bytes, starts: np.ndarray, length: int) -> tuple[bytes, int, i
     return text[: first[0]] + b"".join(text[first[a] : after[b - 1]] for a, b in zip(turn[::2], turn[1::2])), n, int(gone.sum())
 
 
-def remove_repeats(documents: DataFrame, length: int = 13, suffixes_at_once: int = 2_000_000) -> DataFrame:
+def remove_repeats(documents: DataFrame, length: int = 13, suffixes_at_once: int = 500_000) -> DataFrame:
     """All rows with their columns, their ``text`` without repeated passages, ``n_words`` and ``n_removed``.
 
     A word goes if some ``length`` consecutive words around it also start in a document with a smaller
@@ -252,10 +272,11 @@ def remove_repeats(documents: DataFrame, length: int = 13, suffixes_at_once: int
     digests = texts.select("key", "doc_id", F.sha2("text", 256).alias("digest")).where("digest is not null")
     originals = digests.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1")
     copies = digests.join(originals, "digest").where("doc_id > first").select("key").distinct()
+    # All three joins below take the same columns of the texts, so that Spark shuffles them only once.
     unique = texts.join(copies, "key", "left_anti")
-    may = possible_repeats(unique, length, groups.total).groupBy("key").agg(F.collect_list("found").alias("found"))
-    found = repeated_windows(texts.join(may, "key"), length, groups).groupBy("key").agg(F.collect_list("found").alias("found"))
-    found = found.select("key", "found", F.lit(False).alias("copy")).unionByName(copies.select("key", F.lit(None).cast("array<binary>").alias("found"), F.lit(True).alias("copy")))
+    may = possible_repeats(unique, length, groups.total)
+    found = repeated_windows(texts.join(may, "key"), length, groups).withColumn("copy", F.lit(False))
+    found = found.unionByName(copies.select("key", F.lit(None).cast("binary").alias("found"), F.lit(True).alias("copy")))
 
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, block in text_blocks(batches):
@@ -265,7 +286,7 @@ def remove_repeats(documents: DataFrame, length: int = 13, suffixes_at_once: int
                     n = len(text.split())
                     out.append((b"", n, n) if n >= length else (text, n, 0))
                 elif found:
-                    out.append(without(text, np.frombuffer(b"".join(found), np.int64), length))
+                    out.append(without(text, np.frombuffer(found, np.int64), length))
                 else:
                     out.append((text, len(text.split()), 0))
             kept, n_words, n_removed = zip(*out)

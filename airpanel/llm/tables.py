@@ -1,12 +1,13 @@
-"""Small helpers shared by the text operators: reading tables, cutting lineage, walking Arrow batches."""
+"""Small helpers shared by the text operators: cutting lineage and walking texts in bounded blocks."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow.compute
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airpanel.session import fresh_work_path
@@ -15,10 +16,6 @@ UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 LOWER = UPPER.lower()
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{tables_dir}/{name}.parquet")
-
-
 def store(df: DataFrame) -> DataFrame:
     """Write ``df`` once to the shared work folder and read it back.
 
@@ -31,16 +28,20 @@ def store(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def blocks(texts: list[bytes], most_bytes: int) -> Iterator[slice]:
+def blocks(sizes: Iterable[int], most_bytes: int) -> Iterator[slice]:
     """Consecutive texts of at most ``most_bytes`` together; a single longer text is a block of its own."""
-    first, size = 0, 0
-    for i, text in enumerate(texts):
-        if i > first and size + len(text) > most_bytes:
+    first, size, end = 0, 0, 0
+    for i, own in enumerate(sizes):
+        if i > first and size + own > most_bytes:
             yield slice(first, i)
             first, size = i, 0
-        size += len(text)
-    if first < len(texts):
-        yield slice(first, len(texts))
+        size, end = size + own, i + 1
+    if first < end:
+        yield slice(first, end)
+
+
+def _text_slices(column: pa.Array, most_bytes: int) -> Iterator[slice]:
+    return blocks(pa.compute.binary_length(column).fill_null(0).to_pylist(), most_bytes)
 
 
 def utf8(column: pa.Array) -> list[bytes]:
@@ -48,12 +49,12 @@ def utf8(column: pa.Array) -> list[bytes]:
     return [t or b"" for t in column.cast(pa.binary()).to_pylist()]
 
 
-def text_blocks(batches: Iterator[pa.RecordBatch], most_bytes: int = 4 << 20) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
+def text_blocks(batches: Iterator[pa.RecordBatch], most_bytes: int = 2 << 20) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
     """Rows with the texts of their column ``text``, in blocks that bound what a task holds at once."""
     for batch in batches:
-        texts = utf8(batch.column("text"))
-        for part in blocks(texts, most_bytes):
-            yield batch.slice(part.start, part.stop - part.start), texts[part]
+        for part in _text_slices(batch.column("text"), most_bytes):
+            rows = batch.slice(part.start, part.stop - part.start)
+            yield rows, utf8(rows.column("text"))
 
 
 def text_function(values: Callable[[list[bytes]], np.ndarray], most_bytes: int = 1 << 20) -> Callable[[Column], Column]:
@@ -61,7 +62,7 @@ def text_function(values: Callable[[list[bytes]], np.ndarray], most_bytes: int =
 
     @F.arrow_udf("double")
     def run(texts: pa.Array) -> pa.Array:
-        texts = utf8(texts)
-        return pa.array(np.concatenate([np.zeros(0), *(values(texts[part]) for part in blocks(texts, most_bytes))]))
+        parts = (utf8(texts[part]) for part in _text_slices(texts, most_bytes))
+        return pa.array(np.concatenate([np.zeros(0), *map(values, parts)]))
 
     return run

@@ -65,7 +65,7 @@ class TextNetwork:
     def _read(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The buckets of all words, and the text that each is in."""
         found = []
-        for part in blocks(texts, 1 << 20):
+        for part in blocks(map(len, texts), 1 << 20):
             words = Words(texts[part])
             found.append((self._buckets(words), (words.row + part.start).astype(np.int32)))
         return np.concatenate([b for b, _ in found], axis=1), np.concatenate([row for _, row in found])

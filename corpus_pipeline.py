@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airpanel.llm import lines, packing, quality, repeats, simhash
-from airpanel.llm.tables import read_table, store
+from airpanel.llm.tables import store
+from airpanel.sources.tables import read_table
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
