@@ -189,7 +189,8 @@ def _encode_giant(documents: DataFrame, model_file: str, chunk: int, schema: str
                 matrix[x, y] |= 1 << own.index((a, b))
             transfers.append(matrix)
         ends = [0, *(b for _, b in true_tokens(transfers, entries))]
-        return pa.table({"row": pa.array([table["row"][0].as_py()] * len(parts), pa.int64()), "part": pa.array(range(len(parts)), pa.int64()), "first": pa.array(ends[:-1], pa.int64()), "last": pa.array(ends[1:], pa.int64())})
+        columns = {"row": [table["row"][0].as_py()] * len(parts), "part": range(len(parts)), "first": ends[:-1], "last": ends[1:]}
+        return pa.table({name: pa.array(column, pa.int64()) for name, column in columns.items()})
 
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = subwords(model_file)

@@ -6,6 +6,8 @@ UTF-8 texts need no decoding.
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 import numpy as np
 
 _IS_SPACE = np.zeros(256, bool)
@@ -33,13 +35,13 @@ class Words:
     def hashes(self, trimmed: bool = False) -> np.ndarray:
         """A 64-bit hash of each word with A to Z lower-cased, if ``trimmed`` without the punctuation marks in it."""
         data = _LOWER[self.data]
-        up, down = _powers(len(data))
+        up, down = _powers(1 << max(16, len(data).bit_length()))
         if trimmed:
             letters = ~_IS_MARK[data]
             place = np.cumsum(letters) - letters
             codes = np.where(letters, _BYTE_CODES[data] * up[place], np.uint64(0))
         else:
-            place, codes = np.arange(len(data)), _BYTE_CODES[data] * up
+            place, codes = np.arange(len(data)), _BYTE_CODES[data] * up[: len(data)]
         sums = np.concatenate([[np.uint64(0)], np.cumsum(codes)])
         return mixed((sums[self.ends] - sums[self.starts]) * down[place[self.starts]])
 
@@ -51,13 +53,9 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ x >> np.uint64(32)
 
 
-def _powers(n: int, kept: dict = {}) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of an odd number and of its inverse modulo 2**64, kept for blocks of the usual size."""
-    if len(kept.get("up", ())) < n:
-        size = max(n, 1 << 16)
-        inverse = np.uint64(pow(int(_BASE), -1, 1 << 64))
-        up, down = (np.cumprod(np.concatenate([[np.uint64(1)], np.full(size - 1, x)])) for x in (_BASE, inverse))
-        if n > 16 << 20:
-            return up[:n], down[:n]
-        kept.update(up=up, down=down)
-    return kept["up"][:n], kept["down"][:n]
+@lru_cache(maxsize=1)
+def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of an odd number and of its inverse modulo 2**64; kept, since most blocks have one size."""
+    bases = _BASE, np.uint64(pow(int(_BASE), -1, 1 << 64))
+    up, down = (np.cumprod(np.concatenate([[np.uint64(1)], np.full(size - 1, x)])) for x in bases)
+    return up, down

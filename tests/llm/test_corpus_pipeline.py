@@ -8,6 +8,7 @@ from corpus_pipeline import STAGES, run
 def test_each_stage_does_its_part(spark, scratch):
     rng = random.Random(18)
     prose = lambda n: " ".join(rng.choice(["some", "plain", "words", "of", "text"]) + str(rng.randrange(500)) for _ in range(n))
+    # All texts are invented for the test.
     texts = [f"{prose(80)}\nSubscribe to our letter now\n{prose(60)}" for _ in range(240)]
     passage = prose(60)
     texts[10] += " " + passage
