@@ -94,14 +94,20 @@ def suffix_groups(documents: DataFrame, length: int, most: int) -> Groups:
     return Groups(first, splits, group + 1)
 
 
+def _new(*columns: np.ndarray) -> np.ndarray:
+    """Where a row differs from the one before it, the first row included."""
+    new = np.ones(len(columns[0]), bool)
+    new[1:] = np.any([c[1:] != c[:-1] for c in columns], axis=0)
+    return new
+
+
 def _by_key(keys: np.ndarray, values: np.ndarray) -> pa.Table:
     """One row per key with its distinct values as bytes."""
     order = np.lexsort((values, keys))
     keys, values = keys[order], values[order]
-    new = np.ones(len(keys), bool)
-    new[1:] = (keys[1:] != keys[:-1]) | (values[1:] != values[:-1])
+    new = _new(keys, values)
     keys, values = keys[new], values[new]
-    first = np.flatnonzero(np.diff(keys, prepend=keys[:1] - 1)) if len(keys) else np.zeros(0, np.int64)
+    first = np.flatnonzero(_new(keys))
     ends = np.append(first[1:], len(keys))
     return pa.table({"key": keys[first], "found": pa.array([values[a:b].tobytes() for a, b in zip(first, ends)], pa.binary())})
 
@@ -117,7 +123,7 @@ def _one_row_per_key(found: DataFrame) -> DataFrame:
 
 
 def _packed(data: bytes) -> bytes:
-    return len(data).to_bytes(8, "little") + pa.compress(data, "zstd", asbytes=True)
+    return len(data).to_bytes(8, "little") + pa.Codec("zstd", 9).compress(data, asbytes=True)
 
 
 def _unpacked(column: pa.ChunkedArray) -> pa.ChunkedArray:
@@ -132,47 +138,41 @@ def possible_repeats(documents: DataFrame, length: int, tasks: int) -> DataFrame
             words = Words(texts)
             starts, value, _ = windows(words, length)
             row = words.row[starts]
-            new = np.ones(len(row), bool)
-            new[1:] = (value[1:] != value[:-1]) | (row[1:] != row[:-1])
+            new = _new(row, value)
             row, value = row[new], value[new]
             order = np.lexsort((row, value))
             row, value = row[order], value[order]
-            new = np.ones(len(row), bool)
-            new[1:] = (value[1:] != value[:-1]) | (row[1:] != row[:-1])
+            new = _new(row, value)
             row, value = row[new], value[new]
-            first = np.flatnonzero(np.concatenate([[True], value[1:] != value[:-1]])) if len(value) else np.zeros(0, np.int64)
+            first = np.flatnonzero(_new(value))
             count = np.diff(np.append(first, len(value)))
             known = np.repeat(count > 1, count)
             # Of texts that share a value here, two ask on, so that others hear of it.
             place = np.arange(len(value)) - np.repeat(first, count)
             keys = rows.column("key").to_numpy()[row]
-            for settled, own in ((False, place < 2), (True, known)):
-                task = (value[own] % np.uint64(tasks)).astype(np.int64) if not settled else np.full(own.sum(), abs(int(keys[0])) % tasks if len(keys) else 0)
-                yield _dealt(task, settled, keys[own], value[own])
+            asking = place < 2
+            yield _dealt(value[asking], tasks, False, keys[asking], value[asking])
+            yield _dealt(keys[known], tasks, True, keys[known], value[known])
 
     def answer(table: pa.Table) -> pa.Table:
         keys, values = _joined(table["keys"], np.int64), _joined(table["values"], np.uint64)
         settled = np.repeat(table["settled"].to_numpy(), [len(x) // 8 for x in table["keys"].to_pylist()])
         order = np.lexsort((keys, values))
         k, v, known = keys[order], values[order], settled[order]
-        shared = np.zeros(len(v), bool)
-        if len(v) > 1:
-            first = np.flatnonzero(np.concatenate([[True], v[1:] != v[:-1]]))
-            several = np.minimum.reduceat(k, first) < np.maximum.reduceat(k, first)
-            shared = np.repeat(several, np.diff(np.append(first, len(v))))
-        return _dealt_by_key(k[shared | known], v[shared | known], tasks)
+        first = np.flatnonzero(_new(v))
+        several = np.minimum.reduceat(k, first) < np.maximum.reduceat(k, first)
+        found = known | np.repeat(several, np.diff(np.append(first, len(v))))
+        return pa.Table.from_batches([_dealt(k[found], tasks, True, k[found], v[found])])
 
     return _one_row_per_key(documents.mapInArrow(ask, PAIRS).groupBy("task").applyInArrow(answer, PAIRS))
 
 
-def _dealt_by_key(keys: np.ndarray, values: np.ndarray, tasks: int) -> pa.Table:
-    return pa.Table.from_batches([_dealt((keys.view(np.uint64) % np.uint64(tasks)).astype(np.int64), True, keys, values)])
-
-
-def _dealt(task: np.ndarray, settled: bool, keys: np.ndarray, values: np.ndarray) -> pa.RecordBatch:
+def _dealt(by: np.ndarray, tasks: int, settled: bool, keys: np.ndarray, values: np.ndarray) -> pa.RecordBatch:
+    """Pairs of keys and values in one row for each task that ``by`` sends some to."""
+    task = (by.view(np.uint64) % np.uint64(tasks)).astype(np.int64)
     order = np.argsort(task, kind="stable")
     task, keys, values = task[order], keys[order], values[order]
-    first = np.flatnonzero(np.concatenate([[True], task[1:] != task[:-1]])) if len(task) else np.zeros(0, np.int64)
+    first = np.flatnonzero(_new(task))
     cuts = list(zip(first, np.append(first[1:], len(task))))
     return pa.RecordBatch.from_arrays([
         pa.array(task[first]), pa.array(np.full(len(first), settled)),
@@ -207,10 +207,10 @@ def repeated_windows(candidates: DataFrame, length: int, groups: Groups) -> Data
             np.minimum.at(least, same, ids)
             later = ids > least[same]
             task = np.where(later, abs(int(keys[0])) % groups.total, groups.of(hashes, at))
-            order = np.lexsort((same, task, later))
+            order = np.lexsort((at, task, later))  # neighbours in a text compress well together
             task, later, keys, ids, starts = (x[order] for x in (task, later, keys, ids, starts))
             suffixes = suffixes.take(pa.array(order)).to_pylist()
-            first = np.flatnonzero(np.concatenate([[True], (task[1:] != task[:-1]) | (later[1:] != later[:-1])]))
+            first = np.flatnonzero(_new(task, later))
             out = []
             for a, b in zip(first.tolist(), np.append(first[1:], len(task)).tolist()):
                 text = b"" if later[a] else b"\n".join(suffixes[a:b])
@@ -235,7 +235,7 @@ def repeated_windows(candidates: DataFrame, length: int, groups: Groups) -> Data
             least = np.minimum.reduceat(ids[order], np.flatnonzero(np.diff(deep, prepend=-1)))
             later[order] = ids[order] > least[deep]
         keys, starts = (np.concatenate([own[later], _joined(done[c], np.int64)]) for own, c in ((keys, "keys"), (starts, "starts")))
-        return _dealt_by_key(keys, starts, groups.total)
+        return pa.Table.from_batches([_dealt(keys, groups.total, True, keys, starts)])
 
     return _one_row_per_key(candidates.mapInArrow(cut, schema).groupBy("task").applyInArrow(subtree, PAIRS))
 
@@ -254,7 +254,7 @@ def without(text: bytes, starts: np.ndarray, length: int) -> tuple[bytes, int, i
     return text[: first[0]] + b"".join(text[first[a] : after[b - 1]] for a, b in zip(turn[::2], turn[1::2])), n, int(gone.sum())
 
 
-def remove_repeats(documents: DataFrame, length: int = 13, suffixes_at_once: int = 500_000) -> DataFrame:
+def remove_repeats(documents: DataFrame, length: int = 13, suffixes_at_once: int = 1_000_000) -> DataFrame:
     """All rows with their columns, their ``text`` without repeated passages, ``n_words`` and ``n_removed``.
 
     A word goes if some ``length`` consecutive words around it also start in a document with a smaller
