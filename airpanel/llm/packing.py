@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-import base64
+import json
+import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -12,30 +13,51 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from airpanel.llm.tables import store, text_blocks
 
 #: How the byte-level vocabulary splits text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Runs of blanks on which the fast encoder's pattern search gives up at some length.
+_LONG_BLANK = re.compile(r"\s{50000}")
+#: Bytes that a byte-level vocabulary writes as themselves; the others follow from character 256 on.
+_AS_THEMSELVES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 
 
 @lru_cache(maxsize=2)
-def encoder(ranks_file: str) -> tiktoken.Encoding:
-    """A byte-level BPE encoder from a file of base64 tokens and ranks; special tokens are ordinary text."""
-    with open(ranks_file, "rb") as lines:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+def encoder(tokenizer_file: str) -> Callable[[str], np.ndarray]:
+    """Encodes as the byte-level BPE tokenizer in this JSON file does, special tokens in a text included.
+
+    The same vocabulary runs several times faster as a table of ranks; only texts with an extremely long run
+    of blanks, which overflow its pattern search, go through the tokenizer itself.
+    """
+    with open(tokenizer_file) as file:
+        content = json.load(file)
+    special = {t["content"]: t["id"] for t in content["added_tokens"]}
+    others = (b for b in range(256) if b not in _AS_THEMSELVES)
+    byte = {chr(b): b for b in _AS_THEMSELVES} | {chr(256 + n): b for n, b in enumerate(others)}
+    ranks = {bytes(byte[c] for c in token): n for token, n in content["model"]["vocab"].items() if token not in special}
+    fast = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
+    exact = Tokenizer.from_file(tokenizer_file)
+
+    def encode(text: str) -> np.ndarray:
+        if len(text) >= 50_000 and _LONG_BLANK.search(text):
+            return np.array(exact.encode(text, add_special_tokens=False).ids, np.uint32)
+        return fast.encode_to_numpy(text, allowed_special="all")
+
+    return encode
 
 
-def token_pieces(documents: DataFrame, ranks_file: str, capacity: int, end_id: int = 0) -> DataFrame:
+def token_pieces(documents: DataFrame, tokenizer_file: str, capacity: int, end_id: int = 0) -> DataFrame:
     """Each document's token ids and an end id, cut where longer than ``capacity``; only the first piece may be shorter."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(ranks_file).encode_to_numpy
+        encode = encoder(tokenizer_file)
         for rows, texts in text_blocks(batches):
             found = []
             for doc_id, text in zip(rows.column("doc_id").to_pylist(), texts):
-                ids = np.append(encode(text.decode(), disallowed_special=()), end_id).astype("<u4")
+                ids = np.append(encode(text.decode()), end_id).astype("<u4")
                 start, piece = 0, 0
                 while start < len(ids):
                     length = (len(ids) - start) % capacity or capacity
@@ -76,7 +98,7 @@ def exchange(bins: list[list[int]], lengths: np.ndarray, capacity: int, patience
     The emptiest bin gives: one or two of its pieces move to another bin, or change places with a smaller
     piece there, or one piece changes places with two.  Each step takes the largest gain that fits and goes
     to a bin at least as full, which increases the sum of squared fills; the search ends after ``patience``
-    bins in a row that could not be emptied.
+    bins in a row that could not be emptied.  A bin offers its eight largest pieces: smaller ones rarely free it.
     """
     fill = np.array([int(lengths[b].sum()) for b in bins])
     under = [b for b in np.argsort(fill, kind="stable").tolist() if fill[b] < capacity]
@@ -152,7 +174,7 @@ def _one_for_two(own, size, owner, room) -> tuple[int, list, list, int]:
     return best
 
 
-def pack(documents: DataFrame, ranks_file: str, capacity: int = 2048, together: int = 20_000) -> DataFrame:
+def pack(documents: DataFrame, tokenizer_file: str, capacity: int = 2048, together: int = 20_000) -> DataFrame:
     """One row per piece: ``doc_id``, ``piece``, ``start``, ``length``, ``ids_crc32``, ``sequence_id`` and ``offset``.
 
     Documents end with token 0; only longer ones than ``capacity`` are cut.  Pieces are dealt evenly into
@@ -160,7 +182,7 @@ def pack(documents: DataFrame, ranks_file: str, capacity: int = 2048, together:
     less than one sequence per group.  A null text counts as empty and is a single end token.  Repeated
     rows are packed as often as they occur.
     """
-    pieces = store(token_pieces(documents, ranks_file, capacity))
+    pieces = store(token_pieces(documents, tokenizer_file, capacity))
     groups = 1 + pieces.count() // together
 
     def run(keys: tuple, table: pa.Table) -> pa.Table:

@@ -10,9 +10,9 @@ import numpy as np
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from airpanel.llm.packing import best_fit, exchange, pack
+from airpanel.llm.packing import best_fit, encoder, exchange, pack
 
-FOLDER = os.environ["TOKENIZER_DIR"]
+TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
 def test_pieces_and_places(spark):
@@ -20,9 +20,8 @@ def test_pieces_and_places(spark):
     words = ["apple", "Übung", "don't", "  ", "\n", "12345", "日本", "🙂", "--", "<|endoftext|>", "a" * 500]
     texts = [None, "", " ", "x" * 30_000, " " * 5000, *(" ".join(rng.choices(words, k=rng.randrange(300))) for _ in range(150))]
     df = spark.createDataFrame([(t, i, "a") for i, t in enumerate(texts)], "text string, doc_id long, length string")
-    rows = pack(df, os.path.join(FOLDER, "byte_bpe_50k.tiktoken"), 128, together=60).collect()
-    reference = Tokenizer.from_file(os.path.join(FOLDER, "byte_bpe_50k.json"))
-    reference.encode_special_tokens = True
+    rows = pack(df, TOKENIZER, 128, together=60).collect()
+    reference = Tokenizer.from_file(TOKENIZER)
     by_doc, by_sequence = defaultdict(list), defaultdict(list)
     for r in rows:
         by_doc[r.doc_id].append(r)
@@ -38,7 +37,14 @@ def test_pieces_and_places(spark):
         pieces.sort(key=lambda r: r.offset)
         assert pieces[0].offset == 0 and all(a.offset + a.length == b.offset for a, b in pairwise(pieces))
         assert pieces[-1].offset + pieces[-1].length <= 128
-    assert pack(df.where(F.lit(False)), os.path.join(FOLDER, "byte_bpe_50k.tiktoken")).count() == 0
+    assert pack(df.where(F.lit(False)), TOKENIZER).count() == 0
+
+
+def test_extremely_long_runs_encode_as_the_tokenizer_does():
+    encode, reference = encoder(TOKENIZER), Tokenizer.from_file(TOKENIZER)
+    for run, times in ((" ", 2_000_000), ("\n", 1_100_000), ("\u3000", 100_000), ("a", 200_000), ("!", 100_000)):
+        text = f"so{run * times}it <|endoftext|>"
+        assert encode(text).tolist() == reference.encode(text, add_special_tokens=False).ids
 
 
 def test_exchange_keeps_pieces_and_never_needs_more_bins():
