@@ -7,8 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airpanel.llm import copies, lines, packing, quality, repeats, sharding, simhash, subwords, toxicity, vectors
+from airpanel.llm import audit, copies, lines, manifest, packing, quality, repeats, sharding, simhash, subwords, toxicity, vectors
 from airpanel.llm.labelled import in_fold
+from airpanel.llm.tables import LOWER, UPPER
 from airpanel.sources.tables import read_table
 
 
@@ -47,7 +48,7 @@ def without_boilerplate(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents as pieces in training sequences of 2048 tokens."""
-    return packing.pack(read_table(spark, tables_dir, "documents"), _tokenizer("byte_bpe_50k.tiktoken"), 2048)
+    return packing.pack(read_table(spark, tables_dir, "documents"), _tokenizer("byte_bpe_50k.json"), 2048)
 
 
 def without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -77,3 +78,16 @@ def simhash_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents whose three-word SimHash fingerprints chain within three bits."""
     found = simhash.near_duplicates(read_table(spark, tables_dir, "documents"), words_per_shingle=3, most=3)
     return found.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def filter_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five quality filters remove from each language, in each of their 120 orders."""
+    return audit.filter_interactions(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
+
+
+def dataset_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's proof against the dataset's root, tried out on texts of which a third lost their capitals."""
+    tampered = F.when(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 0, F.translate("text", UPPER, LOWER)).otherwise(F.col("text"))
+    found = manifest.manifest(read_table(spark, tables_dir, "documents"), tampered)
+    siblings = F.array_join(F.transform("proof", lambda s: F.concat(s["before"], s["after"])), "")
+    return found.select("doc_id", "leaf", "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"), "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
