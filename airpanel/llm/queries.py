@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airpanel.llm import audit, copies, lines, manifest, packing, quality, repeats, sharding, simhash, subwords, toxicity, vectors
+from airpanel.llm import audit, copies, lines, manifest, packing, personal, quality, repeats, sharding, simhash, subwords, toxicity, vectors
 from airpanel.llm.labelled import in_fold
 from airpanel.llm.tables import LOWER, UPPER
 from airpanel.sources.tables import read_table
@@ -91,3 +91,13 @@ def dataset_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = manifest.manifest(read_table(spark, tables_dir, "documents"), tampered)
     siblings = F.array_join(F.transform("proof", lambda s: F.concat(s["before"], s["after"])), "")
     return found.select("doc_id", "leaf", "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"), "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All personal data of every document, with counts and a checksum of those of a fixed form."""
+    found = personal.identifiers(read_table(spark, tables_dir, "documents"))
+    kinds, other = F.lit(list(personal.KINDS)), len(personal.KINDS) - 1
+    known = F.filter("spans", lambda s: s["kind"] < other)
+    joined = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.get(kinds, s["kind"]), s["start"], s["end"])), ",")
+    counts = [F.size(F.filter("spans", lambda s: s["kind"] == k)).cast("long").alias(f"n_{name}") for k, name in enumerate(personal.KINDS[:other])]
+    return found.select("doc_id", *counts, F.sha2(joined(known), 256).alias("base_sha256"), joined(F.col("spans")).alias("spans"))

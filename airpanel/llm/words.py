@@ -6,18 +6,22 @@ UTF-8 texts need no decoding.
 
 from __future__ import annotations
 
+import re
 from functools import lru_cache
 
 import numpy as np
 
+#: Bytes that are hashed at once.
+BLOCK = 1 << 20
+_BLANK = re.compile(rb"[\x20\x09-\x0D]")
 _IS_SPACE = np.zeros(256, bool)
 _IS_SPACE[[0x20, *range(0x09, 0x0E)]] = True
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BYTE_CODES = np.random.default_rng(7).integers(1, 1 << 63, 256).astype(np.uint64)
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
-_IS_MARK = np.zeros(256, bool)
-_IS_MARK[list(b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~")] = True
+IS_MARK = np.zeros(256, bool)
+IS_MARK[list(b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~")] = True
 
 
 class Words:
@@ -33,17 +37,34 @@ class Words:
         self.row = np.searchsorted(text_ends, self.starts, "right")
 
     def hashes(self, trimmed: bool = False) -> np.ndarray:
-        """A 64-bit hash of each word with A to Z lower-cased, if ``trimmed`` without the punctuation marks in it."""
-        data = _LOWER[self.data]
-        up, down = _powers(1 << max(16, len(data).bit_length()))
-        if trimmed:
-            letters = ~_IS_MARK[data]
+        """A 64-bit hash of each word with A to Z lower-cased, if ``trimmed`` without the punctuation marks in it.
+
+        Sums over the bytes run on from block to block, so memory beyond the result does not follow the text.
+        """
+        up, down = _powers()
+        before, after, factor = (np.empty(len(self.starts), np.uint64) for _ in range(3))
+        total, scale = np.uint64(0), 1
+        for low in range(0, len(self.data), BLOCK):
+            data = _LOWER[self.data[low : low + BLOCK]]
+            letters = ~IS_MARK[data] if trimmed else np.ones(len(data), bool)
             place = np.cumsum(letters) - letters
-            codes = np.where(letters, _BYTE_CODES[data] * up[place], np.uint64(0))
-        else:
-            place, codes = np.arange(len(data)), _BYTE_CODES[data] * up[: len(data)]
-        sums = np.concatenate([[np.uint64(0)], np.cumsum(codes)])
-        return mixed((sums[self.ends] - sums[self.starts]) * down[place[self.starts]])
+            sums = np.concatenate([[np.uint64(0)], np.cumsum(np.where(letters, _BYTE_CODES[data] * up[place], np.uint64(0)))]) * np.uint64(scale) + total
+            own = slice(*np.searchsorted(self.starts, [low, low + len(data)]))
+            before[own] = sums[self.starts[own] - low]
+            factor[own] = down[place[self.starts[own] - low]] * np.uint64(pow(scale, -1, 1 << 64))
+            own = slice(*np.searchsorted(self.ends, [low, low + len(data)], "right"))
+            after[own] = sums[self.ends[own] - low]
+            total, scale = sums[-1], scale * pow(int(_BASE), int(letters.sum()), 1 << 64) % (1 << 64)
+        return mixed((after - before) * factor)
+
+
+def pieces(text: bytes, most: int = BLOCK) -> list[bytes]:
+    """The text cut behind blanks into pieces of about ``most`` bytes; a longer word stays whole."""
+    cuts = [0]
+    while len(text) - cuts[-1] > most:
+        blank = _BLANK.search(text, cuts[-1] + most)
+        cuts.append(blank.end() if blank else len(text))
+    return [text[a:b] for a, b in zip(cuts, [*cuts[1:], len(text)])]
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -54,8 +75,8 @@ def mixed(x: np.ndarray) -> np.ndarray:
 
 
 @lru_cache(maxsize=1)
-def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of an odd number and of its inverse modulo 2**64; kept, since most blocks have one size."""
+def _powers() -> tuple[np.ndarray, np.ndarray]:
+    """Powers of an odd number and of its inverse modulo 2**64."""
     bases = _BASE, np.uint64(pow(int(_BASE), -1, 1 << 64))
-    up, down = (np.cumprod(np.concatenate([[np.uint64(1)], np.full(size - 1, x)])) for x in bases)
+    up, down = (np.cumprod(np.concatenate([[np.uint64(1)], np.full(BLOCK - 1, x)])) for x in bases)
     return up, down
