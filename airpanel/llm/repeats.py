@@ -16,8 +16,9 @@ import pyarrow as pa
 import pyarrow.compute
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
-from airpanel.llm.tables import text_blocks
+from airpanel.llm.tables import own, store, text_blocks
 from airpanel.llm.words import Words, mixed
 
 #: Words in the run that stands for a window, and bits of the hash by which the shortest prefixes are weighed.
@@ -254,24 +255,26 @@ def without(text: bytes, starts: np.ndarray, length: int) -> tuple[bytes, int, i
     return text[: first[0]] + b"".join(text[first[a] : after[b - 1]] for a, b in zip(turn[::2], turn[1::2])), n, int(gone.sum())
 
 
-def remove_repeats(documents: DataFrame, length: int = 13, suffixes_at_once: int = 1_000_000) -> DataFrame:
-    """All rows with their columns, their ``text`` without repeated passages, ``n_words`` and ``n_removed``.
+def remove_repeats(documents: DataFrame, length: int = 13, suffixes_at_once: int = 1_000_000, counts: bool = True) -> DataFrame:
+    """All rows with their columns, their ``text`` without repeated passages, and with ``counts`` also ``n_words`` and ``n_removed``.
 
     A word goes if some ``length`` consecutive words around it also start in a document with a smaller
     ``doc_id``; all windows are judged on the input.  Words are split at blanks, tabs and line ends and
     compared unchanged.  Null texts have no words and stay null; a text may become empty.  A row without an
-    id comes after all others.  Repeated rows are one document.  Columns named ``n_words`` or ``n_removed`` are replaced.
+    id comes after all others.  Repeated rows are one document.  The counts replace columns of
+    their names; any other column may have any name and type.
     """
-    documents = documents.drop("n_words", "n_removed")
+    documents = documents.drop("n_words", "n_removed") if counts else documents
     names = documents.columns
     groups = suffix_groups(documents, length, suffixes_at_once)
     last = (1 << 63) - 1
     # A key for each id and text: equal rows share it, and so their result.
-    rest = F.struct(*(documents[c] for c in documents.columns if c != "text"))
+    rest = F.struct(*(own(c) for c in names if c != "text"))
     texts = documents.select(F.xxhash64("doc_id", "text").alias("key"), F.coalesce(F.col("doc_id").cast("long"), F.lit(last)).alias("doc_id"), "text", rest.alias("rest"))
     digests = texts.select("key", "doc_id", F.sha2("text", 256).alias("digest")).where("digest is not null")
     originals = digests.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1")
-    copies = digests.join(originals, "digest").where("doc_id > first").select("key").distinct()
+    # Stored, so that Spark can send them to all tasks, or split a digest that fills many rows.
+    copies = digests.join(store(originals), "digest").where("doc_id > first").select("key").distinct()
     # All three joins below take the same columns of the texts, so that Spark shuffles them only once.
     unique = texts.join(copies, "key", "left_anti")
     may = possible_repeats(unique, length, groups.total)
@@ -292,7 +295,8 @@ def remove_repeats(documents: DataFrame, length: int = 13, suffixes_at_once: int
             kept, n_words, n_removed = zip(*out)
             kept = pa.array(kept, pa.binary(), mask=rows.column("text").is_null().to_numpy(zero_copy_only=False)).cast(pa.string())
             columns = {c: kept if c == "text" else pa.compute.struct_field(rows.column("rest"), c) for c in names}
-            yield pa.RecordBatch.from_pydict(columns | {"n_words": pa.array(n_words, pa.int64()), "n_removed": pa.array(n_removed, pa.int64())})
+            found = {"n_words": pa.array(n_words, pa.int64()), "n_removed": pa.array(n_removed, pa.int64())}
+            yield pa.RecordBatch.from_pydict(columns | (found if counts else {}))
 
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in documents.schema)
-    return texts.join(found, "key", "left").mapInArrow(clean, f"{schema}, n_words long, n_removed long")
+    added = [StructField("n_words", LongType()), StructField("n_removed", LongType())] if counts else []
+    return texts.join(found, "key", "left").mapInArrow(clean, StructType([*documents.schema.fields, *added]))

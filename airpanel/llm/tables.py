@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airpanel.session import fresh_work_path
@@ -16,6 +17,14 @@ UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 LOWER = UPPER.lower()
 
 
+_recordings: list[list[str]] = []
+
+
+def own(name: str) -> Column:
+    """The column of exactly this name, whatever characters it has."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def store(df: DataFrame) -> DataFrame:
     """Write ``df`` once to the shared work folder and read it back.
 
@@ -24,10 +33,30 @@ def store(df: DataFrame) -> DataFrame:
     the real size.
     """
     path = fresh_work_path(df.sparkSession, "llm")
+    for made in _recordings:
+        made.append(path)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def recorded() -> Iterator[list[str]]:
+    """The folders of all tables that :func:`store` writes in the ``with`` block, in order."""
+    made: list[str] = []
+    _recordings.append(made)
+    try:
+        yield made
+    finally:
+        _recordings.remove(made)
+
+
+def remove_stored(spark: SparkSession, made: list[str]) -> None:
+    """Delete tables that :func:`store` wrote and that nothing reads any more."""
+    for path in made:
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def blocks(sizes: Iterable[int], most_bytes: int) -> Iterator[slice]:
     """Consecutive texts of at most ``most_bytes`` together; a single longer text is a block of its own."""
     first, size, end = 0, 0, 0

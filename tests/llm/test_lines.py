@@ -35,6 +35,16 @@ def test_lines_match_plain_counting(spark):
     assert drop_boilerplate(df.where(F.lit(False))).count() == 0
 
 
+def test_other_columns_pass_unchanged(spark):
+    df = spark.createDataFrame([(i, f"Menu\nown {i}", f"s{i}", 5, (i, "a"), 7) for i in range(6)],
+                               "doc_id long, text string, source string, gone int, `a.b c` struct<`x y`: int, z: string>, n_lines int")
+    found = drop_boilerplate(df, min_sites=5, counts=False)
+    assert found.columns == df.columns
+    rows = found.orderBy("doc_id").collect()
+    assert [r.text for r in rows] == ["Menu\nown 0", *(f"own {i}" for i in range(1, 6))]
+    assert [tuple(r)[3:] for r in rows] == [(5, (i, "a"), 7) for i in range(6)]
+
+
 def test_lines_near_the_threshold_are_counted_exactly(spark):
     seen = [(line, f"site {s}", line * 10_000 + s) for line in range(30) for s in range(1980 + line)]
     found = widespread_lines(spark.createDataFrame(seen, "line long, site string, place long"), min_sites=2000, precision=10)

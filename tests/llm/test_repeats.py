@@ -62,3 +62,11 @@ def test_spacing_of_kept_words_and_empty_tables(spark):
     found = check(spark, rows, 4)
     assert found.where("doc_id = 2").first().text == "  keep\nthis\tand  that "
     assert remove_repeats(found.where(F.lit(False))).count() == 0
+
+
+def test_other_columns_pass_unchanged(spark):
+    text = " ".join(map(str, range(20)))
+    df = spark.createDataFrame([(i, text, (i, "a"), 7) for i in range(2)], "doc_id long, text string, `a.b c` struct<`x y`: int, z: string>, n_words int")
+    found = remove_repeats(df, 13, counts=False)
+    assert found.columns == df.columns
+    assert sorted(tuple(r) for r in found.collect()) == [(0, text, (0, "a"), 7), (1, "", (1, "a"), 7)]
