@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airpanel.llm import lines, packing, quality, repeats, simhash
-from airpanel.llm.tables import store
+from airpanel.llm.tables import own, recorded, remove_stored, store
 from airpanel.sources.tables import read_table
 
 
@@ -26,18 +26,18 @@ def good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 def without_boilerplate(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Lines that stand on ten or more sources go, but for their first place."""
-    return lines.drop_boilerplate(docs, min_sites=10).select(*docs.columns)
+    return lines.drop_boilerplate(docs, min_sites=10, counts=False)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Of documents whose SimHash fingerprints chain within three bits, the one with the smallest id stays."""
     found = simhash.near_duplicates(docs, words_per_shingle=3, most=3)
-    return docs.join(found.where("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    return docs.join(found.where("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti").select(*map(own, docs.columns))
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Passages of 13 and more words that a document with a smaller id has go."""
-    return repeats.remove_repeats(docs, 13).select(*docs.columns)
+    return repeats.remove_repeats(docs, 13, counts=False)
 
 
 def packed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -55,8 +55,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All stages over ``documents``; the last one's result."""
-    docs = read_table(spark, tables_dir, "documents")
+    """All stages over ``documents``; the last one's result.
+
+    A stage's tables go once its successor's documents are written, but for those that the result reads.
+    """
+    docs, read = read_table(spark, tables_dir, "documents"), []
     for _, stage in STAGES[:-1]:
-        docs = store(stage(spark, docs, tables_dir))
+        with recorded() as made:
+            docs = store(stage(spark, docs, tables_dir))
+        remove_stored(spark, read + made[:-1])
+        read = made[-1:]
     return STAGES[-1][1](spark, docs, tables_dir)
