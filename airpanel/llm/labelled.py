@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airpanel.llm.tables import utf8
@@ -14,15 +14,19 @@ def in_fold(fold: int, folds: int) -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == fold, F.lit(False))
 
 
-def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, usable: Column, at_most: int) -> tuple[list[bytes], np.ndarray]:
-    """Up to ``at_most`` texts with their 0 or 1 label, the same ones on every run.
+def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, usable: Column, at_most: int, most_bytes: int = 64 << 20) -> tuple[list[bytes], np.ndarray]:
+    """Up to ``at_most`` texts of ``most_bytes`` together with their 0 or 1 label, the same ones on every run.
 
     Rows are chosen by a hash of ``doc_id`` among the labelled rows for which ``usable`` holds; only the
-    chosen texts reach the driver.
+    chosen texts reach the driver.  Texts of over an eighth of the limit are left out.
     """
     rows = labels.select(F.col("doc_id").alias("id"), F.col(label).cast("int").alias("label"), usable.alias("usable"))
     rows = rows.where("usable and label in (0, 1)").orderBy(F.xxhash64("id"), "id").limit(at_most)
-    table = documents.select("doc_id", "text").join(F.broadcast(rows), F.col("doc_id") == F.col("id")).select("id", "text", "label").toArrow()
+    texts = documents.select(F.col("doc_id").alias("id"), "text", F.coalesce(F.octet_length("text"), F.lit(0)).alias("size"))
+    sizes = texts.join(F.broadcast(rows), "id").select("id", "label", "size").where(F.col("size") <= most_bytes // 8)
+    so_far = F.sum("size").over(Window.orderBy(F.xxhash64("id"), "id"))  # over at most at_most rows
+    chosen = sizes.withColumn("so_far", so_far).where(F.col("so_far") <= most_bytes).select("id", "label").distinct()
+    table = texts.join(F.broadcast(chosen), "id").select("id", "text", "label").toArrow()
     table = table.sort_by("id")
     return utf8(table["text"].combine_chunks()), table["label"].to_numpy().astype(np.float64)
 

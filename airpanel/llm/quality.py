@@ -2,7 +2,8 @@
 
 Only whole documents carry labels.  Each document is a bag of passages; every passage is encoded, a gated
 attention decides how much it counts, and the weighted mean of the encodings gives the score.  So one long
-run of junk can decide about a document whose other passages are clean.
+run of junk can decide about a document whose other passages are clean.  Passages are told apart by their words, as
+far as these occur more in good or in bad documents, and by their look.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from airpanel.llm.labelled import Adam, labelled_sample, sigmoid
 from airpanel.llm.tables import blocks, text_function
-from airpanel.llm.words import Words
+from airpanel.llm.words import Words, pieces
 
 #: Byte classes that passages are described by: capitals, small letters, digits, sentence marks, other marks, bytes beyond ASCII.
 CLASSES = ("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz", "0123456789", ".,;:'\"-()?", "!#$%&*+/<=>@[\\]^_`{|}~")
@@ -33,14 +34,40 @@ class Passages(NamedTuple):
     first: np.ndarray
 
 
-def passages(texts: list[bytes], length: int = 64, most_bytes: int = 1 << 20) -> Passages:
+#: Bits of the hash by which words are known.
+WORD_BITS = 18
+
+
+def word_leanings(texts: list[bytes], labels: np.ndarray) -> np.ndarray:
+    """For each word hash, how much more often than by chance documents with the word are labelled 1."""
+    pairs = [np.zeros(0, np.int64)]
+    for part in blocks(map(len, texts), 1 << 20):
+        words = Words(texts[part])
+        pairs.append(np.unique((words.row + part.start) << WORD_BITS | _buckets(words.hashes(trimmed=True))))
+    pairs = np.concatenate(pairs)
+    word, text = pairs % (1 << WORD_BITS), pairs >> WORD_BITS
+    n, ones, share = np.bincount(word, minlength=1 << WORD_BITS), np.bincount(word, labels[text], minlength=1 << WORD_BITS), labels.mean()
+    return (ones - n * share) / np.sqrt(n * share * (1 - share) + 4)
+
+
+def _buckets(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> np.uint64(64 - WORD_BITS)).astype(np.int64)
+
+
+def passages(texts: list[bytes], leanings: np.ndarray, length: int = 64, most_bytes: int = 1 << 20) -> Passages:
     """Cut each text into runs of ``length`` words and describe each; a text without words is one empty passage."""
-    parts = [_passages(texts[part], length) for part in blocks(map(len, texts), most_bytes)]
+    parts = []
+    for part in blocks(map(len, texts), most_bytes):
+        if part.stop - part.start > 1:
+            parts.append(_passages(texts[part], leanings, length))
+        else:
+            found = [_passages([piece], leanings, length).features for piece in pieces(texts[part.start])]
+            parts.append(Passages(np.concatenate(found), np.zeros(1, np.int64)))
     counts = np.concatenate([np.diff(p.first, append=len(p.features)) for p in parts])
     return Passages(np.concatenate([p.features for p in parts]), np.cumsum(counts) - counts)
 
 
-def _passages(texts: list[bytes], length: int) -> Passages:
+def _passages(texts: list[bytes], leanings: np.ndarray, length: int) -> Passages:
     words = Words(texts)
     n_words = np.bincount(words.row, minlength=len(texts))
     counts = np.maximum(1, -(-n_words // length))
@@ -67,6 +94,8 @@ def _passages(texts: list[bytes], length: int) -> Passages:
     distinct = np.bincount(passage[order], new, minlength=total)
     some = np.maximum(n, 1)
     columns += [per(again) / some, distinct / some, size / some / 10, np.log1p(n) / 4]
+    leaning = leanings[_buckets(words.hashes(trimmed=True))]
+    columns += [per(leaning) / some, per(np.minimum(leaning, 0) ** 2) / some, per(np.maximum(leaning, 0) ** 2) / some]
     return Passages(np.stack(columns, axis=1), first)
 
 
@@ -107,8 +136,26 @@ class AttentionModel:
         dh = (a[:, None] * dz + dt @ value.T + ds @ gate.T) * (1 - h * h)
         return [x.T @ dh, dh.sum(axis=0), h.T @ dt, h.T @ ds, (t * s).T @ da, z.T @ error, np.array([error.sum()])]
 
+    def scores(self, bags: Passages) -> np.ndarray:
+        return self._forward(bags)[-1]
+
+
+class QualityModel:
+    """What words lean to, and the attention over passages that are described by it.
+
+    Each half of the texts is described by what the other half taught about words, as new texts will be.
+    """
+
+    def __init__(self, texts: list[bytes], labels: np.ndarray):
+        halves = [slice(0, None, 2), slice(1, None, 2)]
+        taught = [word_leanings(texts[half], labels[half]) for half in halves]
+        bags = [passages(texts[half], other) for half, other in zip(halves, taught[::-1])]
+        first = np.concatenate([bags[0].first, bags[1].first + len(bags[0].features)])
+        self.leanings = sum(taught) / 2
+        self.attention = AttentionModel(Passages(np.concatenate([b.features for b in bags]), first), np.concatenate([labels[half] for half in halves]))
+
     def scores(self, texts: list[bytes]) -> np.ndarray:
-        return self._forward(passages(texts))[-1] if texts else np.zeros(0)
+        return self.attention.scores(passages(texts, self.leanings))
 
 
 def quality_column(documents: DataFrame, labels: DataFrame, usable: Column | None = None, label: str = "quality", at_most: int = 6000) -> Callable[[Column], Column]:
@@ -119,8 +166,8 @@ def quality_column(documents: DataFrame, labels: DataFrame, usable: Column | Non
     share one score.  Without labelled rows of both kinds every text scores the share of ones (a half without any).
     """
     texts, truth = labelled_sample(documents, labels, label, F.lit(True) if usable is None else usable, at_most)
-    if 0 < truth.sum() < len(truth):
-        return text_function(AttentionModel(passages(texts), truth).scores)
+    if len(truth) > 1 and 0 < truth.sum() < len(truth):
+        return text_function(QualityModel(texts, truth).scores)
     constant = float(truth.mean()) if len(truth) else 0.5
     return text_function(lambda texts: np.full(len(texts), constant))
 

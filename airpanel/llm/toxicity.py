@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from airpanel.llm.labelled import Adam, labelled_sample, sigmoid
 from airpanel.llm.tables import blocks, text_function
-from airpanel.llm.words import Words
+from airpanel.llm.words import Words, pieces
 
 #: Frequent function words by which a text's language is told, for the thresholds.
 LANGUAGES = {
@@ -30,32 +30,34 @@ CUT = 0.7
 class TextNetwork:
     """Embeddings by word hash, filters of 1 to ``widths`` words, the maximum of each, and output weights."""
 
-    def __init__(self, texts: list[bytes], labels: np.ndarray, bits: int = 18, size: int = 8, filters: int = 6, widths: int = 3, epochs: int = 6, batch: int = 100):
+    def __init__(self, texts: list[bytes], labels: np.ndarray, bits: int = 18, size: int = 8, filters: int = 6, widths: int = 3, epochs: int = 6, batch: int = 100, doubt: float = 10):
         rng = np.random.default_rng(5)
         self.bits, self.filters, self.widths = bits, filters, widths
         # Language by bucket, 0 for most.
         self.language = np.zeros(1 << bits, np.uint8)
         for n, known in enumerate(LANGUAGES.values()):
             self.language[self._buckets(Words([known.encode()]))[0]] = n + 1
+        fit = np.arange(len(texts)) % 5 > 0  # the rest sets the thresholds, and nothing else learns from it
         buckets, row = self._read(texts)
+        known = fit[row]
         self.embedding = rng.normal(0, 0.01, (2, 1 << bits, size // 2)).astype(np.float32)
         for half, own in zip(self.embedding, buckets):
-            half[:, 0] = self._contrast(own, row, labels)
+            half[:, 0] = self._contrast(own[known], row[known], labels, labels[fit].mean())
         self.kernel = rng.normal(0, 0.3, (size, filters * widths * (widths + 1) // 2)).astype(np.float32)
         self.kernel[:: size // 2] = np.abs(self.kernel[:: size // 2]) + 0.5
         self.shift = np.full(filters * widths, -1, np.float32)  # one half alone is mostly a chance collision
         self.out = np.full(filters * widths, 0.3, np.float32)
         self.bias = np.full(1, -1, np.float32)
-        fit = np.arange(len(texts)) % 5 > 0  # the rest sets the thresholds
         self._fit(buckets, row, labels, np.flatnonzero(fit), epochs, batch, rng)
         self.thresholds = np.zeros(len(LANGUAGES) + 1)
         held = np.flatnonzero(~fit)
         logits, spoken = map(np.concatenate, zip(*(self._raw([texts[i] for i in some]) for some in np.array_split(held, 1 + len(held) // 100))))
         overall = best_threshold(logits, labels[held])
         for n in range(len(self.thresholds)):
+            # The fewer texts of either label a language has, the nearer it stays to the threshold of all.
             own = spoken == n
-            enough = min(labels[held][own].sum(), (1 - labels[held][own]).sum()) >= 10
-            self.thresholds[n] = best_threshold(logits[own], labels[held][own]) if enough else overall
+            fewer = min(labels[held][own].sum(), (1 - labels[held][own]).sum())
+            self.thresholds[n] = overall + fewer / (fewer + doubt) * (best_threshold(logits[own], labels[held][own]) - overall)
 
     def _buckets(self, words: Words) -> np.ndarray:
         """Two buckets for each word; its embedding is half from either, so that few words share both."""
@@ -73,11 +75,11 @@ class TextNetwork:
     def _embedded(self, buckets: np.ndarray) -> np.ndarray:
         return np.concatenate([half[own] for half, own in zip(self.embedding, buckets)], axis=1)
 
-    def _contrast(self, buckets: np.ndarray, row: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    def _contrast(self, buckets: np.ndarray, row: np.ndarray, labels: np.ndarray, share: float) -> np.ndarray:
         """How much more often than by chance texts with a word are toxic: where the embeddings start from."""
         pairs = np.unique(row.astype(np.int64) << self.bits | buckets)
         word, text = pairs % (1 << self.bits), pairs >> self.bits
-        n, toxic, share = np.bincount(word, minlength=1 << self.bits), np.bincount(word, labels[text], minlength=1 << self.bits), labels.mean()
+        n, toxic = np.bincount(word, minlength=1 << self.bits), np.bincount(word, labels[text], minlength=1 << self.bits)
         return np.clip((toxic - n * share) / np.sqrt(n * share * (1 - share) + 4) / 6, -0.5, 1.5)
 
     def _responses(self, embedded: np.ndarray, row: np.ndarray) -> list[np.ndarray]:
@@ -136,13 +138,22 @@ class TextNetwork:
             np.subtract.at(half, own[touched], 0.5 * change)
 
     def _raw(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """The output before thresholds, and each text's language by its function words (0: none found)."""
+        """The output before thresholds, and each text's language by its function words (0: none found).
+
+        A very long text is looked at in pieces, whose strongest responses count.
+        """
+        looks = [self._look([piece]) for piece in pieces(texts[0])] if len(texts) == 1 else [self._look(texts)]
+        pooled, spoken = np.maximum.reduce([p for p, _ in looks]), np.sum([s for _, s in looks], axis=0)
+        return pooled @ self.out + self.bias, spoken.argmax(axis=1) * (spoken.max(axis=1) > 0)
+
+    def _look(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The strongest responses in each text, and its function words by language."""
         words = Words(texts)
         buckets = self._buckets(words)
         n = len(LANGUAGES) + 1
         spoken = np.bincount(words.row * n + self.language[buckets[0]], minlength=n * len(texts)).reshape(-1, n)
         spoken[:, 0] = 0
-        return self._pooled(self._embedded(buckets), words.row, len(texts)) @ self.out + self.bias, spoken.argmax(axis=1) * (spoken.max(axis=1) > 0)
+        return self._pooled(self._embedded(buckets), words.row, len(texts)), spoken
 
     def scores(self, texts: list[bytes]) -> np.ndarray:
         """0 to 1; ``CUT`` stands at the threshold of the text's own language."""

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from airpanel.llm.labelled import in_fold
-from airpanel.llm.quality import AttentionModel, passages, quality_scores
+from airpanel.llm.quality import AttentionModel, passages, quality_scores, word_leanings
 from airpanel.llm.toxicity import best_threshold, toxicity_scores
 
 
@@ -59,6 +59,15 @@ def test_quality_finds_one_bad_passage(spark):
     assert scores.where("score between 0 and 1").count() == len(rows) + 4
 
 
+def test_quality_tells_nonsense_in_clean_type(spark):
+    """Bad texts look like good ones, but for the words in one passage."""
+    rng = random.Random(14)
+    nonsense = [f"{a}{b}{c}" for a in "bdfgkl" for b in ("oru", "ima", "ela") for c in ("n", "s", "t")]
+    rows = [(i, t, 1 - y) for i, t, y in texts(rng, 900, lambda w: [*w, *rng.choices(nonsense, k=50), *w[:20]])]
+    documents, labels = tables(spark, rows, "quality")
+    assert held_out_accuracy(quality_scores(documents, labels, ~in_fold(1, 3)), rows, 0.5) > 0.97
+
+
 @pytest.mark.parametrize(("score", "label", "none"), [(quality_scores, "quality", 0.5), (toxicity_scores, "toxic", 0.0)])
 def test_without_labels_or_documents(spark, score, label, none):
     documents, labels = tables(spark, [(1, "a b", 1)], label)
@@ -67,8 +76,8 @@ def test_without_labels_or_documents(spark, score, label, none):
 
 
 def test_attention_gradients_match_differences():
-    bags = passages([b"one two three " * 60, b"", b"A B C!! " * 90, b"x"])
-    truth = np.array([1.0, 0, 0, 1])
+    texts, truth = [b"one two three " * 60, b"", b"A B C!! " * 90, b"x"], np.array([1.0, 0, 0, 1])
+    bags = passages(texts, word_leanings(texts, truth))
     model = AttentionModel(bags, truth, width=4, steps=3)
 
     def loss():
