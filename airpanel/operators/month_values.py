@@ -30,10 +30,9 @@ def month_values(readings: DataFrame, *more_keys: str) -> DataFrame:
     )
 
 
-def added(one: DataFrame, other: DataFrame) -> DataFrame:
-    """The values of two sets of readings together."""
-    both = one.unionByName(other).groupBy(*KEYS, "aqi")
-    return both.agg(*(F.sum(c).cast("bigint").alias(c) for c in ("n", "pm25_units", "pm25_n")))
+def added(values: DataFrame) -> DataFrame:
+    """The values of several sets of readings together."""
+    return values.groupBy(*KEYS, "aqi").agg(*(F.sum(c).cast("bigint").alias(c) for c in ("n", "pm25_units", "pm25_n")))
 
 
 def filled(values: DataFrame) -> DataFrame:

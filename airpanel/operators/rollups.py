@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airpanel.functions.bands import POOR_THRESHOLD, aqi_category, season_of_month
-from airpanel.functions.numeric import mean_away, mean_even, nan_to_null
+from airpanel.functions.numeric import mean_away, mean_even, mean_of_units, nan_to_null, rint_places, units
+from airpanel.operators.quality import loose_name
 
 MONTHLY_COLUMNS = [
     "city", "year", "month", "season", "avg_aqi", "max_aqi", "min_aqi", "days_poor", "avg_pm25", "rolling_3m",
@@ -156,3 +157,21 @@ def season_lookup(readings: DataFrame) -> DataFrame:
         F.count(F.lit(1)).cast("bigint").alias("rows")
     )
     return months.where(F.col("month").isNotNull()).select("month", season_of_month("month").alias("season"), "rows")
+
+
+def population_exposure(readings: DataFrame, cities: DataFrame, threshold: float = float(POOR_THRESHOLD)) -> DataFrame:
+    """Per state and year: person-days with a value, those above ``threshold``, and the mean AQI that people had.
+
+    Names match without case and surrounding white space; a name listed twice counts for each city.  Readings
+    become city-days, then city-years, before they meet the city list.
+    """
+    rows = readings.select("city", "reading_date", nan_to_null("aqi").alias("aqi")).where("city is not null and aqi is not null")
+    by_name = rows.groupBy("city", "reading_date").agg(F.sum(units("aqi")).alias("total"), F.count("*").alias("n"))
+    days = by_name.groupBy(loose_name(F.col("city")).alias("name"), "reading_date").agg(rint_places(mean_of_units(F.sum("total"), F.sum("n"))).alias("aqi"))
+    years = days.groupBy("name", F.year("reading_date").cast("bigint").alias("year")).agg(
+        F.count("*").alias("days"), F.count_if(F.col("aqi") > threshold).alias("poor"), F.sum("aqi").alias("sum"))
+    people = cities.where("population is not null").select(loose_name(F.col("city")).alias("name"), "city_id", "state", "population")
+    people_times = lambda c: F.sum(F.col("population") * F.col(c))
+    return years.join(people, "name").groupBy("state", "year").agg(
+        F.count_distinct("city_id").alias("cities"), people_times("days").alias("person_days"), people_times("poor").alias("poor_person_days"),
+        F.try_divide(people_times("sum"), F.nullif(people_times("days"), F.lit(0))).alias("exposure"))

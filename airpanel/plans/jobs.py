@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from airpanel.operators import analytics, approx, forecast, model_fill, month_values, quality, reconciliation, restatement, rollups, stations, timeseries
 from airpanel.operators.enrich import daily_table as build_daily
 from airpanel.operators.stats import exact_percentiles
-from airpanel.plans import etl, publish, refresh
+from airpanel.plans import etl, history, publish, refresh
 from airpanel.session import default_parallelism, fresh_work_path, work_path
 from airpanel.sources import feed, synthetic
 from airpanel.sources.tables import (
@@ -495,6 +495,12 @@ def stream_poor_air_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _aggregate_stream(spark, tables_dir, "stream_poor_air_alerts", streams.poor_air_alerts_stream, streams.ALERT_KEYS)
 
 
+def stream_pollution_episodes(spark: SparkSession, tables_dir: str, threshold: float = 200.0) -> DataFrame:
+    """Runs of poor days per city, opened and closed as readings arrive."""
+    days = _aggregate_stream(spark, tables_dir, "stream_pollution_episodes", streams.city_days_stream, streams.ALERT_KEYS)
+    return timeseries.pollution_episodes(days, threshold)
+
+
 def stream_feed_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Parse uploads as a stream into a landing table and a quarantine, with a restart."""
     base = fresh_work_path(spark, "stream_feed_ingest")
@@ -527,6 +533,34 @@ def station_bias(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stations.station_bias(read_readings(spark, tables_dir))
 
 
+def station_coverage(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """Share of each listed station's days in service with a reading, per year."""
+    return stations.station_coverage(read_table(spark, tables_dir, "stations"), read_readings(spark, tables_dir), as_of)
+
+
+def station_register_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stations whose list entry and readings disagree."""
+    return stations.station_register_check(read_table(spark, tables_dir, "stations"), read_readings(spark, tables_dir))
+
+
+def station_level_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The largest lasting change of each station's level against its city's other stations."""
+    return stations.station_level_shifts(read_readings(spark, tables_dir))
+
+
+def population_exposure(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Population-weighted AQI and person-days of poor air, per state and year."""
+    return rollups.population_exposure(read_readings(spark, tables_dir), read_cities(spark, tables_dir))
+
+
+def readings_history(spark: SparkSession, tables_dir: str, cutoff: str = DEFAULT_AS_OF) -> DataFrame:
+    """Every version of each station-day with the time it was valid: rows up to ``cutoff`` first, then later ones merged in."""
+    readings, folder = read_readings(spark, tables_dir), fresh_work_path(spark, "readings_history")
+    early = F.col("received_at") <= F.lit(cutoff).cast("timestamp_ntz")
+    history.update_history(spark, folder, readings.where(early))
+    return history.update_history(spark, folder, readings.where(~early)).drop("month")
+
+
 def upload_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Uploaded city-days against station readings, per city and month."""
     return reconciliation.upload_reconciliation(feed.csv_extract(read_feed_lines(spark, tables_dir)), read_readings(spark, tables_dir))

@@ -144,14 +144,20 @@ def classify_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
     )
 
 
-def parse_feed(lines: DataFrame) -> ParsedFeed:
-    """Split uploaded lines into typed readings and quarantined bad lines."""
-    return parse_lines(lines, stored_lookup(file_headers(lines)))
+def parse_feed(lines: DataFrame, once: bool = False) -> ParsedFeed:
+    """Split uploaded lines into typed readings and quarantined bad lines.
+
+    With ``once`` all lines are parsed now and kept in the shared work folder, for jobs that read them repeatedly.
+    """
+    return parse_lines(lines, stored_lookup(file_headers(lines)), once)
 
 
-def parse_lines(lines: DataFrame, headers: DataFrame) -> ParsedFeed:
+def parse_lines(lines: DataFrame, headers: DataFrame, once: bool = False) -> ParsedFeed:
     """Like :func:`parse_feed`, with the files' :func:`file_headers` given."""
     classified = classify_lines(lines.where(F.col("line_no") > 1), headers).where(F.col("_data"))
+    if once:
+        bad_only = lambda c: F.when(~F.col("_ok"), F.col(c)).alias(c)
+        classified = stored_lookup(classified.select("_ok", "file_name", "line_no", bad_only("line"), *(c for c in PARSED_COLUMNS if c not in ("file_name", "line_no"))))
     rows = classified.where(F.col("_ok")).select(*PARSED_COLUMNS)
     bad = classified.where(~F.col("_ok")).select("file_name", "line_no", "line")
     return ParsedFeed(rows, bad)

@@ -52,7 +52,8 @@ def test_refresh_reads_only_new_rows(spark, scratch):
     early = [("A", "2023-01-01", 10.0), ("A", "2023-01-02", None), ("B", "2023-01-01", 7.0)]
     late = [("A", "2023-02-01", 300.0), ("A", "2023-02-02", 310.0)]
     refresh.publish_monthly(readings(spark, early), "refreshed", scratch)
-    got = refresh.refresh_monthly(spark, "refreshed", readings(spark, late), scratch)
+    for _ in range(2):  # a batch that is sent again counts once
+        got = refresh.refresh_monthly(spark, "refreshed", readings(spark, late), scratch, batch="February")
     assert {(r.city, r.month, r.avg_aqi, r.days_poor, r.rolling_3m) for r in got.collect()} == {("A", 1, 155.0, 1, 155.0), ("A", 2, 305.0, 2, 230.0), ("B", 1, 7.0, 0, 7.0)}
 
 
