@@ -3,8 +3,9 @@
 A chunk cannot know which token crosses into it.  So each chunk first says, for every token that may cross its
 start and every token that may cross its end, whether tokens can lie between them: a matrix in the max-plus
 semiring, where 0 stands for tokens that can be neighbours and minus infinity for others (merges rank pieces
-and add up no scores, so these are the only weights).  Products of these matrices leave one path through a
-document, which gives each chunk its true first and last token; then every chunk is encoded on its own.
+and add up no scores, so these are the only weights).  These matrices multiply in any grouping, so neighbours combine in
+parallel, level by level.  One path is left through a document, which gives each chunk its true first and last
+token; then every chunk is encoded on its own.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ import re
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, reduce
 from itertools import chain
 
 import numpy as np
@@ -114,27 +115,66 @@ def subwords(model_file: str) -> Subwords:
     return Subwords(model_file)
 
 
-def true_tokens(transfers: list[dict[tuple[int, int], int]], entries: list[list[tuple[int, int]]]) -> list[tuple[int, int]]:
-    """The token that crosses each chunk's end, from the chunks' matrices in order.
+#: A transfer matrix as its cells other than minus infinity: a token that crosses the start, and one that it can lead to.
+Cells = set[tuple[tuple[int, int], tuple[int, int]]]
 
-    ``entries`` are the tokens that the bits of each matrix stand for.
-    """
-    reached = [{entries[0][0]}]
-    for matrix, own in zip(transfers, entries):
-        alive = sum(1 << k for k, token in enumerate(own) if token in reached[-1])
-        reached.append({token for token, bits in matrix.items() if bits & alive})
-    path = [next(iter(reached[-1]))]
-    for matrix, own, alive in list(zip(transfers, entries, reached))[:0:-1]:
-        path.append(next(token for k, token in enumerate(own) if token in alive and matrix[path[-1]] >> k & 1))
-    return path[::-1]
+
+def product(one: Cells, other: Cells) -> Cells:
+    """The matrix of two neighbouring stretches together; the grouping of many products does not matter."""
+    leads = defaultdict(set)
+    for token, end in other:
+        leads[token].add(end)
+    return {(start, end) for start, token in one for end in leads[token]}
+
+
+def path(matrices: list[Cells], first: tuple[int, int], last: tuple[int, int]) -> list[tuple[int, int]]:
+    """The tokens that cross the starts and the end of consecutive stretches, from ``first`` to ``last``."""
+    reached = [{first}]
+    for cells in matrices:
+        reached.append({end for token, end in cells if token in reached[-1]})
+    tokens = [last]
+    for cells, before in zip(matrices[::-1], reached[-2::-1]):
+        tokens.append(min(token for token, end in cells if end == tokens[-1] and token in before))
+    return tokens[::-1]
 
 
-def encode(documents: DataFrame, model_file: str, chunk: int = 1 << 16) -> DataFrame:
+def crossing_tokens(matrices: DataFrame, together: int) -> DataFrame:
+    """``row``, ``part``, and the tokens ``first`` and ``last`` that cross each part's start and end.
+
+    Matrices (``row``, ``part``, ``cells``) multiply in groups of ``together``, the products likewise, until each row has
+    one; then every group learns its own first and last token and walks back through its parts.  So no task sees more
+    than one group of any document.
+    """
+    groups = matrices.withColumn("group", F.floor(F.col("part") / together))
+    tokens = lambda table: [{((a, b), (x, y)) for a, b, x, y in cells} for cells in table["cells"].to_pylist()]
+
+    def multiply(table: pa.Table) -> pa.Table:
+        cells = reduce(product, tokens(table.sort_by("part")))
+        return pa.table({"row": table["row"][:1], "part": table["group"][:1], "cells": pa.array([[[*a, *b] for a, b in sorted(cells)]], pa.list_(pa.list_(pa.int64())))})
+
+    def walk(table: pa.Table) -> pa.Table:
+        table = table.sort_by("part")
+        found = path(tokens(table), *(tuple(table[c][0].as_py()) for c in ("first", "last")))
+        columns = {"first": found[:-1], "last": found[1:]}
+        return pa.table({"row": table["row"], "part": table["part"]} | {c: pa.array(list(map(list, x)), pa.list_(pa.int64())) for c, x in columns.items()})
+
+    products = store(groups.groupBy("row", "group").applyInArrow(multiply, "row long, part long, cells array<array<long>>"))
+    if products.where("part > 0").isEmpty():
+        whole = F.get("cells", F.lit(0))
+        ends = products.select("row", "part", F.slice(whole, 1, 2).alias("first"), F.slice(whole, 3, 2).alias("last"))
+    else:
+        ends = crossing_tokens(products, together)
+    rows = groups.join(ends.withColumnRenamed("part", "group"), ["row", "group"])
+    return rows.groupBy("row", "group").applyInArrow(walk, "row long, part long, first array<long>, last array<long>")
+
+
+def encode(documents: DataFrame, model_file: str, chunk: int = 1 << 16, together: int = 32) -> DataFrame:
     """``doc_id``, ``part``, ``ids`` and ``text_crc32``, of the bytes that the ids decode to.
 
     Documents of up to ``chunk`` characters are one part; longer ones have a part for each chunk, and their
-    ids in order are those of the whole text.  Null and empty texts have no ids.  The model reads its blank
-    sign as a blank; all other texts decode to themselves.  Repeated rows are encoded as often as they occur.
+    ids in order are those of the whole text; what crosses the cuts is found ``together`` chunks at a time.
+    Null and empty texts have no ids.  The model reads its blank sign as a blank; all other texts decode to
+    themselves.  Repeated rows are encoded as often as they occur.
     """
     rows = documents.select(F.col("doc_id").cast("long"), "text")
     giant = F.coalesce(F.octet_length("text") > chunk, F.lit(False)) & F.coalesce(F.char_length("text") > chunk, F.lit(False))
@@ -147,7 +187,7 @@ def encode(documents: DataFrame, model_file: str, chunk: int = 1 << 16) -> DataF
             yield _encoded(model, rows.column("doc_id"), pa.array(np.zeros(len(texts), np.int32)), ids, [True] * len(texts))
 
     encoded = rows.where(~giant).mapInArrow(short, schema)
-    return encoded.unionByName(_encode_giant(rows.where(giant), model_file, chunk, schema))
+    return encoded.unionByName(_encode_giant(rows.where(giant), model_file, chunk, together, schema))
 
 
 def _encoded(model: Subwords, doc_id: pa.Array, part: pa.Array, ids: list[np.ndarray], first: list[bool]) -> pa.RecordBatch:
@@ -157,7 +197,7 @@ def _encoded(model: Subwords, doc_id: pa.Array, part: pa.Array, ids: list[np.nda
     return pa.RecordBatch.from_arrays([doc_id, part, lists, pa.array(crc, pa.int64())], ["doc_id", "part", "ids", "text_crc32"])
 
 
-def _encode_giant(documents: DataFrame, model_file: str, chunk: int, schema: str) -> DataFrame:
+def _encode_giant(documents: DataFrame, model_file: str, chunk: int, together: int, schema: str) -> DataFrame:
     """Cut, find out how tokens cross the cuts, encode."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -179,31 +219,17 @@ def _encode_giant(documents: DataFrame, model_file: str, chunk: int, schema: str
             cells = [(entries[k], to) for to, bits in leads.items() for k in range(len(entries)) if bits >> k & 1]
             yield pa.RecordBatch.from_pylist([{"row": r["row"], "part": r["part"], "cells": [[x + low for x in (*a, *b)] for a, b in cells]}])
 
-    def scan(table: pa.Table) -> pa.Table:
-        parts = table.sort_by("part")["cells"].to_pylist()
-        entries = [sorted({(a, b) for a, b, *_ in cells}) for cells in parts]
-        transfers = []
-        for cells, own in zip(parts, entries):
-            matrix: dict = defaultdict(int)
-            for a, b, x, y in cells:
-                matrix[x, y] |= 1 << own.index((a, b))
-            transfers.append(matrix)
-        ends = [0, *(b for _, b in true_tokens(transfers, entries))]
-        columns = {"row": [table["row"][0].as_py()] * len(parts), "part": range(len(parts)), "first": ends[:-1], "last": ends[1:]}
-        return pa.table({name: pa.array(column, pa.int64()) for name, column in columns.items()})
-
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = subwords(model_file)
         for batch in batches:
             rows = batch.to_pylist()
-            ids = [model.encode(r["text"][r["first"] - r["low"] : r["last"] - r["low"]]) for r in rows]
+            ids = [model.encode(r["text"][r["first"][1] - r["low"] : r["last"][1] - r["low"]]) for r in rows]
             yield _encoded(model, batch.column("doc_id"), batch.column("part").cast(pa.int32()), ids, [r["part"] == 0 for r in rows])
 
     chunks = documents.withColumn("row", F.monotonically_increasing_id()).mapInArrow(cut, "row long, doc_id long, part long, low long, start long, end long, text string")
     chunks = store(chunks.repartition(F.xxhash64("row", "part")))
-    found = chunks.mapInArrow(matrices, "row long, part long, cells array<array<long>>")
-    found = found.groupBy("row").applyInArrow(scan, "row long, part long, first long, last long")
-    return chunks.join(found, ["row", "part"]).mapInArrow(finish, schema)
+    found = store(chunks.mapInArrow(matrices, "row long, part long, cells array<array<long>>"))
+    return chunks.join(crossing_tokens(found, together), ["row", "part"]).mapInArrow(finish, schema)
 
 
 def decode(encoded: DataFrame, model_file: str) -> DataFrame:

@@ -8,7 +8,7 @@ import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
-from airpanel.llm.subwords import decode, encode, subwords, true_tokens
+from airpanel.llm.subwords import decode, encode, path, product, subwords
 
 MODEL = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
@@ -27,8 +27,13 @@ def test_chunks_give_the_tokens_of_the_whole_text(chunk):
         whole = " " + text
         edges = [*range(0, len(whole), chunk), len(whole)]
         entries = [[(0, 0)], *(model.crossing(whole, at) for at in edges[1:-1])]
-        matrices = [model.transfer(whole, a, b, own) for a, b, own in zip(edges, edges[1:], entries)]
-        ends = [0, *(b for _, b in true_tokens(matrices, entries))]
+        matrices = [{(own[k], end) for end, bits in model.transfer(whole, a, b, own).items() for k in range(len(own)) if bits >> k & 1} for a, b, own in zip(edges, edges[1:], entries)]
+        left = list(matrices)
+        while len(left) > 1:  # any two neighbours may combine first
+            k = rng.randrange(len(left) - 1)
+            left[k : k + 2] = [product(left[k], left[k + 1])]
+        ((first, last),) = left[0]
+        ends = [b for _, b in path(matrices, first, last)]
         ids = [i for a, b in zip(ends, ends[1:]) for i in model.encode(whole[a:b]).tolist()]
         assert ids == library.encode(text)
 
@@ -38,7 +43,7 @@ def test_documents_encode_like_the_library_and_decode_to_themselves(spark):
     texts = [None, "", " ", "a", "  two  blanks ", "x" * 3000, " " * 3000, "日本語" * 700, *(odd_text(rng, rng.randrange(1, 900)) for _ in range(25))]
     texts += [texts[-1]] * 2
     df = spark.createDataFrame([(t, i, 0) for i, t in enumerate(texts)], "text string, doc_id long, part int")
-    encoded = encode(df, MODEL, chunk=500).cache()
+    encoded = encode(df, MODEL, chunk=500, together=3).cache()
     library = sentencepiece.SentencePieceProcessor(model_file=MODEL)
     found, restored = {i: [] for i in range(len(texts))}, {i: "" for i in range(len(texts))}
     for r in encoded.orderBy("doc_id", "part").collect():
