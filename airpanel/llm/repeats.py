@@ -1,7 +1,8 @@
 """Removes passages that repeat across documents, by suffix trees partitioned by prefix.
 
-Word suffixes that start alike go to one task, which sorts them: that is the leaf order of their subtree, and
-leaves that agree in all words of a window hang below one deep node.  Two things keep the shuffle small.
+Word suffixes that start alike go to one task, which sorts them: that is the leaf order of their subtree.  The words
+that neighbours share give its inner nodes; those as deep as a window are the repeats, and where a text's
+repeats follow each other, they make up one maximal passage.  Two things keep the shuffle small.
 First, texts ask whether a window can repeat at all: each window stands for its smallest short word run, which
 any equal window shares.  Second, windows that repeat within a block of documents are settled there.
 """
@@ -181,6 +182,32 @@ def _dealt(by: np.ndarray, tasks: int, settled: bool, keys: np.ndarray, values:
     ], ["task", "settled", "keys", "values"])
 
 
+def shared_words(leaves: pa.LargeBinaryArray, at_once: int = 1 << 15, step: int = 16) -> np.ndarray:
+    """How many whole words each of the sorted suffixes shares with the one before it: the depth of their node."""
+    offsets, data = np.frombuffer(leaves.buffers()[1], np.int64)[: len(leaves) + 1], np.frombuffer(leaves.buffers()[2] or b"", np.uint8)
+    shared = np.zeros(len(leaves), np.int64)
+    for low in range(1, len(leaves), at_once):
+        high = min(len(leaves), low + at_once)
+        base = offsets[low - 1]
+        ends = offsets[low - 1 : high + 1] - base
+        # A blank behind every suffix, so that a shared last word counts too.
+        own = np.insert(data[base : offsets[high]], ends[1:], 0x20)
+        starts, size = ends[:-1] + np.arange(len(ends) - 1), np.diff(ends) + 1
+        before, after, most = starts[:-1], starts[1:], np.minimum(size[:-1], size[1:])
+        same, open_ = np.zeros(len(before), np.int64), np.arange(len(before))
+        while len(open_):
+            place = same[open_, None] + np.arange(step)
+            within = place < most[open_, None]
+            place = np.minimum(place, most[open_, None] - 1)
+            equal = (own[before[open_, None] + place] == own[after[open_, None] + place]) & within
+            run = np.where(equal.all(axis=1), step, equal.argmin(axis=1))
+            same[open_] += run
+            open_ = open_[run == step]
+        blanks = np.concatenate([[0], np.cumsum(own == 0x20, dtype=np.int32)])
+        shared[low:high] = blanks[after + same] - blanks[after]
+    return shared
+
+
 def repeated_windows(candidates: DataFrame, length: int, groups: Groups) -> DataFrame:
     """``key`` and ``found``: the starts of windows that also start in a document with a smaller id.
 
@@ -232,9 +259,10 @@ def repeated_windows(candidates: DataFrame, length: int, groups: Groups) -> Data
             leaves = pa.array(leaves, pa.large_binary())
             order = pa.compute.array_sort_indices(leaves).to_numpy()
             leaves = leaves.take(pa.array(order))
-            deep = np.concatenate([[0], np.cumsum(pa.compute.not_equal(leaves[1:], leaves[:-1]).to_numpy(zero_copy_only=False))])
-            least = np.minimum.reduceat(ids[order], np.flatnonzero(np.diff(deep, prepend=-1)))
-            later[order] = ids[order] > least[deep]
+            apart = shared_words(leaves) < length
+            node = np.cumsum(apart) - 1  # of leaves below one inner node of a window's depth
+            least = np.minimum.reduceat(ids[order], np.flatnonzero(apart))
+            later[order] = ids[order] > least[node]
         keys, starts = (np.concatenate([own[later], _joined(done[c], np.int64)]) for own, c in ((keys, "keys"), (starts, "starts")))
         return pa.Table.from_batches([_dealt(keys, groups.total, True, keys, starts)])
 

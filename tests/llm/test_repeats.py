@@ -3,9 +3,10 @@
 import random
 import re
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from airpanel.llm.repeats import remove_repeats, suffix_groups
+from airpanel.llm.repeats import remove_repeats, shared_words, suffix_groups
 
 SCHEMA = "n_words int, found string, text string, doc_id long, copy int"
 
@@ -70,3 +71,14 @@ def test_other_columns_pass_unchanged(spark):
     found = remove_repeats(df, 13, counts=False)
     assert found.columns == df.columns
     assert sorted(tuple(r) for r in found.collect()) == [(0, text, (0, "a"), 7), (1, "", (1, "a"), 7)]
+
+
+def test_neighbours_share_whole_words():
+    rng = random.Random(9)
+    suffixes = sorted(b" ".join(rng.choices([b"a", b"ab", b"b", b"a" * 40, b"a" * 41], k=rng.randrange(1, 6))) for _ in range(500))
+    shared = [0]
+    for one, other in zip(suffixes, suffixes[1:]):
+        one, other = one.split(), other.split()
+        shared.append(next((k for k, (x, y) in enumerate(zip(one, other)) if x != y), min(len(one), len(other))))
+    for at_once in (7, 1000):
+        assert shared_words(pa.array(suffixes, pa.large_binary()), at_once).tolist() == shared
