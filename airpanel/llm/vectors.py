@@ -3,6 +3,9 @@
 A normalised vector is projected on random directions and each projection is cut into cells; vectors that
 share all cells of one table meet in a bucket.  For unit vectors the cosine fixes the distance, so the
 number of directions and tables follows from the wanted recall.
+
+Only ids go to the buckets, each with a sketch: the signs of 64 further projections.  Two sketches tell nearly
+all strangers apart, so that buckets may be wide and tables few; vectors travel only where someone is near.
 """
 
 from __future__ import annotations
@@ -12,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +25,10 @@ from airpanel.llm.words import mixed
 
 #: Width of a cell.
 CELL = 2.0
+#: Unrelated vectors that may share a bucket with each one, on average.
+STRANGERS = 100
+#: Low bits of a bucket's number, which hold that of its table.
+TABLE_BITS = 10
 
 
 def same_cell(distance: float, cell: float = CELL) -> float:
@@ -31,40 +39,52 @@ def same_cell(distance: float, cell: float = CELL) -> float:
 
 
 def table_sizes(count: int, cosine: float, recall: float) -> tuple[int, int]:
-    """Directions per table, so that unrelated vectors rarely meet, and tables, for ``recall`` at ``cosine``."""
-    directions = max(4, math.ceil(math.log(max(2, count / 4)) / -math.log(same_cell(math.sqrt(2)))))
+    """Directions per table, so that few unrelated vectors meet, and tables, for ``recall`` at ``cosine``."""
+    directions = max(4, math.ceil(math.log(max(2, count / STRANGERS)) / -math.log(same_cell(math.sqrt(2)))))
     chance = same_cell(math.sqrt(2 - 2 * cosine)) ** directions
-    return directions, math.ceil(math.log(1 - recall) / math.log(1 - chance))
+    # Small sets need few tables by this rule, and can afford more.
+    return directions, max(16, math.ceil(math.log(1 - recall) / math.log(1 - chance)))
+
 
+def most_differing(cosine: float) -> int:
+    """Signs of 64 random projections in which vectors of this cosine differ, but for one pair in ten thousand."""
+    chance = math.acos(cosine) / math.pi
+    return math.ceil(64 * chance + 4 * math.sqrt(64 * chance * (1 - chance)))
 
-def unit_rows(column: pa.Array) -> list[np.ndarray]:
-    """Vectors at length one in double precision."""
-    rows = [np.asarray(x, np.float64) for x in column.to_pylist()]
-    rows = [x / np.abs(x).max() for x in rows]
-    return [x / np.sqrt(x @ x) for x in rows]
 
+def unit_vectors(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each length of vectors their positions, and the vectors at length one in double precision."""
+    sizes, values = pa.compute.list_value_length(column).to_numpy(), column.flatten().to_numpy().astype(np.float64)
+    first = np.cumsum(sizes) - sizes
+    for size in np.unique(sizes):
+        own = np.flatnonzero(sizes == size)
+        found = values[first[own, None] + np.arange(size)]
+        found /= np.abs(found).max(axis=1)[:, None]
+        yield own, found / np.sqrt(np.einsum("ij,ij->i", found, found))[:, None]
 
-def marked(classes: DataFrame, directions: int, tables: int) -> DataFrame:
-    """Each class with its unit ``vector`` as bytes of doubles and ``marks``, its bucket in every table."""
+
+def places(classes: DataFrame, directions: int, tables: int) -> DataFrame:
+    """``bucket``, ``id`` and ``sketch``: one row for each class and table."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = unit_rows(batch.column("embedding"))
-            marks = np.empty((len(rows), tables), np.int64)
-            sizes = np.array([len(x) for x in rows])
-            for size in np.unique(sizes):
-                rng = np.random.default_rng(int(size))
+            buckets, sketches = np.empty((len(batch), tables), np.uint64), np.empty(len(batch), np.uint64)
+            for own, units in unit_vectors(batch.column("embedding")):
+                size = units.shape[1]
+                rng = np.random.default_rng(size)
                 aims, shift = rng.normal(size=(size, tables * directions)), rng.uniform(0, CELL, tables * directions)
-                own = np.flatnonzero(sizes == size)
-                cells = np.floor((np.stack([rows[i] for i in own]) @ aims + shift) / CELL).astype(np.int64).view(np.uint64)
+                signs = rng.normal(size=(size, 64))
+                cells = np.floor((units @ aims + shift) / CELL).astype(np.int64).view(np.uint64)
                 found = np.full((len(own), tables), size, np.uint64)
                 for part in np.split(cells.reshape(len(own), tables, directions), directions, axis=2):
                     found = mixed(found * np.uint64(31) + part[:, :, 0])
-                marks[own] = found.view(np.int64)
-            yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("n"), pa.array([x.tobytes() for x in rows], pa.binary()), pa.array(list(marks), pa.list_(pa.int64()))],
-                                             ["id", "n", "vector", "marks"])
+                buckets[own] = found << np.uint64(TABLE_BITS) | np.arange(tables, dtype=np.uint64)
+                sketches[own] = np.packbits(units @ signs > 0, axis=1).view(np.uint64)[:, 0]
+            ids = np.repeat(batch.column("id").to_numpy(), tables)
+            columns = {"bucket": buckets.ravel().view(np.int64), "id": ids, "sketch": np.repeat(sketches, tables).view(np.int64)}
+            yield pa.RecordBatch.from_pydict({c: pa.array(x) for c, x in columns.items()})
 
-    return classes.mapInArrow(run, "id long, n long, vector binary, marks array<long>")
+    return classes.select("id", "embedding").mapInArrow(run, "bucket long, id long, sketch long")
 
 
 def bucket_pairs(bucket: np.ndarray, side: np.ndarray, most: int = 1 << 17) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -87,32 +107,78 @@ def bucket_pairs(bucket: np.ndarray, side: np.ndarray, most: int = 1 << 17) -> I
         at = upto
 
 
-def near_vectors(classes: DataFrame, cosine: float, tables: int, block: int = 2000, rows_at_once: int = 20_000) -> DataFrame:
-    """For each class in each bucket: ``links`` to other vectors found there and the smallest class it chains to.
+def _runs(table: pa.Table) -> tuple[pa.Table, np.ndarray]:
+    """Rows in the order of their bucket and pair of blocks, and the number of each such run."""
+    bucket, pair = table["bucket"].to_numpy(), table["pair"].to_numpy()
+    order = np.lexsort((table["id"].to_numpy(), pair, bucket))
+    bucket, pair = bucket[order], pair[order]
+    new = (bucket[1:] != bucket[:-1]) | (pair[1:] != pair[:-1])
+    return table.take(pa.array(order)), np.cumsum(np.concatenate([[False], new]))
+
 
-    A pair counts only in the first table where it meets.  Buckets of more than ``block`` classes are split:
-    their blocks meet two by two in different tasks, so no pair is lost and no task holds a crowd.  Pairs
-    never leave a task; what does is one row per class and bucket.
+def near_places(entries: DataFrame, cosine: float, tasks: int, block: int = 2000) -> DataFrame:
+    """``bucket``, ``pair``, ``side``, ``id`` and ``home`` of entries whose sketch is near that of another in their bucket.
+
+    Buckets of more than ``block`` entries are split: their blocks meet two by two in different tasks, so no pair
+    is lost and no task holds a crowd.  ``home`` is the smallest id that an entry chains to in its run, so that most
+    runs of one group have the same.
     """
+    most = most_differing(cosine)
 
     def run(_: tuple, table: pa.Table) -> pa.Table:
-        order = np.lexsort([table[c].to_numpy() for c in ("id", "y", "x", "mark", "number")])
-        table = table.take(pa.array(order))
-        ids, n, number, side = (table[c].to_numpy() for c in ("id", "n", "number", "side"))
-        keys = np.stack([table[c].to_numpy() for c in ("number", "mark", "x", "y")])
-        bucket = np.cumsum(np.concatenate([[False], (keys[:, 1:] != keys[:, :-1]).any(axis=0)]))
-        vectors = table["vector"].to_pylist()
-        sizes = np.array([len(v) for v in vectors]) // 8
-        units = np.zeros((len(vectors), sizes.max()))
-        for i, v in enumerate(vectors):
-            units[i, : sizes[i]] = np.frombuffer(v)
-        marks = np.array(table["marks"].to_pylist(), np.int64)
-        links, labels = np.zeros(len(ids), np.int64), np.arange(len(ids))
-        for a, b in bucket_pairs(bucket, side, max(1000, (1 << 22) // units.shape[1])):
-            near = np.einsum("ij,ij->i", units[a], units[b]) >= cosine
-            near &= sizes[a] == sizes[b]
+        table, runs = _runs(table)
+        ids, side, sketch = (table[c].to_numpy() for c in ("id", "side", "sketch"))
+        sketch, labels = sketch.view(np.uint64), np.arange(len(ids))
+        some = np.zeros(len(ids), bool)
+        for a, b in bucket_pairs(runs, side, 1 << 19):
+            near = np.bitwise_count(sketch[a] ^ sketch[b]) <= most
             a, b = a[near], b[near]
-            met = (marks[a] == marks[b]).argmax(axis=1) == number[a]
+            some[a] = some[b] = True
+            labels = merge_labels(labels, a, b)
+        home = np.full(len(ids), np.iinfo(np.int64).max)
+        np.minimum.at(home, labels, ids)
+        return table.select(["bucket", "pair", "side", "id"]).append_column("home", pa.array(home[labels])).filter(pa.array(some))
+
+    crowds = store(entries.groupBy("bucket").count().where(F.col("count") > block))
+    blocks = F.coalesce(F.ceil(F.col("count") / block), F.lit(1))
+    rows = entries.join(crowds, "bucket", "left").withColumn("own", F.pmod(F.xxhash64("id"), blocks))
+    rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
+    side = F.when(F.col("own") == F.col("other"), 0).when(F.col("own") < F.col("other"), 1).otherwise(2)
+    # Blocks x <= y as one number: y * (y + 1) / 2 + x.
+    high = F.greatest("own", "other")
+    rows = rows.select("bucket", "id", "sketch", side.alias("side"), (F.shiftright(high * (high + 1), 1) + F.least("own", "other")).alias("pair"))
+    return rows.groupBy(F.pmod(F.xxhash64("bucket", "pair"), F.lit(tasks)).alias("task")).applyInArrow(run, "bucket long, pair long, side int, id long, home long")
+
+
+def near_vectors(classes: DataFrame, near: DataFrame, cosine: float, tables: int, rows_at_once: int = 20_000) -> DataFrame:
+    """For each class and task: ``links`` to other vectors found there and the smallest class it chains to.
+
+    ``near`` is what :func:`near_places` gave.  A vector comes once to each task that needs it, which is one for most
+    small groups.  A pair counts only in the first table where it meets.  Pairs never leave a task.
+    """
+
+    def run(_: tuple, table: pa.Table) -> pa.Table:
+        n, marks, sizes = table["n"].to_numpy(), np.zeros((len(table), tables), np.int64), np.zeros(len(table), np.int64)
+        found = list(unit_vectors(table["embedding"].combine_chunks()))
+        units = np.zeros((len(table), max(x.shape[1] for _, x in found)))
+        for own, x in found:
+            units[own, : x.shape[1]], sizes[own] = x, x.shape[1]
+        for i, own in enumerate(table["buckets"].to_pylist()):
+            own = np.array(own, np.int64)
+            marks[i, own & ((1 << TABLE_BITS) - 1)] = own
+        here = table["places"].to_pylist()
+        vector = np.repeat(np.arange(len(here)), list(map(len, here)))
+        flat = [p for own in here for p in own]
+        places_ = pa.table({c: pa.array([p[c] for p in flat], pa.int64()) for c in ("bucket", "pair", "side")})
+        places_, runs = _runs(places_.append_column("id", pa.array(vector)))
+        vector, side, table_of = places_["id"].to_numpy(), places_["side"].to_numpy(), places_["bucket"].to_numpy() & ((1 << TABLE_BITS) - 1)
+        links, labels, ids = np.zeros(len(here), np.int64), np.arange(len(here)), table["id"].to_numpy()
+        for at, other in bucket_pairs(runs, side, max(1000, (1 << 22) // units.shape[1])):
+            a, b, number = vector[at], vector[other], table_of[at]
+            close = np.einsum("ij,ij->i", units[a], units[b]) >= cosine
+            close &= sizes[a] == sizes[b]
+            a, b, number = a[close], b[close], number[close]
+            met = ((marks[a] == marks[b]) & (marks[a] != 0)).argmax(axis=1) == number
             a, b = a[met], b[met]
             np.add.at(links, a, n[b])
             np.add.at(links, b, n[a])
@@ -122,19 +188,16 @@ def near_vectors(classes: DataFrame, cosine: float, tables: int, block: int = 20
         some = links > 0
         return pa.table({"id": ids[some], "links": links[some], "low": low[labels][some]})
 
-    rows = classes.select("id", "n", "vector", "marks", F.posexplode("marks").alias("number", "mark"))
-    crowds = classes.select(F.posexplode("marks").alias("number", "mark")).groupBy("number", "mark").count().where("count > 1")
-    rows = rows.join(crowds, ["number", "mark"])
-    blocks = F.ceil(F.col("count") / block)
-    rows = rows.withColumn("own", F.pmod(F.xxhash64("id"), blocks)).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
-    side = F.when(F.col("own") == F.col("other"), 0).when(F.col("own") < F.col("other"), 1).otherwise(2)
-    rows = rows.withColumns({"x": F.least("own", "other"), "y": F.greatest("own", "other"), "side": side})
-    tasks = 1 + classes.count() * tables // rows_at_once
-    rows = rows.withColumn("task", F.pmod(F.xxhash64("number", "mark", "x", "y"), F.lit(tasks))).drop("own", "other", "count")
+    tasks = 1 + near.count() // rows_at_once
+    buckets = near.groupBy("id").agg(F.collect_set("bucket").alias("buckets"))  # one per table at most
+    task = F.pmod(F.xxhash64("home", "pair"), F.lit(tasks)).alias("task")
+    here = near.groupBy(task, "id").agg(F.collect_list(F.struct("bucket", "pair", F.col("side").cast("long").alias("side"))).alias("places"))
+    needed = store(buckets)
+    rows = here.join(classes.join(needed, "id"), "id")
     return rows.groupBy("task").applyInArrow(run, "id long, links long, low long")
 
 
-def near_duplicates(vectors: DataFrame, cosine: float = 0.95, recall: float = 0.99) -> DataFrame:
+def near_duplicates(vectors: DataFrame, cosine: float = 0.95, recall: float = 0.99, entries_at_once: int = 500_000) -> DataFrame:
     """``vec_id``, ``n_links``, ``component_id`` and ``kept`` for every row.
 
     Rows link at a cosine of ``cosine`` or more, in double precision; a pair right at the threshold is found
@@ -146,8 +209,10 @@ def near_duplicates(vectors: DataFrame, cosine: float = 0.95, recall: float = 0.
     whole = "forall(embedding, x -> x is not null and abs(x) < double('infinity')) and exists(embedding, x -> x <> 0)"
     rows = vectors.select(F.col("vec_id").cast("long"), F.when(F.expr(whole), F.col("embedding")).alias("embedding"))
     classes = store(rows.where("embedding is not null and vec_id is not null").groupBy("embedding").agg(F.min("vec_id").alias("id"), F.count("*").alias("n")))
-    directions, tables = table_sizes(classes.count(), cosine, recall)
-    found = store(near_vectors(store(marked(classes, directions, tables)), cosine, tables))
+    count = classes.count()
+    directions, tables = table_sizes(count, cosine, recall)
+    near = store(near_places(places(classes, directions, tables), cosine, 1 + count * tables // entries_at_once))
+    found = store(near_vectors(classes, near, cosine, tables))
     links = found.groupBy("id").agg(F.sum("links").alias("links"))
     labels = component_labels(found.select(F.col("id").alias("a"), F.col("low").alias("b"))).withColumnRenamed("node", "id")
     classes = classes.join(links, "id", "left").join(labels, "id", "left")

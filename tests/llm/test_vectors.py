@@ -3,7 +3,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
-from airpanel.llm.vectors import bucket_pairs, marked, near_duplicates, near_vectors, same_cell, table_sizes
+from airpanel.llm.vectors import bucket_pairs, most_differing, near_duplicates, near_places, near_vectors, places, same_cell, table_sizes
 
 SCHEMA = "vec_id long, embedding array<float>, id int, n int"
 
@@ -47,7 +47,8 @@ def test_crowded_buckets_lose_no_pair(spark):
     vectors = made(rng, 2, 0.12, 120)
     classes = spark.createDataFrame([(i, v, 1) for i, v in enumerate(vectors)], "id long, embedding array<float>, n long")
     tables = 12
-    found = near_vectors(marked(classes, 2, tables), 0.95, tables, block=30, rows_at_once=500)
+    near = near_places(places(classes, 2, tables), 0.95, tasks=7, block=30)
+    found = near_vectors(classes, near.cache(), 0.95, tables, rows_at_once=500)
     got = {r.id: r.n for r in found.groupBy("id").agg(F.sum("links").alias("n")).collect()}
     assert got == {i: n for i, (n, *_) in brute(dict(enumerate(vectors))).items() if n}
 
@@ -67,3 +68,10 @@ def test_recall_at_the_threshold_follows_the_formula():
     assert abs(same.mean() - same_cell(0.3)) < 0.01
     directions, tables = table_sizes(1_000_000, 0.95, 0.99)
     assert 1 - (1 - same_cell(np.sqrt(0.1)) ** directions) ** tables >= 0.99
+
+
+def test_sketches_keep_near_pairs_and_drop_strangers():
+    rng, angle = np.random.default_rng(12), np.arccos(0.95)
+    signs = rng.normal(size=(20_000, 64, 2)) @ np.array([[1, np.cos(angle), 0], [0, np.sin(angle), 1]]) > 0
+    near, far = ((signs[:, :, 0] != signs[:, :, k]).sum(axis=1) <= most_differing(0.95) for k in (1, 2))
+    assert near.mean() > 0.999 and far.mean() < 0.001
