@@ -17,7 +17,7 @@ def exact_copies(documents: DataFrame, first_digit: int = 64, growth: int = 8) -
     digits, so a text of any length takes few levels.  A group that has shrunk to one row, or whose texts
     have all ended, is settled and drops out; only the rest of the open texts is carried on.  Sizes and
     largest ids combine before the shuffle.  Groups are stored before texts look theirs up, so that Spark can
-    send them to all tasks while they are few, and deal one that fills a third of the table to many tasks.
+    deal the texts of one that fills a third of the table to many tasks.
 
     Returns one row per input row: ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and ``text_sha256``
     (of the lower-cased text).  A null text counts as empty.  Rows that repeat an id and its text are
@@ -33,7 +33,7 @@ def exact_copies(documents: DataFrame, first_digit: int = 64, growth: int = 8) -
         rows = rows.withColumns({"digit": F.substring("rest", 1, width), "ended": ended})
         row = F.col("row") if settled else F.lit(0).cast("long")
         groups = rows.groupBy("node", "digit", "ended").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"), F.min(row).alias("first"))
-        split = rows.join(store(groups.where("group_size > 1")), ["node", "digit", "ended"], "left")
+        split = rows.join(store(groups.where("group_size > 1")).hint("merge"), ["node", "digit", "ended"], "left")
         still_open = F.col("group_size").isNotNull() & ~F.col("ended")
         # After the first level a group is named by its digit, later by the number of its first row.
         node = F.col("first").cast("string").cast("binary") if settled else F.col("digit")
