@@ -12,7 +12,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airpanel.operators import analytics, approx, forecast, model_fill, month_values, quality, reconciliation, restatement, rollups, stations, timeseries
+from airpanel.operators import analytics, approx, forecast, model_fill, month_values, panel, quality, reconciliation, restatement, rollups, stations, timeseries
 from airpanel.operators.enrich import daily_table as build_daily
 from airpanel.operators.stats import exact_percentiles
 from airpanel.plans import etl, history, publish, refresh
@@ -553,6 +553,12 @@ def population_exposure(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rollups.population_exposure(read_readings(spark, tables_dir), read_cities(spark, tables_dir))
 
 
+def city_day_panel(spark: SparkSession, tables_dir: str, radius_km: float = 200.0) -> DataFrame:
+    """Publish a daily series per city without missing dates, completed from nearby cities; returns the table."""
+    series = panel.city_day_panel(read_readings(spark, tables_dir), read_cities(spark, tables_dir), radius_km)
+    return publish.publish_table(series, "city_day_panel", work_path(spark, "city_day_panel"))
+
+
 def readings_history(spark: SparkSession, tables_dir: str, cutoff: str = DEFAULT_AS_OF) -> DataFrame:
     """Every version of each station-day with the time it was valid: rows up to ``cutoff`` first, then later ones merged in."""
     readings, folder = read_readings(spark, tables_dir), fresh_work_path(spark, "readings_history")
