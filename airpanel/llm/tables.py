@@ -33,12 +33,32 @@ def store(df: DataFrame) -> DataFrame:
     the real size.
     """
     path = fresh_work_path(df.sparkSession, "llm")
+    df.write.parquet(path)
     for made in _recordings:
         made.append(path)
-    df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+class StoredTables:
+    """The tables that :func:`store` writes in the ``with`` blocks of this object; it can delete these and nothing else."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark, self._made = spark, []
+
+    def __enter__(self) -> StoredTables:
+        _recordings.append(self._made)
+        return self
+
+    def __exit__(self, *error) -> None:
+        _recordings.pop()
+
+    def keep_last(self) -> None:
+        """Delete all but the table written last, once nothing reads the others any more."""
+        while len(self._made) > 1:
+            folder = self._spark._jvm.org.apache.hadoop.fs.Path(self._made.pop(0))
+            folder.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 @contextmanager
 def recorded() -> Iterator[list[str]]:
     """The folders of all tables that :func:`store` writes in the ``with`` block, in order."""
