@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airpanel.llm import lines, packing, quality, repeats, simhash
-from airpanel.llm.tables import own, recorded, remove_stored, store
+from airpanel.llm.tables import StoredTables, own, store
 from airpanel.sources.tables import read_table
 
 
@@ -59,10 +59,9 @@ def run(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     A stage's tables go once its successor's documents are written, but for those that the result reads.
     """
-    docs, read = read_table(spark, tables_dir, "documents"), []
+    docs, stored = read_table(spark, tables_dir, "documents"), StoredTables(spark)
     for _, stage in STAGES[:-1]:
-        with recorded() as made:
+        with stored:
             docs = store(stage(spark, docs, tables_dir))
-        remove_stored(spark, read + made[:-1])
-        read = made[-1:]
+        stored.keep_last()
     return STAGES[-1][1](spark, docs, tables_dir)
