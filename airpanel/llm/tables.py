@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
-from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -59,24 +58,6 @@ class StoredTables:
             folder.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 
-@contextmanager
-def recorded() -> Iterator[list[str]]:
-    """The folders of all tables that :func:`store` writes in the ``with`` block, in order."""
-    made: list[str] = []
-    _recordings.append(made)
-    try:
-        yield made
-    finally:
-        _recordings.remove(made)
-
-
-def remove_stored(spark: SparkSession, made: list[str]) -> None:
-    """Delete tables that :func:`store` wrote and that nothing reads any more."""
-    for path in made:
-        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
-        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
-
-
 def blocks(sizes: Iterable[int], most_bytes: int) -> Iterator[slice]:
     """Consecutive texts of at most ``most_bytes`` together; a single longer text is a block of its own."""
     first, size, end = 0, 0, 0
