@@ -85,19 +85,23 @@ def upload_files(spark: SparkSession, path: str) -> DataFrame:
     return files.select(F.col("_metadata.file_path").alias("file_name"), "value")
 
 
-def read_upload_files(spark: SparkSession, path: str, once: bool = False) -> ParsedFeed:
+def numbered_lines(files: DataFrame) -> DataFrame:
+    """The lines of :func:`upload_files`, in the shape of uploaded lines."""
+    # A final newline leaves one empty trailing line, which parsing skips.
+    return files.select("file_name", F.posexplode(F.split(F.col("value"), "\n", -1)).alias("_pos", "line")).select(
+        "file_name", (F.col("_pos") + 1).cast("bigint").alias("line_no"), "line"
+    )
+
+
+def read_upload_files(spark: SparkSession, path: str) -> ParsedFeed:
     """Read many small CSV upload files, each parsed by its own header.
 
     Each file becomes one row of text, split into numbered lines, so the
     result has the shape of uploaded lines and is parsed the same way.
     Suited to files of one city and month; large files belong to
-    :func:`read_city_day_csv`.  For ``once`` see :func:`parse_feed`.
+    :func:`read_city_day_csv`.
     """
-    lines = upload_files(spark, path).select(
-        "file_name", F.posexplode(F.split(F.col("value"), "\n", -1)).alias("_pos", "line")
-    ).select("file_name", (F.col("_pos") + 1).cast("bigint").alias("line_no"), "line")
-    # A final newline leaves one empty trailing line, which parsing skips.
-    return parse_feed(lines, once)
+    return parse_feed(numbered_lines(upload_files(spark, path)))
 
 
 def extract(spark: SparkSession, path: str) -> tuple[DataFrame, int, int]:
