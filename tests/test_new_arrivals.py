@@ -73,6 +73,15 @@ def test_an_upload_in_parts_lands_in_full_and_once(spark, scratch):
     assert [r.line_no for r in stream_feed.read_quarantine(spark, place[1]).collect()] == [5]
 
 
+def test_change_log_of_one_batch_is_read_as_it_is(spark, scratch):
+    rows = spark.createDataFrame([("a", 1), ("b", 2)], "k string, v long")
+    log = ChangeLog(f"{scratch}/log", ["k"], rows.schema)
+    log.writer()(rows, 0)
+    current = log.current(spark)
+    assert "Exchange" not in current._jdf.queryExecution().executedPlan().toString()
+    assert {tuple(r) for r in current.collect()} == {("a", 1), ("b", 2)}
+
+
 def test_change_log_summaries_keep_the_latest_rows(spark, scratch):
     batch = lambda *data: spark.createDataFrame(data, "k string, v long")
     log = ChangeLog(f"{scratch}/log", ["k"], batch(("a", 0)).schema, summarize_every=2)
