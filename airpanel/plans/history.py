@@ -6,12 +6,14 @@ readings fall in, and merging the same readings again changes nothing, so a stop
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructField, StructType, TimestampNTZType
 
-from airpanel.operators.joins import stored_lookup
+from airpanel.session import partitions_for
 from airpanel.sources.tables import MEASURES, READINGS_SCHEMA
 
 KEYS = ("station_id", "reading_date", "received_at")
@@ -20,22 +22,23 @@ _MONTH = "month"
 HISTORY_SCHEMA = StructType([*READINGS_SCHEMA.fields, StructField("version", LongType()), StructField("valid_to", TimestampNTZType()), StructField(_MONTH, IntegerType())])
 
 
-def _ordered(measure: str) -> Column:
+def _ordered(measure: str) -> list[Column]:
     """A measure as it compares: null, then NaN, then numbers."""
     x = F.col(measure)
-    return F.struct(F.when(x.isNull(), 0).when(F.isnan(x), 1).otherwise(2), F.when(~F.isnan(x), x))
+    return [F.when(x.isNull(), 0).when(F.isnan(x), 1).otherwise(2), x]
 
 
-def versions(readings: DataFrame) -> DataFrame:
+def versions(readings: DataFrame, spread: Sequence[str] = ()) -> DataFrame:
     """One row per station-day and time of arrival, numbered, with the arrival of the next as ``valid_to``.
 
-    Of rows that agree in these, the greatest by source file and then by content stays.
+    Of rows that agree in these, the greatest by source file and then by content stays.  ``spread`` names further
+    columns that follow from the station-day, by which the rows are already dealt out.
     """
-    order = F.struct("source_file", *map(_ordered, MEASURES), "city", "remark")
-    rows = readings.where("station_id is not null").groupBy(*KEYS).agg(F.max_by(F.struct(*(c for c in COLUMNS if c not in KEYS)), order).alias("row"))
-    station_day = Window.partitionBy("station_id", "reading_date").orderBy("received_at")
-    rows = rows.select(*KEYS, "row.*").select(*COLUMNS, F.row_number().over(station_day).cast("bigint").alias("version"), F.lead("received_at").over(station_day).alias("valid_to"))
-    return rows.withColumn(_MONTH, F.year("reading_date") * 100 + F.month("reading_date"))
+    station_day = Window.partitionBy(*spread, "station_id", "reading_date")
+    content = station_day.orderBy("received_at", "source_file", *(c for m in MEASURES for c in _ordered(m)), "city", "remark")
+    rows = readings.where("station_id is not null").withColumn("valid_to", F.lead("received_at").over(content))
+    rows = rows.where("valid_to is null or valid_to > received_at")
+    return rows.withColumn("version", F.row_number().over(station_day.orderBy("received_at")).cast("bigint"))
 
 
 def read_history(spark: SparkSession, folder: str) -> DataFrame:
@@ -50,9 +53,15 @@ def read_history(spark: SparkSession, folder: str) -> DataFrame:
 
 def update_history(spark: SparkSession, folder: str, new_readings: DataFrame) -> DataFrame:
     """Merge readings into the history under ``folder`` and return it; a version that a new one follows is closed."""
-    new = versions(new_readings)
+    month = F.year("reading_date") * 100 + F.month("reading_date")
+    new = new_readings.where("station_id is not null").select(*COLUMNS, month.alias(_MONTH))
     months = [r[0] for r in new.select(_MONTH).distinct().collect()]  # calendar months, however many readings
-    before = read_history(spark, folder).where(F.col(_MONTH).isin(months))
-    merged = stored_lookup(versions(before.select(*COLUMNS).unionByName(new.select(*COLUMNS))))
-    merged.repartition(_MONTH, F.pmod("station_id", F.lit(16))).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(_MONTH).parquet(folder)
+    rows = read_history(spark, folder).where(F.col(_MONTH).isin(months)).select(*new.columns).unionByName(new)
+    # Rows move once: a slice of a month holds whole station-days, and becomes one file.
+    parts = partitions_for(rows)
+    slices = -(-2 * parts // max(1, len(months)))
+    rows = rows.withColumn("slice", F.pmod(F.xxhash64("station_id"), F.lit(slices))).repartition(parts, _MONTH, "slice")
+    merged = versions(rows, [_MONTH, "slice"]).select(*HISTORY_SCHEMA.names)
+    # Months are replaced when all tasks have ended, so they can be read until then.
+    merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(_MONTH).parquet(folder)
     return read_history(spark, folder)
