@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from airpanel.functions.numeric import nan_to_null
 from airpanel.operators.quality import duplicate_key_report, loose_name
 from airpanel.operators.stats import exact_median
+from airpanel.session import partitions_for
 
 
 def station_reliability(readings: DataFrame) -> DataFrame:
@@ -122,7 +123,8 @@ def station_coverage(stations: DataFrame, readings: DataFrame, as_of=None) -> Da
 def station_register_check(stations: DataFrame, readings: DataFrame) -> DataFrame:
     """Stations whose list entry and readings disagree: unlisted, silent, outside their time in service, or in another city."""
     listed = stations.select("station_id", "commissioned", "decommissioned", loose_name(F.col("city")).alias("listed_city"), F.lit(True).alias("listed"))
-    sent = readings.where("station_id is not null").select("station_id", "reading_date", "city").distinct()
+    # Nearly all station-days differ, so tasks group them only after every station has gone to one of enough tasks.
+    sent = readings.where("station_id is not null").select("station_id", "reading_date", "city").repartition(partitions_for(readings), "station_id")
     outside = (F.col("reading_date") < F.col("commissioned")) | (F.col("reading_date") >= F.col("decommissioned"))
     is_true = lambda c: F.max(F.coalesce(c, F.lit(False)).cast("int"))
     days = sent.join(listed, "station_id", "left").groupBy("station_id", "reading_date").agg(
